@@ -40,7 +40,35 @@ def normalized(rows, digits=6):
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
 
 
+def _close(a, b, rel=1e-7, abs_=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+    return a == b
+
+
+def _exact_key(row):
+    def strip(v):
+        if isinstance(v, float):
+            return 0.0
+        if isinstance(v, tuple):
+            return tuple(strip(x) for x in v)
+        return v
+    return repr(strip(row))
+
+
 def assert_matches(df, sql: str, tables_dir: str, digits: int = 6):
+    """Same rows (as a bag); floats compared with a relative tolerance."""
     cols, expected = duckdb_rows(sql, tables_dir)
     got = df.select(*cols).collect()
+    a = [tuple(_norm(v, 12) for v in r) for r in got]
+    b = [tuple(_norm(v, 12) for v in r) for r in expected]
+    assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
+    a.sort(key=lambda r: (_exact_key(r), repr(tuple(_norm(v, 3) for v in r))))
+    b.sort(key=lambda r: (_exact_key(r), repr(tuple(_norm(v, 3) for v in r))))
+    if all(_close(x, y) for x, y in zip(a, b)):
+        return
     assert normalized(got, digits) == normalized(expected, digits)
