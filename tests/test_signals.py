@@ -55,7 +55,6 @@ def test_butterworth_matches_recursion_across_blocks(spark, monkeypatch):
     got = [r.value for r in sig.butterworth_filter(_series(spark, x), ["device_id", "metric"]).orderBy("seq").collect()]
     want = sig.run_sections(x, sig.butterworth_sections("low", 50.0, 5.0, 4))
     assert np.allclose(got, want, atol=1e-12)
-    del sequence
 
 
 def test_butterworth_gain_at_cutoff():
