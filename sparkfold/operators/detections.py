@@ -186,3 +186,12 @@ def encode_center_size(box: Column, anchor: Column, scales: tuple[float, float,
                     (F.log(w / anchor["w"]) * F.lit(ws)).alias("tw"))
 
 
+
+
+def decode_boxes(raw: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """Rows ``(frame_id, cand_no, score, anchor, codes)`` to corner boxes, keeping
+    candidates with ``score >= min_score`` (centre-size anchors)."""
+    box = decode_center_size(F.col("codes"), F.col("anchor"))
+    return raw.filter(F.col("score") >= F.lit(min_score)).select(
+        "frame_id", "cand_no", "score", box["x1"].alias("x1"), box["y1"].alias("y1"),
+        box["x2"].alias("x2"), box["y2"].alias("y2"))

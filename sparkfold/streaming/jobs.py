@@ -166,3 +166,61 @@ def match_stream(spark: SparkSession, source: str, gallery: DataFrame, sink: str
         return spark.read.parquet(sink).drop("batch")
     except Exception:
         return spark.createDataFrame([], "vec_id long, camera_id string, captured_at timestamp, identity string, score double")
+
+
+_CLASSIFIED = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("frame_no", T.IntegerType()),
+                            T.StructField("start_seq", T.LongType()), T.StructField("ts", T.TimestampType()),
+                            T.StructField("best_label", T.StringType()), T.StructField("reading", T.StringType()),
+                            T.StructField("label", T.StringType())])
+
+
+def continuous_classification(spark: SparkSession, source: str, sink: str, checkpoint: str, layers,
+                              length: int = 100, stride: int = 50, n: int = 10, min_same: int = 7,
+                              confidence: float = 0.8, axes: Sequence[str] = ("acc_x", "acc_y", "acc_z")) -> DataFrame:
+    """Samples in, labels out: per device, frames of each axis (as in
+    ``signal_frames``), the statistics block of each complete frame on all axes, the
+    model's best label (a reading when it scores at least ``confidence``), and the
+    consensus of the last ``n`` readings. State per device: per-axis buffers and
+    positions plus the reading history."""
+    import numpy as np
+
+    from sparkfold.operators.models import dense_forward
+
+    axes = list(axes)
+    labels = list(MOTION_LABELS)
+    s = read_stream(spark, source, SCHEMAS["sensor_samples"]).withWatermark("ts", SENSOR_DELAY)
+    s = keep_after_watermark(s, F.col("metric").isin(axes) & F.col("value").isNotNull() & ~F.isnan("value"), "ts")
+
+    def stats(v):
+        x = np.asarray(v, dtype=np.float64)
+        return [x.mean(), x.min(), x.max(), np.sqrt((x * x).mean()), x.std()]
+
+    def step(history, row):
+        pos, bufs, done, readings = history
+        a = row["metric"]
+        bufs[a] = (bufs.get(a, []) + [[row["seq"], float(row["value"])]])[-length:]
+        p = pos.get(a, 0)
+        pos[a] = p + 1
+        first = p - length + 1
+        out = []
+        if first >= 0 and first % stride == 0:
+            done.setdefault(str(first // stride), {})[a] = [bufs[a][0][0], [v for _, v in bufs[a]]]
+            f = str(first // stride)
+            if len(done[f]) == len(axes):
+                parts = done.pop(f)
+                if len({parts[x][0] for x in axes}) == 1:
+                    feats = sum((stats(parts[x][1]) for x in axes), [])
+                    probs = dense_forward(layers, np.array([feats]))[0]
+                    best = int(np.argmax(probs))
+                    rd = labels[best] if probs[best] >= confidence else "uncertain"
+                    readings = (readings + [rd])[-n:]
+                    out.append((row["device_id"], int(f), parts[axes[0]][0], row["ts"], labels[best], rd,
+                                vote(readings, n, min_same)))
+        for x in bufs:
+            bufs[x] = bufs[x][-(length - 1):]
+        return out, [pos, bufs, done, readings]
+
+    out = ordered_release(s, "device_id", "ts", "sample_id", ["metric", "seq", "value"], step,
+                          _CLASSIFIED, lambda: [{}, {}, {}, []])
+    run_to_sink(out, sink, checkpoint)
+    return spark.read.parquet(sink)
