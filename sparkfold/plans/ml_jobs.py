@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
@@ -35,7 +36,7 @@ def bag_of_words(spark: SparkSession, tables_dir: str, binary: bool = False) ->
 
 
 def cross_validate_text(messages: DataFrame, folds: int = 20, epochs: int = 10,
-                        l2: float = 0.01, seed: int = 42) -> DataFrame:
+                        l2: float = 0.01, seed: int = 42, parallelism: int = 4) -> DataFrame:
     """Mean train and test accuracy of an L2 logistic model over ``folds`` folds."""
     spark = messages.sparkSession
     bow = ml.bag_of_words(messages, key="line_id", col="text")
@@ -50,14 +51,21 @@ def cross_validate_text(messages: DataFrame, folds: int = 20, epochs: int = 10,
         "fold", "label", "features").persist()
     try:
         started = time.perf_counter()
-        test_acc, train_acc = [], []
-        for k in range(folds):
-            train, test = data.filter(F.col("fold") != k), data.filter(F.col("fold") == k)
-            model = LogisticRegression(maxIter=epochs, regParam=l2, elasticNetParam=0.0).fit(train)
-            for part, out in ((test, test_acc), (train, train_acc)):
-                acc = model.transform(part).agg(
-                    F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-                out.append(acc)
+
+        def fold(k: int) -> tuple[float, float]:
+            model = LogisticRegression(maxIter=epochs, regParam=l2, elasticNetParam=0.0).fit(
+                data.filter(F.col("fold") != k))
+            hit = (F.col("prediction") == F.col("label")).cast("double")
+            acc = model.transform(data).groupBy((F.col("fold") == k).alias("held_out")).agg(
+                F.avg(hit).alias("acc")).collect()
+            by = {r.held_out: r.acc for r in acc}
+            return by[True], by[False]
+
+        # folds are independent Spark jobs; submitting a few at once keeps the cluster busy
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(fold, range(folds)))
+        test_acc = [t for t, _ in results]
+        train_acc = [t for _, t in results]
         print(f"training took {time.perf_counter() - started:.1f} s; "
               f"test accuracy {sum(test_acc) / folds:.4f}, train accuracy {sum(train_acc) / folds:.4f}")
     finally:
