@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkfold.functions.vectors import with_scalar
+
 # Label names of the motion classifier, in score order.
 MOTION_LABELS = ("idle", "shake", "tap", "wave")
 
 
 def softmax(p: Column) -> Column:
-    m = F.array_max(p)
-    e = F.transform(p, lambda v: F.exp(v - m))
+    e = with_scalar(p, F.array_max(p), lambda v, m: F.exp(v - m))
     total = F.aggregate(e, F.lit(0.0), lambda s, v: s + v)
-    return F.transform(e, lambda v: v / total)
+    return with_scalar(e, total, lambda v, t: v / t)
 
 
 def label_scores(scores: Column, labels: Sequence[str] = MOTION_LABELS, use_softmax: bool = False) -> Column:

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfold.functions.vectors import with_scalar
 from sparkfold.operators.sequence import BLOCK_ROWS, with_halo, with_position
 
 SEQ_BUCKET = 4096
@@ -96,7 +97,8 @@ def array_stats(values: Column) -> list[Column]:
     n = F.size(values).cast("double")
     mean = F.aggregate(values, F.lit(0.0), lambda s, v: s + v) / n
     rms = F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, v: s + v * v) / n)
-    std = F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, v: s + (v - mean) * (v - mean)) / n)
+    dev = with_scalar(values, mean, lambda v, m: (v - m) * (v - m))
+    std = F.sqrt(F.aggregate(dev, F.lit(0.0), lambda s, v: s + v) / n)
     return [mean, F.array_min(values), F.array_max(values), rms, std]
 
 

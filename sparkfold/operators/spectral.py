@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkfold.functions.vectors import with_scalar
+
 POWER_FLOOR = 1e-10
 
 _SPEC = T.StructType([T.StructField("magnitude", T.ArrayType(T.DoubleType())),
@@ -83,15 +85,14 @@ def spectral_peaks(psd_col: Column, fs: float, n_fft: int, k: int = 3, threshold
     strong = F.filter(first, lambda b: at(b) > F.lit(threshold))
     ranked = F.array_sort(F.transform(strong, lambda b: F.struct((-at(b)).alias("o"), b.alias("b"))))
     top = F.slice(ranked, 1, k)
+    pad = F.struct(F.lit(0.0).alias("o"), F.lit(None).cast("int").alias("b"))
+    padded = F.concat(top, F.array_repeat(pad, F.lit(k) - F.size(top)))
     peak_scale = (fs / 2.0) / (half - 1)
-    return F.transform(F.sequence(F.lit(1), F.lit(k)), lambda i: F.when(
-        i <= F.size(top),
-        F.struct(i.alias("peak_no"), F.element_at(top, i)["b"].alias("bin"),
-                 (F.element_at(top, i)["b"] * F.lit(peak_scale)).alias("peak_freq"),
-                 (F.element_at(top, i)["b"] * F.lit(fs / n_fft)).alias("psd_freq"),
-                 (-F.element_at(top, i)["o"]).alias("value")),
-    ).otherwise(F.struct(i.alias("peak_no"), F.lit(None).cast("int").alias("bin"), F.lit(0.0).alias("peak_freq"),
-                         F.lit(0.0).alias("psd_freq"), F.lit(0.0).alias("value"))))
+    return F.transform(padded, lambda e, i: F.struct(
+        (i + 1).alias("peak_no"), e["b"].alias("bin"),
+        F.coalesce(e["b"] * F.lit(peak_scale), F.lit(0.0)).alias("peak_freq"),
+        F.coalesce(e["b"] * F.lit(fs / n_fft), F.lit(0.0)).alias("psd_freq"),
+        (F.lit(0.0) - e["o"]).alias("value")))
 
 
 def band_power(psd_col: Column, fs: float, n_fft: int, edges: Sequence[tuple[float, float]]) -> Column:
@@ -111,7 +112,7 @@ def band_power(psd_col: Column, fs: float, n_fft: int, edges: Sequence[tuple[flo
 def rescale_minmax(x: Column) -> Column:
     lo, hi = F.array_min(x), F.array_max(x)
     span = F.when(hi - lo < 0.001, F.lit(1.0)).otherwise(hi - lo)
-    return F.transform(x, lambda v: (v - lo) / span)
+    return with_scalar(x, F.struct(lo.alias("lo"), span.alias("span")), lambda v, r: (v - r["lo"]) / r["span"])
 
 
 def rescale_db(x: Column, noise_floor_db: float) -> Column:

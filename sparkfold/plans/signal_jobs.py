@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkfold.functions.vectors import with_scalar
 from sparkfold.operators import signals as sig
 from sparkfold.operators import spectral as spec
+from sparkfold.session import cut_lineage
 from sparkfold.sources.tables import read_table
 
 MOTION_AXES = ("acc_x", "acc_y", "acc_z")
@@ -160,7 +162,8 @@ def mfcc(spark: SparkSession, tables_dir: str, fs: float = 50.0, n_fft: int = 64
     long = c.select(*FRAME_KEYS, F.posexplode("c").alias("coef", "value")).select(
         "device_id", F.concat_ws("/", "metric", F.col("coef").cast("string")).alias("metric"),
         F.col("frame_no").cast("long").alias("seq"), F.col("frame_no").cast("long").alias("sample_id"), "value")
-    positioned = sig.position_series(long, SERIES)
+    # the coefficient table feeds several passes of the normalization; materialize it once
+    positioned = cut_lineage(sig.position_series(long, SERIES))
     norm = sig.sliding_normalize(positioned, SERIES, win, variance=True)
     split = F.split("metric", "/")
     return norm.select("device_id", F.element_at(split, 1).alias("metric"), F.col("seq").cast("int").alias("frame_no"),
@@ -179,13 +182,13 @@ def spectral_features(spark: SparkSession, tables_dir: str, fs: float = 50.0, n_
     fr = sig.frame_signal(series, SERIES, 64, 32, 2, False)
     n = F.size("values").cast("double")
     mean = F.aggregate("values", F.lit(0.0), lambda s, v: s + v) / n
-    demeaned = F.transform("values", lambda v: v - mean)
+    demeaned = with_scalar(F.col("values"), mean, lambda v, m: v - m)
     fr = fr.select(*FRAME_KEYS, "start_seq", demeaned.alias("x"))
     rms = F.sqrt(F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v) / F.size("x").cast("double"))
     s = fr.select(*FRAME_KEYS, "start_seq", rms.alias("rms"), spec.spectrum(F.col("x"), n_fft)["magnitude"].alias("mag"),
                   spec.psd(F.col("x"), fs, n_fft).alias("psd"))
-    mag = F.transform("mag", lambda v: v * F.lit(2.0 / n_fft))
-    peaks = spec.spectral_peaks(mag, fs, n_fft, k, 0.0)
+    s = s.withColumn("mag", F.transform("mag", lambda v: v * F.lit(2.0 / n_fft)))
+    peaks = spec.spectral_peaks(F.col("mag"), fs, n_fft, k, 0.0)
     bands = spec.band_power(F.col("psd"), fs, n_fft, edges)
     feats = F.concat(F.array("rms"), F.flatten(F.transform(peaks, lambda p: F.array(p["peak_freq"], p["value"]))),
                      F.transform(bands, lambda b: b["power"] / F.lit(10.0)))
