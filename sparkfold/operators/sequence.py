@@ -87,8 +87,3 @@ def with_halo(
         .drop("_cp")
         .filter(F.col("block") >= 0)
     )
-
-
-def series_counts(df: DataFrame, keys: Sequence[str], name: str = "n_series") -> DataFrame:
-    """Rows per key, as a small table to join back."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

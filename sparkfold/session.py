@@ -1,11 +1,10 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: the shared checkpoint folder and lineage cuts."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,15 +32,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder (reliable checkpoint)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
-
-    Returns the (possibly hinted) frame and whether the hint was applied. Callers
-    keep a shuffle-based plan for the other case.
-    """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
-        return F.broadcast(df), True
-    return df, False
