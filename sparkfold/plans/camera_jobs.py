@@ -3,8 +3,7 @@ motion, frame timing, detections and the doorbell alerts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,37 +124,92 @@ def fit_alignment(spark: SparkSession, tables_dir: str, template=det.FACE_TEMPLA
     return c.select("frame_id", "cand_no", t["a"].alias("a"), t["b"].alias("b"), t["tx"].alias("tx"), t["ty"].alias("ty"))
 
 
+UNSET, EXPIRED = -1, -2
+
+
+def _simulate(t: np.ndarray, high: np.ndarray, entry: int, hold: int) -> tuple[list[int], int | None]:
+    """Run the timer over one chunk from ``entry`` (UNSET, EXPIRED or a timer
+    value); return the alert positions and the timer at the end (None = unset)."""
+    timer: int | None
+    if entry == UNSET:
+        timer = None
+    elif entry == EXPIRED:
+        timer = -(1 << 62)
+    else:
+        timer = entry
+    alerts = []
+    for i in range(len(t)):
+        if timer is None:
+            timer = int(t[i])
+        if high[i] and int(t[i]) - timer >= hold:
+            alerts.append(i)
+            timer = None
+    return alerts, timer
+
+
 def cooldown_alerts(df: DataFrame, threshold: int = 240, hold_seconds: float = 5.0,
-                    key: str = "camera_id") -> DataFrame:
+                    key: str = "camera_id", chunk_seconds: float = 3600.0) -> DataFrame:
     """Alerts when ``person_score > threshold`` and the key's timer is at least
     ``hold_seconds`` old. The timer starts on the first frame and restarts on the
     frame after an alert, whatever its score.
 
-    The timer makes each result depend on earlier results, so frames are range
-    partitioned by key, sorted by ``(ts, frame_id)``, and scanned in Arrow batches
-    with the timer carried per key; a task streams its rows without holding them.
+    Exact and parallel over time chunks: the timer entering a chunk is either
+    unset, expired (older than the hold before the chunk starts), or the time of a
+    frame from the last ``hold`` before the chunk. Each chunk is solved for all of
+    those entry states at once; a scan over the small table of chunk summaries
+    picks each chunk's actual entry state; the chunks are then replayed with it.
     """
     hold = int(hold_seconds * 1_000_000)
+    size = max(int(chunk_seconds * 1_000_000), hold)
     rows = df.filter(F.col("person_score").isNotNull()).select(
-        key, "frame_id", "ts", F.unix_micros("ts").alias("_t"), "person_score")
-    ordered = rows.repartition(key).sortWithinPartitions(key, "_t", "frame_id")
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        timers: dict[str, int | None] = {}
-        for pdf in batches:
-            hits = []
-            for cam, fid, ts, t, score in zip(pdf[key], pdf["frame_id"], pdf["ts"], pdf["_t"], pdf["person_score"]):
-                timer = timers.get(cam)
-                if timer is None:
-                    timer = int(t)
-                if score > threshold and int(t) - timer >= hold:
-                    hits.append((cam, fid, ts, score))
-                    timer = None
-                timers[cam] = timer
-            if hits:
-                yield pd.DataFrame(hits, columns=[key, "frame_id", "ts", "person_score"])
-
-    return ordered.mapInPandas(scan, f"{key} string, frame_id long, ts timestamp, person_score int")
+        key, "frame_id", "ts", F.unix_micros("ts").alias("t"), "person_score"
+    ).withColumn("chunk", F.floor(F.col("t") / size).cast("long"))
+    cands = rows.filter(F.col("t") - F.col("chunk") * size > size - hold).select(
+        key, (F.col("chunk") + 1).alias("chunk"), F.col("t").alias("entry"))
+
+    def exit_key(timer, chunk):
+        if timer is None:
+            return UNSET
+        return int(timer) if timer > (chunk + 1) * size - hold else EXPIRED
+
+    def summarize(frames: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        if frames.empty:
+            return pd.DataFrame(columns=[key, "chunk", "entry", "exit"])
+        frames = frames.sort_values(["t", "frame_id"])
+        t = frames["t"].to_numpy(dtype=np.int64)
+        high = (frames["person_score"] > threshold).to_numpy()
+        chunk = int(frames["chunk"].iloc[0])
+        states = [UNSET, EXPIRED] + sorted(set(int(e) for e in entries["entry"]))
+        out = []
+        for e in states:
+            _, timer = _simulate(t, high, e, hold)
+            out.append((frames[key].iloc[0], chunk, e, exit_key(timer, chunk)))
+        return pd.DataFrame(out, columns=[key, "chunk", "entry", "exit"])
+
+    summary_schema = f"{key} string, chunk long, entry long, exit long"
+    summaries = rows.groupBy(key, "chunk").cogroup(cands.groupBy(key, "chunk")).applyInPandas(
+        summarize, summary_schema)
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        table = {(int(c), int(e)): int(x) for c, e, x in zip(pdf["chunk"], pdf["entry"], pdf["exit"])}
+        state, prev, chosen = UNSET, None, []
+        for c in sorted(set(int(c) for c in pdf["chunk"])):
+            if state >= 0 and ((prev is not None and c != prev + 1) or (c, state) not in table):
+                state = EXPIRED
+            chosen.append((pdf[key].iloc[0], c, state))
+            state, prev = table[(c, state)], c
+        return pd.DataFrame(chosen, columns=[key, "chunk", "entry"])
+
+    chosen = summaries.groupBy(key).applyInPandas(walk, f"{key} string, chunk long, entry long")
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["t", "frame_id"])
+        alerts, _ = _simulate(pdf["t"].to_numpy(dtype=np.int64), (pdf["person_score"] > threshold).to_numpy(),
+                              int(pdf["entry"].iloc[0]), hold)
+        return pdf.iloc[alerts][[key, "frame_id", "ts", "person_score"]]
+
+    return rows.join(chosen, [key, "chunk"]).groupBy(key, "chunk").applyInPandas(
+        replay, f"{key} string, frame_id long, ts timestamp, person_score int")
 
 
 def doorbell_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

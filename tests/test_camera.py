@@ -79,16 +79,19 @@ def test_nms_matches_brute_force(spark, sf001):
     assert got == want
 
 
-def test_doorbell_example(spark):
+@pytest.mark.parametrize("chunk_seconds", [3600.0, 5.0, 6.0])
+def test_doorbell_example(spark, chunk_seconds):
     t0 = dt.datetime(2026, 2, 1)
     rows = [("cam", i, t0 + dt.timedelta(seconds=i), 255) for i in range(13)]
     df = spark.createDataFrame(rows, "camera_id string, frame_id long, ts timestamp, person_score int")
-    got = [r.frame_id for r in cj.cooldown_alerts(df).orderBy("frame_id").collect()]
+    got = [r.frame_id for r in cj.cooldown_alerts(df, chunk_seconds=chunk_seconds).orderBy("frame_id").collect()]
     assert got == [5, 11]
 
 
-def test_doorbell_matches_brute_force(spark, sf001):
-    got = sorted(r.frame_id for r in cj.doorbell_alerts(spark, sf001).collect())
+@pytest.mark.parametrize("chunk_seconds", [3600.0, 5.0, 7.0, 60.0])
+def test_doorbell_matches_brute_force(spark, sf001, chunk_seconds):
+    frames = cj.frames(spark, sf001)
+    got = sorted(r.frame_id for r in cj.cooldown_alerts(frames, chunk_seconds=chunk_seconds).collect())
     fr = cj.frames(spark, sf001).filter("person_score is not null").select(
         "camera_id", "frame_id", F.unix_micros("ts").alias("t"), "person_score").collect()
     want = []
@@ -115,3 +118,27 @@ def test_erosion_clips_at_border(spark):
     df = spark.createDataFrame([(b, a, 3, 3, 3, 3)], "c array<int>, p array<int>, w int, h int, pw int, ph int")
     got = df.select(img.motion_changed(F.col("c"), F.col("p"), F.col("w"), F.col("h"), F.col("pw"), F.col("ph"))).first()[0]
     assert got == 9
+
+
+def test_doorbell_chunks_on_dense_random_frames(spark):
+    import random
+
+    rng = random.Random(9)
+    t0 = dt.datetime(2026, 2, 1)
+    rows, t = [], 0.0
+    for i in range(600):
+        t += rng.choice([0.2, 0.5, 1.0, 2.5, 0.0])
+        rows.append((rng.choice(["a", "b"]), i, t0 + dt.timedelta(seconds=t), rng.choice([10, 241, 255, 240])))
+    df = spark.createDataFrame(rows, "camera_id string, frame_id long, ts timestamp, person_score int")
+    want = []
+    for cam in ("a", "b"):
+        timer = None
+        for cam_, fid, ts, score in sorted((r for r in rows if r[0] == cam), key=lambda r: (r[2], r[1])):
+            us = int((ts - t0).total_seconds() * 1_000_000)
+            timer = us if timer is None else timer
+            if score > 240 and us - timer >= 5_000_000:
+                want.append(fid)
+                timer = None
+    for chunk in (5.0, 6.5, 11.0, 3600.0):
+        got = sorted(r.frame_id for r in cj.cooldown_alerts(df, chunk_seconds=chunk).collect())
+        assert got == sorted(want)
