@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkfold.operators import detections as det
 from sparkfold.operators import images as img
 from sparkfold.operators import series
+from sparkfold.session import work_dir
 from sparkfold.sources.tables import read_table
 
 
@@ -29,8 +30,18 @@ def decode_frames(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return ok, bad
 
 
-def read_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode_frames(frames(spark, tables_dir))[0]
+def read_frames(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Decoded frames; with ``quarantine_dir``, undecodable frames are written
+    there as ``(frame_id, reason)``."""
+    ok, bad = decode_frames(frames(spark, tables_dir))
+    if quarantine_dir is not None:
+        bad.write.mode("overwrite").parquet(quarantine_dir)
+    return ok
+
+
+def read_frames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frame ingestion with its quarantine table written below the checkpoint folder."""
+    return read_frames(spark, tables_dir, quarantine_dir=work_dir(spark, "frame-quarantine"))
 
 
 def channel_stats(spark: SparkSession, tables_dir: str, region=(0.0, 0.0, 1.0, 1.0)) -> DataFrame:
@@ -98,11 +109,12 @@ def multiclass_detections(spark: SparkSession, tables_dir: str, mode: str = "per
 
 
 def detect_faces(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Kept faces per frame, written to a detections table (``out_dir``, by default
+    a folder below the checkpoint root) and read back."""
     kept = det.merge_scales(frames(spark, tables_dir))
-    if out_dir is not None:
-        kept.write.mode("overwrite").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return kept
+    out_dir = out_dir or work_dir(spark, "detections")
+    kept.write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def refine_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from sparkfold.operators import ml
 from sparkfold.operators.sets import quarantine
 from sparkfold.operators.text import token_array
 from sparkfold.sources.messages import read_labeled_text
+from sparkfold.session import work_dir
 from sparkfold.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -26,8 +27,19 @@ RULE_INTERCEPT, RULE_W1, RULE_W2 = -10.4, 0.08, 0.08
 FEATURES = ("test_1", "test_2")
 
 
-def read_labeled_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_labeled_text(read_table(spark, tables_dir, "message_lines"))[0]
+def read_labeled_messages(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None,
+                          strict: bool = False) -> DataFrame:
+    """Valid labelled messages; rejects ``(line_id, line, reason)`` go to
+    ``quarantine_dir`` when given. ``strict`` fails the job on the first reject."""
+    valid, rejects = read_labeled_text(read_table(spark, tables_dir, "message_lines"), strict=strict)
+    if quarantine_dir is not None:
+        rejects.write.mode("overwrite").parquet(quarantine_dir)
+    return valid
+
+
+def read_labeled_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message parsing with its quarantine written below the checkpoint folder."""
+    return read_labeled_messages(spark, tables_dir, quarantine_dir=work_dir(spark, "message-quarantine"))
 
 
 def bag_of_words(spark: SparkSession, tables_dir: str, binary: bool = False) -> DataFrame:
@@ -45,8 +57,9 @@ def cross_validate_text(messages: DataFrame, folds: int = 20, epochs: int = 10,
     print(f"messages: {n_rows} rows, {sizes.n_features} features, {sizes.nnz} non-zeros")
     docs = messages.select("line_id", F.col("y").cast("double").alias("label"),
                            token_array(F.col("text"), "whitespace").alias("tokens"))
+    # the whole vocabulary is kept: the size limit is the number of distinct tokens
     vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0,
-                                 vocabSize=1 << 24).fit(docs)
+                                 vocabSize=max(1, int(sizes.n_features))).fit(docs)
     data = ml.assign_folds(vectorizer.transform(docs), "line_id", folds, seed).select(
         "fold", "label", "features").persist()
     try:
@@ -77,7 +90,8 @@ def cross_validate_text(messages: DataFrame, folds: int = 20, epochs: int = 10,
 
 
 def spam_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cross_validate_text(read_labeled_messages(spark, tables_dir))
+    valid = read_labeled_messages(spark, tables_dir, quarantine_dir=work_dir(spark, "spam-quarantine"))
+    return cross_validate_text(valid)
 
 
 def _exams(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
