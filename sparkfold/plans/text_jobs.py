@@ -88,3 +88,28 @@ counts AS (
 SELECT word, n, CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank
 FROM counts ORDER BY n DESC, word LIMIT 50
 """
+
+# DuckDB statement of space tokenizing over ``corpus_lines``.
+TOKENIZE_LINES_SQL = """
+SELECT line_id, CAST(generate_subscripts(string_split(line, ' '), 1) - 1 AS INTEGER) AS pos,
+       unnest(string_split(line, ' ')) AS token
+FROM corpus_lines
+"""
+
+# DuckDB statement of the default token filter (white-space tokens, folded stop words, ASCII words).
+FILTER_TOKENS_SQL = r"""
+WITH t AS (SELECT line_id,
+                  unnest(regexp_extract_all(line, '[^\t\n\x0B\f\r\x{85}\p{Z}]+')) AS token,
+                  CAST(generate_subscripts(regexp_extract_all(line, '[^\t\n\x0B\f\r\x{85}\p{Z}]+'), 1) - 1 AS INTEGER) AS pos
+           FROM corpus_lines)
+SELECT line_id, pos, token FROM t
+WHERE lower(token) NOT IN ('a', 'and', 'are', 'be', 'for', 'in', 'is', 'it', 'of', 'that', 'the', 'this',
+                           'to', 'was', 'were')
+  AND regexp_full_match(token, '[0-9a-zA-Z]+')
+"""
+
+# DuckDB statement of the default line search (first file, literal 'the').
+GREP_LINES_SQL = """
+SELECT line_no, line FROM corpus_lines
+WHERE path = (SELECT min(path) FROM corpus_lines) AND contains(line, 'the')
+"""

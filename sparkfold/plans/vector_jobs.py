@@ -158,3 +158,25 @@ SELECT r.person, CAST(r.run + 1 AS INTEGER) AS enrolled_seq, r.first_vec_id, r.l
 FROM r JOIN e ON e.person = r.person AND e.run = r.run
 GROUP BY r.person, r.run, r.first_vec_id, r.last_vec_id, r.camera_id, r.enrolled_at
 """
+
+PRUNE_GALLERY_SQL = "WITH g AS (" + ENROLL_GALLERY_SQL + """)
+SELECT camera_id, person, enrolled_seq, enrolled_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY camera_id
+                               ORDER BY enrolled_at DESC, person DESC, enrolled_seq DESC) AS r FROM g)
+WHERE r <= 7
+"""
+
+MATCH_GALLERY_SQL = "WITH g AS (" + ENROLL_GALLERY_SQL + """),
+p AS (SELECT vec_id, list_transform(vector, lambda e: e::DOUBLE /
+             sqrt(list_sum(list_transform(vector, lambda y: y::DOUBLE * y::DOUBLE)))) AS u
+      FROM face_vectors
+      WHERE person IS NULL AND vector IS NOT NULL
+        AND list_sum(list_transform(vector, lambda e: e::DOUBLE * e::DOUBLE)) > 0),
+s AS (SELECT p.vec_id, g.person, g.enrolled_seq, g.enrolled_at, list_dot_product(p.u, g.centroid) AS score
+      FROM p, g),
+b AS (SELECT *, row_number() OVER (PARTITION BY vec_id ORDER BY score DESC, enrolled_at, person, enrolled_seq) AS r
+      FROM s)
+SELECT p.vec_id, CASE WHEN b.score >= 0.55 THEN b.person END AS person,
+       CASE WHEN b.score >= 0.55 THEN b.enrolled_seq END AS enrolled_seq, b.score
+FROM p LEFT JOIN b ON b.vec_id = p.vec_id AND b.r = 1
+"""

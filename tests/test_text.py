@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from sparkfold.operators import text
@@ -9,6 +10,17 @@ def test_word_count_matches_sql(spark, sf001):
     assert_matches(text_jobs.word_count(spark, sf001), text_jobs.WORD_COUNT_SQL, sf001)
 
 
+@pytest.mark.parametrize("fn,sql", [
+    (text_jobs.tokenize_lines, text_jobs.TOKENIZE_LINES_SQL),
+    (text_jobs.filter_tokens, text_jobs.FILTER_TOKENS_SQL),
+    (text_jobs.grep_lines, text_jobs.GREP_LINES_SQL),
+], ids=["tokenize_lines", "filter_tokens", "grep_lines"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_text_jobs_match_sql(spark, data_root, folder, fn, sql):
+    tables = f"{data_root}/{folder}"
+    assert_matches(fn(spark, tables), sql, tables)
+
+
 def test_word_count_small(spark):
     lines = spark.createDataFrame([("The cat",), ("",), ("Cat cat",)], "line string")
     got = {r.word: r.n for r in text.word_count(lines, min_count=1).collect()}

@@ -14,6 +14,8 @@ CASES = [
     (vector_jobs.weighted_mean_vectors, vector_jobs.WEIGHTED_MEAN_VECTORS_SQL),
     (vector_jobs.standardize_vectors, vector_jobs.STANDARDIZE_VECTORS_SQL),
     (vector_jobs.enroll_gallery, vector_jobs.ENROLL_GALLERY_SQL),
+    (vector_jobs.prune_gallery, vector_jobs.PRUNE_GALLERY_SQL),
+    (vector_jobs.match_gallery, vector_jobs.MATCH_GALLERY_SQL),
 ]
 
 
