@@ -224,3 +224,28 @@ def continuous_classification(spark: SparkSession, source: str, sink: str, check
                           _CLASSIFIED, lambda: [{}, {}, {}, []])
     run_to_sink(out, sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+_ALERTS = T.StructType([T.StructField("camera_id", T.StringType()), T.StructField("frame_id", T.LongType()),
+                        T.StructField("ts", T.TimestampType()), T.StructField("person_score", T.IntegerType())])
+
+
+def doorbell(spark: SparkSession, source: str, sink: str, checkpoint: str, threshold: int = 240,
+             hold_seconds: float = 5.0, delay: str = "1 hour") -> DataFrame:
+    """Cooldown alerts per camera as a stream: frames are released per camera in
+    ``(ts, frame_id)`` order once the watermark passes them, and the camera's timer
+    is the checkpointed state, so a restart neither repeats nor loses an alert."""
+    hold = int(hold_seconds * 1_000_000)
+    s = read_stream(spark, source, SCHEMAS["camera_frames"]).withWatermark("ts", delay)
+    s = keep_after_watermark(s, F.col("person_score").isNotNull(), "ts")
+
+    def step(timer, row):
+        t = row["ts"]
+        timer = t if timer is None else timer
+        if row["person_score"] > threshold and t - timer >= hold:
+            return [(row["camera_id"], row["frame_id"], t, int(row["person_score"]))], None
+        return [], timer
+
+    out = ordered_release(s, "camera_id", "ts", "frame_id", ["person_score"], step, _ALERTS, lambda: None)
+    run_to_sink(out, sink, checkpoint)
+    return spark.read.parquet(sink)
