@@ -62,3 +62,14 @@ def logsumexp(p: Column) -> Column:
 def fixed5(x: Column) -> Column:
     """A number written with exactly five digits after the decimal point."""
     return F.format_string("%.5f", x)
+
+
+def map_labels(col: Column, mapping: dict, default=None, strict: bool = False) -> Column:
+    """Recode values through ``mapping``; unmapped values become ``default``, or
+    fail the job when ``strict``."""
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    found = F.try_element_at(m, col)
+    if strict:
+        return F.when(found.isNotNull(), found).otherwise(
+            F.raise_error(F.concat(F.lit("unmapped label: "), col.cast("string"))))
+    return F.coalesce(found, F.lit(default)) if default is not None else found

@@ -195,3 +195,15 @@ def decode_boxes(raw: DataFrame, min_score: float = 0.5) -> DataFrame:
     return raw.filter(F.col("score") >= F.lit(min_score)).select(
         "frame_id", "cand_no", "score", box["x1"].alias("x1"), box["y1"].alias("y1"),
         box["x2"].alias("x2"), box["y2"].alias("y2"))
+
+
+def decode_grid(cand: Column, cell_x: Column, cell_y: Column, size: float, stride: float, scale: float,
+                min_score: float) -> Column:
+    """Grid-offset box: per axis ``(offset1 * size + cell * stride) / scale`` to
+    ``(offset2 * size + cell * stride + size - 1) / scale``; NULL unless
+    ``score > min_score``. ``cand`` holds ``score, x1, y1, x2, y2`` as offsets."""
+    def edge(off, cell, extra):
+        return (off * F.lit(size) + cell * F.lit(stride) + F.lit(extra)) / F.lit(scale)
+    box = F.struct(edge(cand["x1"], cell_x, 0.0).alias("x1"), edge(cand["y1"], cell_y, 0.0).alias("y1"),
+                   edge(cand["x2"], cell_x, size - 1).alias("x2"), edge(cand["y2"], cell_y, size - 1).alias("y2"))
+    return F.when(cand["score"] > F.lit(min_score), box)

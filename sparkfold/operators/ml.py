@@ -184,3 +184,19 @@ def svm_score(df: DataFrame, support: Sequence[tuple[Sequence[float], float]], i
     )
     return df.withColumn("decision", decision).withColumn(
         "predicted", F.when(F.col("decision") > 0, F.lit(classes[1])).otherwise(F.lit(classes[0])).cast("int"))
+
+
+def dataset_profile(matrix: DataFrame, key: str = "line_id", term: str = "term_id") -> DataFrame:
+    """Rows, distinct features and non-zero entries of a long sparse matrix."""
+    return matrix.agg(F.count_distinct(key).alias("n_rows"), F.count_distinct(term).alias("n_features"),
+                      F.count(F.lit(1)).alias("nnz"))
+
+
+def assemble_features(blocks: Sequence[DataFrame], keys: Sequence[str], col: str = "features") -> DataFrame:
+    """Concatenate feature blocks, in the given order, into one vector per key;
+    keys missing from any block give no row."""
+    out = None
+    for i, b in enumerate(blocks):
+        part = b.select(*keys, F.col(col).alias(f"_b{i}"))
+        out = part if out is None else out.join(part, list(keys))
+    return out.select(*keys, F.concat(*[F.col(f"_b{i}") for i in range(len(blocks))]).alias(col))

@@ -101,3 +101,15 @@ def subtract_rows(a: DataFrame, b: DataFrame, on: Sequence[str] | None = None) -
 def distinct_sorted(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Deduplicate, then sort ascending (the sort runs once, last)."""
     return df.select(*cols).distinct().orderBy(*cols)
+
+
+def int_range(spark: SparkSession, start: int, end: int, step: int = 1) -> DataFrame:
+    """Inclusive stepped range ``start, start + step, ... <= end`` as column ``n``."""
+    return spark.range(start, end + 1, step).withColumnRenamed("id", "n")
+
+
+def random_ints(spark: SparkSession, n: int, seed: int, partitions: int | None = None) -> DataFrame:
+    """``n`` draws from ``[0, n)`` with replacement, reproducible from ``seed``
+    (a hash of the row id, so a recomputed partition draws the same values)."""
+    ids = spark.range(0, n, 1, partitions) if partitions else spark.range(0, n)
+    return ids.select(F.col("id").alias("draw_id"), F.pmod(F.xxhash64(F.col("id"), F.lit(seed)), F.lit(n)).alias("n"))

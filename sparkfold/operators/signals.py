@@ -275,3 +275,42 @@ def sliding_normalize(positioned: DataFrame, keys: Sequence[str], win: int = 301
     both = mean.join(sq, [*keys, "pos"])
     s = F.sqrt(F.greatest(F.col("_zq") - F.col("_zm") * F.col("_zm"), F.lit(0.0)))
     return both.select(*keys, "seq", (F.col("z") / (s + F.lit(1e-10))).alias("value"))
+
+
+def interpolate_linear(points: DataFrame, grid: DataFrame, x: str = "x", keys: Sequence[str] = ()) -> DataFrame:
+    """Linear interpolation in a uniform grid ``(keys, i, y)`` with ``x0`` and ``dx``
+    per key (columns ``x0``, ``dx``); values outside the grid clamp to the ends.
+    Points find their cell by an equi-join on the cell index."""
+    keys = list(keys)
+    last = grid.groupBy(*keys).agg(F.max("i").alias("_last"), F.first("x0").alias("x0"), F.first("dx").alias("dx"))
+    cells = grid.select(*keys, "i", F.col("y").alias("y0")).join(
+        grid.select(*keys, (F.col("i") - 1).alias("i"), F.col("y").alias("y1")), [*keys, "i"], "left")
+    # one row of grid geometry per key (a single row without keys)
+    p = points.join(last, keys) if keys else points.crossJoin(F.broadcast(last))
+    pos = (F.col(x) - F.col("x0")) / F.col("dx")
+    p = p.withColumn("_u", F.least(F.greatest(pos, F.lit(0.0)), F.col("_last").cast("double"))).withColumn(
+        "i", F.least(F.floor("_u"), F.greatest(F.col("_last") - 1, F.lit(0))).cast("long"))
+    j = p.join(cells, [*keys, "i"], "left")
+    frac = F.col("_u") - F.col("i")
+    value = F.when(F.col("y1").isNull(), F.col("y0")).otherwise(F.col("y0") + (F.col("y1") - F.col("y0")) * frac)
+    return j.withColumn("interpolated", value).drop("_u", "i", "y0", "y1", "_last", "x0", "dx")
+
+
+def interpolate_bilinear(points: DataFrame, grid: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+    """Bilinear interpolation in a unit-spaced grid ``(col, row, z)``; points
+    outside the grid get 0. The four corners come from equi-joins on cell indices."""
+    size = grid.agg(F.max("col").alias("_mc"), F.max("row").alias("_mr"))
+    p = points.crossJoin(F.broadcast(size)).withColumn("c0", F.floor(F.col(x)).cast("long")).withColumn(
+        "r0", F.floor(F.col(y)).cast("long"))
+    inside = (F.col(x) >= 0) & (F.col(y) >= 0) & (F.col(x) <= F.col("_mc")) & (F.col(y) <= F.col("_mr"))
+    p = p.withColumn("c0", F.least(F.col("c0"), F.greatest(F.col("_mc") - 1, F.lit(0)))).withColumn(
+        "r0", F.least(F.col("r0"), F.greatest(F.col("_mr") - 1, F.lit(0))))
+    g = grid.select("col", "row", "z")
+    for name, dc, dr in (("z00", 0, 0), ("z10", 1, 0), ("z01", 0, 1), ("z11", 1, 1)):
+        corner = g.select((F.col("col") - dc).alias("c0"), (F.col("row") - dr).alias("r0"), F.col("z").alias(name))
+        p = p.join(corner, ["c0", "r0"], "left")
+    fx, fy = F.col(x) - F.col("c0"), F.col(y) - F.col("r0")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    val = (z("z00") * (1 - fx) * (1 - fy) + z("z10") * fx * (1 - fy) + z("z01") * (1 - fx) * fy + z("z11") * fx * fy)
+    return p.withColumn("interpolated", F.when(inside, val).otherwise(F.lit(0.0))).drop(
+        "_mc", "_mr", "c0", "r0", "z00", "z10", "z01", "z11")
