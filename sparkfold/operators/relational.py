@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from sparkfold.operators.sequence import with_position
 
 
+def utc(value: dt.datetime | str) -> dt.datetime:
+    """An aware UTC datetime; naive values and strings are read as UTC."""
+    v = value if isinstance(value, dt.datetime) else dt.datetime.fromisoformat(value)
+    return v.replace(tzinfo=dt.timezone.utc) if v.tzinfo is None else v.astimezone(dt.timezone.utc)
+
+
 def _ts(now: dt.datetime | str) -> Column:
-    return F.lit(now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(now)).cast(
-        "timestamp"
-    )
+    """A timestamp literal for an instant, independent of the session time zone."""
+    return F.lit(utc(now)).cast("timestamp")
 
 
 def published_as_of(df: DataFrame, now, ts: str = "pub_date", key: str | None = None,
@@ -38,9 +43,7 @@ def flag_recent(df: DataFrame, now, ts: str = "pub_date",
                 span: dt.timedelta = dt.timedelta(days=1), out: str = "recent") -> DataFrame:
     """``now - span <= ts <= now``, both ends inclusive."""
     end = _ts(now)
-    start = F.lit(
-        (now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(now)) - span
-    ).cast("timestamp")
+    start = _ts(utc(now) - span)
     return df.withColumn(out, F.col(ts).between(start, end))
 
 
@@ -62,9 +65,7 @@ PERIODS = ("today", "past_7_days", "this_month", "this_year")
 
 def period_bounds(period: str, now) -> tuple[dt.datetime, dt.datetime]:
     """Half-open UTC range ``[from, to)`` of a date facet."""
-    now = now if isinstance(now, dt.datetime) else dt.datetime.fromisoformat(now)
-    if now.tzinfo is not None:
-        now = now.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    now = utc(now)
     day = now.replace(hour=0, minute=0, second=0, microsecond=0)
     if period == "today":
         return day, day + dt.timedelta(days=1)
@@ -83,9 +84,7 @@ def period_bounds(period: str, now) -> tuple[dt.datetime, dt.datetime]:
 
 def filter_period(df: DataFrame, period: str, now, ts: str = "pub_date") -> DataFrame:
     lo, hi = period_bounds(period, now)
-    lo_c = F.to_timestamp(F.lit(lo.isoformat()))
-    hi_c = F.to_timestamp(F.lit(hi.isoformat()))
-    return df.filter((F.col(ts) >= lo_c) & (F.col(ts) < hi_c))
+    return df.filter((F.col(ts) >= _ts(lo)) & (F.col(ts) < _ts(hi)))
 
 
 def poll_results(questions: DataFrame, choices: DataFrame) -> DataFrame:

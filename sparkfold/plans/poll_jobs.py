@@ -13,7 +13,7 @@ from sparkfold.session import work_dir
 from sparkfold.sources.tables import read_table
 
 # Reference time of the poll reports; queries never look past it.
-DEFAULT_NOW = dt.datetime(2026, 3, 1, 0, 0, 0)
+DEFAULT_NOW = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def latest_published_questions(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW,
@@ -121,8 +121,7 @@ def run_cascade_delete(questions: DataFrame, choices: DataFrame, cutoff,
                        out_dir: str) -> DataFrame:
     """Delete questions published before ``cutoff`` and their choices; write both
     tables to ``out_dir`` and return the surviving choices."""
-    cut = F.lit(cutoff if isinstance(cutoff, dt.datetime)
-                else dt.datetime.fromisoformat(cutoff)).cast("timestamp")
+    cut = F.lit(rel.utc(cutoff)).cast("timestamp")
     doomed = questions.filter(F.col("pub_date") < cut)
     kept_q, kept_c = rel.cascade_delete(questions, choices, doomed, "question_id")
     kept_q.write.mode("overwrite").parquet(f"{out_dir}/questions")
@@ -133,7 +132,7 @@ def run_cascade_delete(questions: DataFrame, choices: DataFrame, cutoff,
 
 
 def cascade_delete_questions(spark: SparkSession, tables_dir: str,
-                             cutoff=dt.datetime(2025, 12, 1)) -> DataFrame:
+                             cutoff=dt.datetime(2025, 12, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     return run_cascade_delete(
         read_table(spark, tables_dir, "questions"),
         read_table(spark, tables_dir, "choices"),
