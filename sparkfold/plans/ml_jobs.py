@@ -145,9 +145,16 @@ def admission_logistic(exams: DataFrame) -> DataFrame:
         base = LogisticRegression(maxIter=100).fit(train)
         base_acc = ml.threshold_sweep(prob(base, valid), "p", "accepted", thresholds=[0.01]).first().accuracy
         best = (base_acc, 100, 0.01, base)
-        for cap in range(1000, 5000, 500):
+
+        def fit(cap: int):
             model = LogisticRegression(maxIter=cap, tol=1e-4).fit(train)
-            sweep = ml.threshold_sweep(prob(model, valid), "p", "accepted").orderBy("threshold").collect()
+            return model, ml.threshold_sweep(prob(model, valid), "p", "accepted").orderBy("threshold").collect()
+
+        # the fits are independent jobs; run them together, then pick in the stated order
+        caps = list(range(1000, 5000, 500))
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            fitted = list(pool.map(fit, caps))
+        for cap, (model, sweep) in zip(caps, fitted):
             for row in sweep:
                 if row.accuracy > best[0]:
                     best = (row.accuracy, cap, row.threshold, model)

@@ -14,7 +14,7 @@ from sparkfold.functions import scores as sc
 from sparkfold.operators import models
 from sparkfold.operators.vectors import anomaly_scores
 from sparkfold.plans import camera_jobs, signal_jobs
-from sparkfold.session import work_dir
+from sparkfold.session import cut_lineage, work_dir
 
 # Labels of the frame classifier, in output order.
 FRAME_LABELS = ("empty", "person", "object")
@@ -45,7 +45,8 @@ def classify_windows(spark: SparkSession, tables_dir: str, layers: models.Layers
     """Per motion window: the statistics block (mean, min, max, RMS, deviation per
     axis), a user's model, labels paired with scores, and optionally an anomaly
     score against k-means clusters of the window features."""
-    feats = signal_jobs.window_feature_vectors(spark, tables_dir)
+    # the features feed both the model and the clustering; materialize them once
+    feats = cut_lineage(signal_jobs.window_feature_vectors(spark, tables_dir))
     out = score_windows(feats, layers or motion_network())
     if not with_anomaly:
         return out.drop("features")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.vectors import l2_normalize
 from sparkfold.operators import vectors as vec
+from sparkfold.session import cut_lineage
 from sparkfold.sources.tables import read_table
 
 
@@ -73,8 +74,9 @@ def anomaly_score(spark: SparkSession, tables_dir: str, k: int = 4, seed: int =
     k-means, take each cluster's largest member distance as its max error, and
     score every vector by its smallest distance minus that error (capped at 1000)."""
     faces = _faces(spark, tables_dir)
-    z = vec.standardize(faces, vec.fit_standardizer(faces)).withColumn(
-        "zf", F.transform("z", lambda v: F.coalesce(v, F.lit(0.0))))
+    # the standardized table feeds the fit, the cluster errors and the scoring; materialize it once
+    z = cut_lineage(vec.standardize(faces, vec.fit_standardizer(faces)).withColumn(
+        "zf", F.transform("z", lambda v: F.coalesce(v, F.lit(0.0)))))
     train = z.filter(F.col("person").isNotNull()).withColumn("features", array_to_vector("zf"))
     model = KMeans(k=k, seed=seed, featuresCol="features").fit(train)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
