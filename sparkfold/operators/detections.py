@@ -121,7 +121,9 @@ def all_candidates(frames: DataFrame, keys: Sequence[str] = ("frame_id",)) -> Da
 
 def frontal(landmarks: Column, low: float = 0.49, high: float = 2.04) -> Column:
     """``struct(ratio, angle, scale, keep)`` from the eye and nose landmarks."""
-    lm = lambda i: F.element_at(landmarks, i + 1).cast("double")
+    def lm(i: int) -> Column:
+        return F.element_at(landmarks, i + 1).cast("double")
+
     lex, ley, rex, rey, nox, noy = (lm(i) for i in range(6))
     num = (nox - lex) * (nox - lex) + (noy - ley) * (noy - ley)
     den = (nox - rex) * (nox - rex) + (noy - rey) * (noy - rey)

@@ -310,7 +310,9 @@ def interpolate_bilinear(points: DataFrame, grid: DataFrame, x: str = "x", y: st
         corner = g.select((F.col("col") - dc).alias("c0"), (F.col("row") - dr).alias("r0"), F.col("z").alias(name))
         p = p.join(corner, ["c0", "r0"], "left")
     fx, fy = F.col(x) - F.col("c0"), F.col(y) - F.col("r0")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0.0))
+
     val = (z("z00") * (1 - fx) * (1 - fy) + z("z10") * fx * (1 - fy) + z("z01") * (1 - fx) * fy + z("z11") * fx * fy)
     return p.withColumn("interpolated", F.when(inside, val).otherwise(F.lit(0.0))).drop(
         "_mc", "_mr", "c0", "r0", "z00", "z10", "z01", "z11")

@@ -79,7 +79,9 @@ def spectral_peaks(psd_col: Column, fs: float, n_fft: int, k: int = 3, threshold
     with ``(NULL, 0, 0, 0)`` places."""
     half = n_fft // 2
     bins = F.sequence(F.lit(1), F.lit(half - 1))
-    at = lambda b: F.element_at(psd_col, b + 1)
+    def at(b: Column) -> Column:
+        return F.element_at(psd_col, b + 1)
+
     peaks = F.filter(bins, lambda b: (at(b) > at(b - 1)) & (at(b) > at(b + 1)))
     first = F.slice(peaks, 1, 10 * k)
     strong = F.filter(first, lambda b: at(b) > F.lit(threshold))
@@ -128,8 +130,12 @@ def mel_filterbank(fs: float, n_fft: int, filters: int = 32, low: float = 0.0, h
     low = 300.0 if low == 0 else low
     high = fs / 2.0 if high == 0 else high
     high -= 0.001
-    to_mel = lambda f: 1127.0 * math.log(1 + f / 700.0)
-    to_hz = lambda m: 700.0 * (math.exp(m / 1127.0) - 1)
+    def to_mel(f: float) -> float:
+        return 1127.0 * math.log(1 + f / 700.0)
+
+    def to_hz(m: float) -> float:
+        return 700.0 * (math.exp(m / 1127.0) - 1)
+
     lo_m, hi_m = to_mel(low), to_mel(high)
     edges = [to_hz(lo_m + (hi_m - lo_m) * i / (filters + 1)) for i in range(filters + 2)]
     bins = [int(math.floor((n_fft // 2 + 2) * e / fs)) for e in edges]

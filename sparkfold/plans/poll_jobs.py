@@ -12,7 +12,7 @@ from sparkfold.operators import relational as rel
 from sparkfold.session import work_dir
 from sparkfold.sources.tables import read_table
 
-# Reference time of the poll reports; queries never look past it.
+# Default "now" of the poll reports; queries never look past it.
 DEFAULT_NOW = dt.datetime(2026, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 

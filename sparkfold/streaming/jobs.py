@@ -36,7 +36,9 @@ def telemetry(spark: SparkSession, source: str, sink: str, checkpoint: str,
     grouped = s.groupBy("device_id", "seq", "ts").agg(
         F.sort_array(F.collect_list(F.struct("sample_id", "metric", "value"))).alias("_rows"))
     rows = F.filter("_rows", lambda x, i: (i == 0) | (F.element_at("_rows", i)["sample_id"] != x["sample_id"]))
-    good = lambda x: x["value"].isNotNull() & ~F.isnan(x["value"])
+    def good(x):
+        return x["value"].isNotNull() & ~F.isnan(x["value"])
+
     def has(metric: str):
         return lambda x: x["metric"] == metric
 

@@ -69,7 +69,9 @@ def test_sliding_normalize_against_numpy(spark, monkeypatch):
     rng = np.random.default_rng(2)
     x = rng.normal(size=40)
     win, p = 7, 3
-    pad = lambda v: np.concatenate([v[:p][::-1], v, v[-p:][::-1]])
+    def pad(v):
+        return np.concatenate([v[:p][::-1], v, v[-p:][::-1]])
+
     m = np.array([pad(x)[i:i + win].mean() for i in range(len(x))])
     z = x - m
     s = np.array([pad(z)[i:i + win].std() for i in range(len(x))])
