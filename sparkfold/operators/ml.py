@@ -76,32 +76,29 @@ def threshold_sweep(scored: DataFrame, prob: str, label: str,
     ``prob >= threshold``), with ``is_best`` on the smallest most accurate one.
 
     Each row is binned once by how many thresholds it reaches; the metrics come from
-    cumulative counts over at most ``len(thresholds) + 1`` bins, so the cost does not
-    grow with the number of thresholds.
+    cumulative counts over the at most ``len(thresholds) + 1`` bins, so the cost does
+    not grow with the number of thresholds and only the bin counts leave the cluster.
     """
-    ts = sorted(thresholds)
-    arr = F.array(*[F.lit(float(t)) for t in ts])
-    binned = scored.select(
+    ts = sorted(float(t) for t in thresholds)
+    arr = F.array(*[F.lit(t) for t in ts])
+    bins = scored.select(
         F.size(F.filter(arr, lambda t: t <= F.col(prob))).alias("bin"),
         (F.col(label) == F.lit(positive)).cast("int").alias("pos"),
-    ).groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.sum("pos").alias("p"))
-    spark = scored.sparkSession
-    grid = spark.createDataFrame([(i + 1, float(t)) for i, t in enumerate(ts)], "i int, threshold double")
-    # rows predicted positive at threshold i are those in bins >= i
-    cum = grid.join(F.broadcast(binned), F.col("bin") >= F.col("i"), "left").groupBy("i", "threshold").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("pp"), F.coalesce(F.sum("p"), F.lit(0)).alias("tp"))
-    totals = binned.agg(F.sum("n").alias("total"), F.sum("p").alias("ap"))
-    m = cum.crossJoin(F.broadcast(totals)).select(
-        "threshold",
-        ((F.col("tp") + (F.col("total") - F.col("ap") - (F.col("pp") - F.col("tp")))) / F.col("total")).alias("accuracy"),
-        F.try_divide(F.col("tp"), F.col("pp")).cast("double").alias("precision"),
-        F.try_divide(F.col("tp"), F.col("ap")).cast("double").alias("recall"),
-    )
-    best = m.agg(F.min_by("threshold", F.struct(-F.col("accuracy"), F.col("threshold"))).alias("_best"))
-    return m.crossJoin(F.broadcast(best)).select(
-        "threshold", "accuracy", "precision", "recall",
-        (F.col("threshold") == F.col("_best")).alias("is_best"),
-    )
+    ).groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.sum("pos").alias("p")).collect()
+    n_at = {r.bin: (r.n, r.p) for r in bins}
+    total = sum(n for n, _ in n_at.values())
+    ap = sum(p for _, p in n_at.values())
+    rows = []
+    for i, t in enumerate(ts, start=1):
+        pp = sum(n for b, (n, _) in n_at.items() if b >= i)
+        tp = sum(p for b, (_, p) in n_at.items() if b >= i)
+        tn = total - ap - (pp - tp)
+        rows.append((t, (tp + tn) / total if total else None, tp / pp if pp else None, tp / ap if ap else None))
+    accs = [r[1] for r in rows if r[1] is not None]
+    best = min((r[0] for r in rows if r[1] == max(accs)), default=None) if accs else None
+    out = [(t, a, pr, rc, t == best) for t, a, pr, rc in rows]
+    return scored.sparkSession.createDataFrame(
+        out, "threshold double, accuracy double, precision double, recall double, is_best boolean")
 
 
 def fit_gaussian_nb(train: DataFrame, features: Sequence[str], label: str,
@@ -130,17 +127,18 @@ def fit_gaussian_nb(train: DataFrame, features: Sequence[str], label: str,
 def naive_bayes_score(df: DataFrame, model: DataFrame, features: Sequence[str],
                       classes: Sequence[int] = (0, 1)) -> DataFrame:
     """Add ``ll_<c>`` (log prior plus Gaussian log-likelihood) and ``predicted``;
-    ties go to the first class. The model is one row, so it is broadcast."""
-    scored = df.crossJoin(F.broadcast(model))
+    ties go to the first class. The model is one row of parameters, collected and
+    inlined into the scoring expression."""
+    params = model.first().asDict()
     lls = []
     for c in classes:
-        ll = F.log(F.col(f"prior_{c}"))
+        ll = F.log(F.lit(params[f"prior_{c}"]))
         for f in features:
-            v = F.col(f"v_{c}_{f}")
+            v = F.lit(params[f"v_{c}_{f}"])
             ll = ll + (F.lit(-0.5) * F.log(F.lit(2 * math.pi) * v)
-                       - F.pow(F.col(f) - F.col(f"m_{c}_{f}"), 2) / (F.lit(2.0) * v))
+                       - F.pow(F.col(f) - F.lit(params[f"m_{c}_{f}"]), 2) / (F.lit(2.0) * v))
         lls.append(ll.alias(f"ll_{c}"))
-    out = scored.select(*df.columns, *lls)
+    out = df.select(*df.columns, *lls)
     best = F.lit(classes[0])
     best_ll = F.col(f"ll_{classes[0]}")
     for c in classes[1:]:

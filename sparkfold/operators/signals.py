@@ -285,8 +285,13 @@ def interpolate_linear(points: DataFrame, grid: DataFrame, x: str = "x", keys: S
     last = grid.groupBy(*keys).agg(F.max("i").alias("_last"), F.first("x0").alias("x0"), F.first("dx").alias("dx"))
     cells = grid.select(*keys, "i", F.col("y").alias("y0")).join(
         grid.select(*keys, (F.col("i") - 1).alias("i"), F.col("y").alias("y1")), [*keys, "i"], "left")
-    # one row of grid geometry per key (a single row without keys)
-    p = points.join(last, keys) if keys else points.crossJoin(F.broadcast(last))
+    if keys:
+        p = points.join(last, keys)
+    else:
+        # a single grid: its geometry is three numbers, inlined as literals
+        g = last.first()
+        p = points.withColumn("_last", F.lit(g["_last"])).withColumn("x0", F.lit(g["x0"])).withColumn(
+            "dx", F.lit(g["dx"]))
     pos = (F.col(x) - F.col("x0")) / F.col("dx")
     p = p.withColumn("_u", F.least(F.greatest(pos, F.lit(0.0)), F.col("_last").cast("double"))).withColumn(
         "i", F.least(F.floor("_u"), F.greatest(F.col("_last") - 1, F.lit(0))).cast("long"))
@@ -299,8 +304,9 @@ def interpolate_linear(points: DataFrame, grid: DataFrame, x: str = "x", keys: S
 def interpolate_bilinear(points: DataFrame, grid: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Bilinear interpolation in a unit-spaced grid ``(col, row, z)``; points
     outside the grid get 0. The four corners come from equi-joins on cell indices."""
-    size = grid.agg(F.max("col").alias("_mc"), F.max("row").alias("_mr"))
-    p = points.crossJoin(F.broadcast(size)).withColumn("c0", F.floor(F.col(x)).cast("long")).withColumn(
+    size = grid.agg(F.max("col").alias("_mc"), F.max("row").alias("_mr")).first()
+    p = points.withColumn("_mc", F.lit(size["_mc"])).withColumn("_mr", F.lit(size["_mr"])).withColumn(
+        "c0", F.floor(F.col(x)).cast("long")).withColumn(
         "r0", F.floor(F.col(y)).cast("long"))
     inside = (F.col(x) >= 0) & (F.col(y) >= 0) & (F.col(x) <= F.col("_mc")) & (F.col(y) <= F.col("_mr"))
     p = p.withColumn("c0", F.least(F.col("c0"), F.greatest(F.col("_mc") - 1, F.lit(0)))).withColumn(

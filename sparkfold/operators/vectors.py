@@ -84,8 +84,11 @@ def _blocks(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
     """Cut each group into hash blocks of about ``block`` rows; one row per block
     with ``ids`` and one array per column in ``cols``."""
     group = list(group)
-    sizes = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_nb"))
-    tagged = df.join(sizes, group) if group else df.crossJoin(F.broadcast(sizes))
+    if group:
+        sizes = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_nb"))
+        tagged = df.join(sizes, group)
+    else:
+        tagged = df.withColumn("_nb", F.lit(max(1, -(-df.count() // block))))
     tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col(key)), F.col("_nb")))
     return tagged.groupBy(*group, "blk", "_nb").agg(
         F.collect_list(key).alias("ids"), *[F.collect_list(c).alias(c) for c in cols])
@@ -313,9 +316,8 @@ def match_gallery(probes: DataFrame, gallery: DataFrame, threshold: float = 0.55
 
 
 def _probe_blocks(probes: DataFrame, key: str) -> DataFrame:
-    sized = probes.select(key, "unit").crossJoin(
-        F.broadcast(probes.agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("_nb"))))
-    return sized.groupBy(F.pmod(F.xxhash64(key), F.greatest(F.col("_nb"), F.lit(1))).alias("pb")).agg(
+    n_blocks = max(1, -(-probes.count() // BLOCK))
+    return probes.select(key, "unit").groupBy(F.pmod(F.xxhash64(key), F.lit(n_blocks)).alias("pb")).agg(
         F.collect_list(key).alias("ids"), F.collect_list("unit").alias("units"))
 
 
@@ -344,12 +346,15 @@ def fit_standardizer(vectors: DataFrame, vec: str = "vector") -> DataFrame:
 
 
 def standardize(vectors: DataFrame, stats: DataFrame, vec: str = "vector", out: str = "z") -> DataFrame:
-    """``(x - mean) / std`` per position, NULL where ``std`` is 0. ``stats`` is one
-    row (see ``fit_standardizer``), so it is broadcast."""
-    joined = vectors.filter(F.col(vec).isNotNull()).crossJoin(F.broadcast(stats))
-    z = F.zip_with(F.zip_with(as_double(F.col(vec)), F.col("mean"), lambda x, m: x - m), F.col("std"),
+    """``(x - mean) / std`` per position, NULL where ``std`` is 0. ``stats`` is the
+    one-row fit of ``fit_standardizer``; its arrays (one value per dimension) are
+    collected and inlined as literals."""
+    row = stats.first()
+    mean = F.array(*[F.lit(float(v)) for v in row["mean"]])
+    std = F.array(*[F.lit(float(v)) for v in row["std"]])
+    z = F.zip_with(F.zip_with(as_double(F.col(vec)), mean, lambda x, m: x - m), std,
                    lambda d, s: F.when(s != 0, d / s))
-    return joined.withColumn(out, z).drop("mean", "std")
+    return vectors.filter(F.col(vec).isNotNull()).withColumn(out, z)
 
 
 def anomaly_scores(z: DataFrame, centers: Sequence[Sequence[float]], max_errors: Sequence[float],
