@@ -6,8 +6,10 @@ from sparkfold.plans import text_jobs
 from tests.oracle import assert_matches
 
 
-def test_word_count_matches_sql(spark, sf001):
-    assert_matches(text_jobs.word_count(spark, sf001), text_jobs.WORD_COUNT_SQL, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_word_count_matches_sql(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    assert_matches(text_jobs.word_count(spark, tables), text_jobs.WORD_COUNT_SQL, tables)
 
 
 @pytest.mark.parametrize("fn,sql", [
