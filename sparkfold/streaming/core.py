@@ -47,39 +47,59 @@ def ordered_release(
     once the event-time watermark has passed them; ``step(history, row)`` turns a
     released row into output rows and the next history.
 
-    State is one JSON document per key: the pending rows (bounded by the watermark
-    delay) and the carried history; an event-time timeout flushes quiet keys. A row
-    older than the last released one is dropped as late.
+    State is one JSON document per key: the pending rows stored column-wise
+    (bounded by the watermark delay) and the carried history; an event-time
+    timeout flushes quiet keys. A row not newer than the last released one (a
+    repeat, or a row later than the watermark) is dropped.
     """
     state_schema = T.StructType([T.StructField("doc", T.StringType())])
     cols = [key, time_col, tiebreak, *fields]
+    pend_cols = [time_col, tiebreak, *fields]
+    # pandas sees timestamps as wall-clock values of the session time zone
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+    def micros(series: pd.Series) -> list[int]:
+        ts = pd.to_datetime(series)
+        ts = ts.dt.tz_localize(zone) if ts.dt.tz is None else ts
+        return (ts.dt.tz_convert("UTC").astype("int64") // 1000).tolist()
+
+    def plain(v):
+        if hasattr(v, "tolist"):
+            return v.tolist()
+        if v is None or (isinstance(v, float) and pd.isna(v)):
+            return None
+        return v
 
     def run(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        doc = json.loads(state.get[0]) if state.exists else {"pending": [], "history": init(), "last": None}
+        if state.exists:
+            doc = json.loads(state.get[0])
+        else:
+            doc = {"pending": {c: [] for c in pend_cols}, "history": init(), "last": None}
+        pending = doc["pending"]
         if not state.hasTimedOut:
             for pdf in batches:
-                for rec in pdf[cols].itertuples(index=False):
-                    row = dict(zip(cols, rec))
-                    row[time_col] = int(pd.Timestamp(row[time_col]).value // 1000)
-                    for f in fields:
-                        v = row[f]
-                        row[f] = v.tolist() if hasattr(v, "tolist") else (None if v is None or (isinstance(v, float) and pd.isna(v)) else v)
-                    doc["pending"].append(row)
+                pending[time_col].extend(micros(pdf[time_col]))
+                for c in pend_cols[1:]:
+                    pending[c].extend(plain(v) for v in pdf[c])
         wm_us = state.getCurrentWatermarkMs() * 1000
-        doc["pending"].sort(key=lambda r: (r[time_col], r[tiebreak]))
-        ready = [r for r in doc["pending"] if r[time_col] <= wm_us]
-        doc["pending"] = [r for r in doc["pending"] if r[time_col] > wm_us]
+        order = sorted(range(len(pending[time_col])), key=lambda i: (pending[time_col][i], pending[tiebreak][i]))
+        ready = [i for i in order if pending[time_col][i] <= wm_us]
+        waiting = [i for i in order if pending[time_col][i] > wm_us]
         out = []
-        for r in ready:
-            mark = [r[time_col], r[tiebreak]]
+        for i in ready:
+            mark = [pending[time_col][i], pending[tiebreak][i]]
             if doc["last"] is not None and mark <= doc["last"]:
                 continue
-            emitted, doc["history"] = step(doc["history"], r)
+            row = {c: pending[c][i] for c in pend_cols}
+            row[key] = group_key[0]
+            emitted, doc["history"] = step(doc["history"], row)
             out.extend(emitted)
             doc["last"] = mark
+        doc["pending"] = {c: [pending[c][i] for i in waiting] for c in pend_cols}
         state.update((json.dumps(doc),))
-        if doc["pending"]:
-            state.setTimeoutTimestamp(max(doc["pending"][0][time_col] // 1000, state.getCurrentWatermarkMs() + 1))
+        if waiting:
+            first = pending[time_col][waiting[0]]
+            state.setTimeoutTimestamp(max(first // 1000, state.getCurrentWatermarkMs() + 1))
         if out:
             frame = pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
             if time_col in frame.columns:
