@@ -50,7 +50,8 @@ def ordered_release(
     State is one JSON document per key: the pending rows stored column-wise
     (bounded by the watermark delay) and the carried history; an event-time
     timeout flushes quiet keys. A row not newer than the last released one (a
-    repeat, or a row later than the watermark) is dropped.
+    repeat, or a row later than the watermark) is dropped; late drops are counted
+    in the state document (``late``).
     """
     state_schema = T.StructType([T.StructField("doc", T.StringType())])
     cols = [key, time_col, tiebreak, *fields]
@@ -74,7 +75,7 @@ def ordered_release(
         if state.exists:
             doc = json.loads(state.get[0])
         else:
-            doc = {"pending": {c: [] for c in pend_cols}, "history": init(), "last": None}
+            doc = {"pending": {c: [] for c in pend_cols}, "history": init(), "last": None, "late": 0}
         pending = doc["pending"]
         if not state.hasTimedOut:
             for pdf in batches:
@@ -89,6 +90,8 @@ def ordered_release(
         for i in ready:
             mark = [pending[time_col][i], pending[tiebreak][i]]
             if doc["last"] is not None and mark <= doc["last"]:
+                if mark < doc["last"]:
+                    doc["late"] = doc.get("late", 0) + 1
                 continue
             row = {c: pending[c][i] for c in pend_cols}
             row[key] = group_key[0]

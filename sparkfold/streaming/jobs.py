@@ -208,6 +208,9 @@ def continuous_classification(spark: SparkSession, source: str, sink: str, check
         if first >= 0 and first % stride == 0:
             done.setdefault(str(first // stride), {})[a] = [bufs[a][0][0], [v for _, v in bufs[a]]]
             f = str(first // stride)
+            # partial frames far behind this one can no longer complete on every axis
+            for old in [k for k in done if int(k) < first // stride - 2]:
+                done.pop(old)
             if len(done[f]) == len(axes):
                 parts = done.pop(f)
                 if len({parts[x][0] for x in axes}) == 1:
