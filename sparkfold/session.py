@@ -12,14 +12,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables, stand-in outputs and streaming checkpoints
     below it, so every executor can reach them and a lost executor loses nothing.
+    When the session names none, a folder below the session's warehouse directory
+    (shared storage on a cluster) is registered as the checkpoint directory.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not root:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            root = f"{warehouse.rstrip('/')}/_sparkfold_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
