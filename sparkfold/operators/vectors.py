@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.functions.vectors import as_double, l2_normalize, mean_of
+from sparkfold.functions.vectors import as_double, l2_normalize, mean_of, norm
 from sparkfold.operators.sequence import with_position
 
 BLOCK = 512
@@ -80,28 +80,47 @@ def prune_gallery(gallery: DataFrame, mode: str = "capacity", capacity: int = 7,
 
 
 def _blocks(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
-            block: int = BLOCK) -> DataFrame:
-    """Cut each group into hash blocks of about ``block`` rows; one row per block
-    with ``ids`` and one array per column in ``cols``."""
+            block: int = BLOCK, by_norm: str | None = None) -> DataFrame:
+    """Cut each group into blocks of about ``block`` rows; one row per block with
+    ``ids``, one array per column in ``cols``, and the block's norm range.
+
+    Blocks are hash blocks, or with ``by_norm`` consecutive runs of rows sorted by
+    that norm column (numbered with bucketed prefix sums), so a block covers a
+    narrow range of lengths and whole block pairs can be ruled out by norm bounds.
+    """
     group = list(group)
     if group:
         sizes = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_nb"))
         tagged = df.join(sizes, group)
     else:
         tagged = df.withColumn("_nb", F.lit(max(1, -(-df.count() // block))))
-    tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col(key)), F.col("_nb")))
+    if by_norm is None:
+        tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col(key)), F.col("_nb")))
+        norm_lo = norm_hi = F.lit(0.0)
+    else:
+        keys = group or ["_nb"]
+        tagged = with_position(tagged, keys, [F.col(by_norm), F.col(key)], F.floor(F.col(by_norm) * 64),
+                               pos="_p").withColumn("blk", F.floor(F.col("_p") / block))
+        norm_lo, norm_hi = F.min(by_norm), F.max(by_norm)
     return tagged.groupBy(*group, "blk", "_nb").agg(
-        F.collect_list(key).alias("ids"), *[F.collect_list(c).alias(c) for c in cols])
+        F.collect_list(key).alias("ids"), *[F.collect_list(c).alias(c) for c in cols],
+        norm_lo.alias("lo"), norm_hi.alias("hi"))
 
 
-def _block_pairs(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str]) -> DataFrame:
+def _block_pairs(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
+                 by_norm: str | None = None, keep=None) -> DataFrame:
     """Pairs of blocks (a, b) with a.blk <= b.blk inside each group, built by an
-    equi-join on (group, partner block id)."""
-    blocks = _blocks(df, group, key, cols)
+    equi-join on (group, partner block id); ``keep(lo_a, hi_a, lo_b, hi_b)`` drops
+    block pairs that norm bounds prove cannot hold a passing pair."""
+    blocks = _blocks(df, group, key, cols, by_norm=by_norm)
     left = blocks.withColumn("pblk", F.explode(F.sequence(F.col("blk"), F.col("_nb") - 1)))
     right = blocks.select(*group, F.col("blk").alias("pblk"), F.col("ids").alias("ids_b"),
-                          *[F.col(c).alias(f"{c}_b") for c in cols])
-    return left.join(right, [*group, "pblk"]).select(
+                          *[F.col(c).alias(f"{c}_b") for c in cols], F.col("lo").alias("lo_b"),
+                          F.col("hi").alias("hi_b"))
+    pairs = left.join(right, [*group, "pblk"])
+    if keep is not None:
+        pairs = pairs.filter(keep(F.col("lo"), F.col("hi"), F.col("lo_b"), F.col("hi_b")))
+    return pairs.select(
         (F.col("blk") == F.col("pblk")).alias("same"), F.col("ids").alias("ids_a"),
         *[F.col(c).alias(f"{c}_a") for c in cols], "ids_b", *[f"{c}_b" for c in cols])
 
@@ -120,8 +139,13 @@ def _stack(arrays) -> np.ndarray:
     return np.array([np.asarray(a, dtype=np.float64) for a in arrays])
 
 
-def _pair_join(df: DataFrame, group: Sequence[str], key: str, col: str, metric_fn, out: str) -> DataFrame:
-    pairs = _block_pairs(df.select(*group, key, col), group, key, [col])
+def _pair_join(df: DataFrame, group: Sequence[str], key: str, col: str, metric_fn, out: str,
+               keep=None) -> DataFrame:
+    if keep is None:
+        pairs = _block_pairs(df.select(*group, key, col), group, key, [col])
+    else:
+        normed = df.select(*group, key, col).withColumn("_norm", norm(F.col(col)))
+        pairs = _block_pairs(normed, group, key, [col], by_norm="_norm", keep=keep)
 
     def run(batches):
         for pdf in batches:
@@ -158,7 +182,12 @@ def similarity_join(vectors: DataFrame, metric: str = "cosine", bound: float = 0
         v = a @ b.T
         return v, v >= bound
 
-    return _pair_join(base, group, key, col, fn, "value")
+    keep = None
+    if metric == "dot":
+        # a . b <= |a| |b|: a block pair whose largest norms cannot reach the bound holds no pair
+        def keep(lo_a, hi_a, lo_b, hi_b):
+            return hi_a * hi_b >= F.lit(float(bound))
+    return _pair_join(base, group, key, col, fn, "value", keep)
 
 
 DISTANCE_METRICS = ("euclidean", "cityblock", "chebyshev", "minkowski", "cosine",
@@ -219,7 +248,18 @@ def distance_join(vectors: DataFrame, metric: str = "euclidean", bound: float =
         d = _row_distances(a, b, metric, p)
         return d, d <= bound
 
-    return _pair_join(base, group, key, vec, fn, "distance")
+    keep = None
+    if metric in ("euclidean", "cityblock") or (metric == "minkowski" and 1.0 <= p <= 2.0):
+        # these distances are at least the Euclidean one, which is at least the gap between norms
+        keep = _norm_gap_within(bound)
+    return _pair_join(base, group, key, vec, fn, "distance", keep)
+
+
+def _norm_gap_within(bound: float):
+    def keep(lo_a, hi_a, lo_b, hi_b):
+        gap = F.greatest(lo_b - hi_a, lo_a - hi_b, F.lit(0.0))
+        return gap <= F.lit(float(bound))
+    return keep
 
 
 BINARY_METRICS = ("hamming", "jaccard", "dice", "kulsinski", "rogerstanimoto", "sokalmichener",

@@ -72,3 +72,29 @@ def test_anomaly_scores_run(spark, sf001):
     out = vector_jobs.anomaly_score(spark, sf001)
     assert out.filter(F.col("anomaly") > 1000).count() == 0
     assert out.count() == spark.read.parquet(f"{sf001}/face_vectors.parquet").filter("vector is not null").count()
+
+
+@pytest.mark.parametrize("metric,bound", [("euclidean", 3.2), ("cityblock", 9.0), ("minkowski", 4.0)])
+def test_norm_pruned_joins_match_brute_force(spark, monkeypatch, metric, bound):
+    monkeypatch.setattr(vec, "BLOCK", 6)
+    rng = np.random.default_rng(8)
+    rows = []
+    for i in range(70):
+        scale = rng.choice([0.3, 1.0, 3.0])
+        rows.append((i, f"c{i % 2}", None, None, [float(x) for x in rng.normal(size=6) * scale]))
+    faces = spark.createDataFrame(rows, "vec_id long, camera_id string, person string, captured_at timestamp, vector array<double>")
+    p = 3.0 if metric != "minkowski" else 1.5
+    got = {(r.a_id, r.b_id): r.distance for r in vec.distance_join(faces, metric, bound, p=p).collect()}
+    want = {}
+    for a in rows:
+        for b in rows:
+            if a[1] == b[1] and a[0] < b[0]:
+                d = np.abs(np.array(a[4]) - np.array(b[4]))
+                v = {"euclidean": np.sqrt((d * d).sum()), "cityblock": d.sum(), "minkowski": (d ** p).sum() ** (1 / p)}[metric]
+                if v <= bound:
+                    want[(a[0], b[0])] = float(v)
+    assert got.keys() == want.keys() and len(want) > 0
+    dots = {(r.a_id, r.b_id) for r in vec.similarity_join(faces, "dot", 4.0).collect()}
+    want_dot = {(a[0], b[0]) for a in rows for b in rows
+                if a[1] == b[1] and a[0] < b[0] and float(np.dot(a[4], b[4])) >= 4.0}
+    assert dots == want_dot
