@@ -48,7 +48,7 @@ def bag_of_words(spark: SparkSession, tables_dir: str, binary: bool = False) ->
 
 
 def cross_validate_text(messages: DataFrame, folds: int = 20, epochs: int = 10,
-                        l2: float = 0.01, seed: int = 42, parallelism: int = 4) -> DataFrame:
+                        l2: float = 0.01, seed: int = 42, parallelism: int = 8) -> DataFrame:
     """Mean train and test accuracy of an L2 logistic model over ``folds`` folds."""
     spark = messages.sparkSession
     bow = ml.bag_of_words(messages, key="line_id", col="text")
