@@ -60,7 +60,7 @@ def with_halo(
     pos: str,
     before: int,
     after: int = 0,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Add ``block`` and ``is_halo``; rows near a block edge also appear, as halo
     rows, in the neighbouring blocks that need them.
@@ -69,6 +69,7 @@ def with_halo(
     at most ``before`` rows back and ``after`` rows ahead, sees exactly the rows it
     would see over the whole series; keep the rows with ``is_halo`` false.
     """
+    block_rows = block_rows or BLOCK_ROWS
     if before >= block_rows or after >= block_rows:
         block_rows = max(before, after) + 1
     blk = F.floor(F.col(pos) / block_rows).cast("long")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkfold.operators import sequence
 from sparkfold.operators.sequence import with_halo, with_position
 
 
@@ -80,7 +81,7 @@ def running_count(df: DataFrame, keys: Sequence[str], flag: str, out: str) -> Da
     running count within each block, so the running total never needs one task
     per key.
     """
-    blk = F.floor(F.col("pos") / 16384)
+    blk = F.floor(F.col("pos") / sequence.BLOCK_ROWS)
     b = df.withColumn("_blk", blk)
     per_block = b.groupBy(*keys, "_blk").agg(F.sum(F.col(flag).cast("long")).alias("_bs"))
     prior = per_block.withColumn("_before", F.coalesce(F.sum("_bs").over(

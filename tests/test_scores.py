@@ -46,3 +46,24 @@ def test_consensus_across_blocks(spark, monkeypatch):
     df = _windows(spark, [[0.9, 0.05, 0.03, 0.02]] * 12)
     got = [r.label for r in score_jobs.label_consensus(df).orderBy("score_id").collect()]
     assert got == ["uncertain"] * 6 + ["idle"] * 6
+
+
+def test_running_count_and_averages_across_blocks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from sparkfold.operators import sequence, series
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 4)
+    t0 = dt.datetime(2026, 2, 1)
+    flags = [i % 3 == 0 for i in range(23)]
+    gaps = [None] + [float(i % 5) for i in range(1, 23)]
+    rows = [("d", i, t0 + dt.timedelta(seconds=i), flags[i], gaps[i]) for i in range(23)]
+    df = spark.createDataFrame(rows, "device_id string, score_id long, window_end timestamp, f boolean, g double")
+    pos = series.positioned(df, ["device_id"], "window_end", "score_id", bucket_seconds=5)
+    got = [r.c for r in series.running_count(pos, ["device_id"], "f", "c").orderBy("pos").collect()]
+    assert got == [sum(flags[: i + 1]) for i in range(23)]
+    avg = [r.a for r in series.growing_average(pos, ["device_id"], "g", 3, "a").orderBy("pos").collect()]
+    want = []
+    for i in range(23):
+        window = [g for g in gaps[max(0, i - 2): i + 1] if g is not None]
+        want.append(int(sum(window) // len(window)) if window else None)
+    assert avg == want

@@ -106,3 +106,17 @@ def test_other_signal_jobs_run(spark, sf001):
     for fn in (sj.butterworth_filter, sj.sliding_normalize, sj.spectral_peaks, sj.mel_energies, sj.mfcc,
                sj.spectral_features, sj.interpolate_join):
         assert fn(spark, sf001).count() > 0
+
+
+def test_fir_and_frames_across_blocks(spark, monkeypatch):
+    from sparkfold.operators import sequence
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(sig, "SEQ_BUCKET", 5)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=61)
+    taps = [0.5, -0.25, 0.125, 0.0625]
+    got = [r.value for r in sig.fir_filter(_series(spark, x), ["device_id", "metric"], taps).orderBy("seq").collect()]
+    assert np.allclose(got, np.convolve(x, taps)[: len(x)])
+    fr = sig.frame_signal(_series(spark, x), ["device_id", "metric"], 10, 4, 2).orderBy("frame_no").collect()
+    assert [r.start_seq for r in fr] == list(range(0, 52, 4))
+    assert all(np.allclose(r.values, x[r.start_seq:r.start_seq + 10]) for r in fr)
