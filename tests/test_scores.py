@@ -49,8 +49,6 @@ def test_consensus_across_blocks(spark, monkeypatch):
 
 
 def test_running_count_and_averages_across_blocks(spark, monkeypatch):
-    from pyspark.sql import functions as F
-
     from sparkfold.operators import sequence, series
     monkeypatch.setattr(sequence, "BLOCK_ROWS", 4)
     t0 = dt.datetime(2026, 2, 1)
