@@ -18,29 +18,30 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     edges = cut_lineage(edges.where("a is not null and b is not null and u > v").distinct())
-    before = None
-    while (now := _digest(edges)) != before:
-        before = now
+    while not _only_stars(edges):
         edges = cut_lineage(_link_to_smallest(_link_larger_to_smallest(edges)))
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
-def _digest(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges; one row, whatever the size."""
-    total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
-    return tuple(edges.agg(F.count(F.lit(1)), total).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one link to a smaller node or only links to larger ones."""
+    ends = edges.select(F.explode(F.map_from_arrays(F.array("u", "v"), F.array(F.lit(1), F.lit(0)))))
+    nodes = ends.groupBy("key").agg(F.sum("value").alias("up"), F.count(F.lit(1)).alias("n"))
+    return nodes.where("up > 1 or (up = 1 and n > 1)").isEmpty()
 
 
 def _link_larger_to_smallest(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node among it and its neighbours."""
     both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    larger = both.where("v > u").join(smallest, "u")
+    return larger.select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _link_to_smallest(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    others = edges.join(smallest, "u").where("v > m")
+    moved = others.select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.union(smallest.select("u", F.col("m").alias("v"))).distinct()

@@ -96,8 +96,8 @@ def _within_budgets(difference: Column, band: Column, max_bits: int) -> Column:
     return checks
 
 
-def similar_fingerprints(fingerprints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
-    """Links ``a``, ``b`` that connect all distinct ``fp`` values within ``max_bits`` bits.
+def similar_texts(fingerprints: DataFrame, max_bits: int, crowded: int = CROWDED) -> DataFrame:
+    """Links ``a``, ``b`` between the ids of all distinct ``fp`` values within ``max_bits`` bits.
 
     Keys shared by up to ``crowded`` fingerprints give every pair within the distance. For larger
     groups the number of pairs would grow with the square: there, each fingerprint is linked to
@@ -105,24 +105,21 @@ def similar_fingerprints(fingerprints: DataFrame, max_bits: int, crowded: int =
     That reaches the same components with a number of rows in proportion to the group.
     """
     bands = _bands(max_bits)
-    keys = fingerprints.select(
-        "fp",
-        F.posexplode(
-            F.array(*(F.col("fp").bitwiseAND(F.lit(_mask(bits))) for _, bits in bands))
-        ).alias("band", "key"),
-    )
+    values = F.array(*(F.col("fp").bitwiseAND(F.lit(_mask(bits))) for _, bits in bands))
+    keys = fingerprints.select("fp", "id", F.posexplode(values).alias("band", "key"))
     sizes = keys.groupBy("band", "key").count().where("count > 1")
     shared = shared_table(keys.join(sizes, ["band", "key"]), "simhash-keys")
     few, many = shared.where(F.col("count") <= crowded), shared.where(F.col("count") > crowded)
 
-    other = few.select("band", "key", F.col("fp").alias("b"))
-    difference = F.col("fp").bitwiseXOR(F.col("b"))
-    pairs = few.join(other, ["band", "key"]).where(
-        (F.col("fp") < F.col("b")) & _within_budgets(difference, F.col("band"), max_bits)
+    other = few.select("band", "key", F.col("fp").alias("other_fp"), F.col("id").alias("b"))
+    difference = F.col("fp").bitwiseXOR(F.col("other_fp"))
+    links = (
+        few.join(other, ["band", "key"])
+        .where((F.col("fp") < F.col("other_fp")) & _within_budgets(difference, F.col("band"), max_bits))
+        .select(F.col("id").alias("a"), "b")
     )
-    links = pairs.select(F.col("fp").alias("a"), "b")
     if many.isEmpty():
-        return links.distinct()
+        return links
     cleared = [
         (number, _mask(list(bits)))
         for number, (_, key) in enumerate(bands)
@@ -130,10 +127,9 @@ def similar_fingerprints(fingerprints: DataFrame, max_bits: int, crowded: int =
     ]
     masks = fingerprints.sparkSession.createDataFrame(cleared, "band int, mask long")
     rest = F.col("fp").bitwiseAND(F.bitwise_not("mask")).alias("rest")
-    spread = many.join(F.broadcast(masks), "band").select("fp", "mask", rest)
-    stars = spread.groupBy("mask", "rest").agg(F.min("fp").alias("a"), F.max("fp").alias("z"))
-    starred = spread.join(stars.where("a < z"), ["mask", "rest"]).where("fp > a")
-    return links.union(starred.select("a", F.col("fp").alias("b"))).distinct()
+    spread = many.join(F.broadcast(masks), "band").select("id", "mask", rest)
+    stars = spread.groupBy("mask", "rest").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n"))
+    return links.union(spread.join(stars.where("n > 1"), ["mask", "rest"]).select("a", F.col("id").alias("b")))
 
 
 def group_near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 2) -> DataFrame:
@@ -141,16 +137,16 @@ def group_near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int =
 
     ``docs`` has ``id`` (any orderable type) and ``text``. Texts are similar if their fingerprints
     differ in at most ``max_bits`` bits; texts without words share the fingerprint 0 and are
-    linked like any other. NULL ids are never the smallest of a group that has another id.
+    linked like any other. Ids should be unique: texts that share the smallest id of their
+    fingerprint are grouped. A row without an id gets the
+    component of the texts with its fingerprint, and links no others.
     """
     prints = shared_table(docs.select("id", fingerprint(F.col("text"), shingle).alias("fp")), "simhash")
-    distinct = shared_table(prints.groupBy("fp").agg(F.min("id").alias("first_id")), "simhash-distinct")
-    parts = connected_components(similar_fingerprints(distinct, max_bits))
-    linked = parts.join(distinct, parts["node"] == distinct["fp"]).select("fp", "component", "first_id")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_linked = linked.join(smallest, "component").select("fp", "component_id")
-    groups = distinct.join(of_linked, "fp", "left").select(
-        "fp", F.coalesce("component_id", "first_id").alias("component_id")
+    firsts = prints.groupBy("fp").agg(F.min("id").alias("id"))
+    distinct = shared_table(firsts, "simhash-distinct")
+    parts = connected_components(similar_texts(distinct, max_bits))
+    groups = distinct.join(parts, distinct["id"] == parts["node"], "left").select(
+        "fp", F.coalesce("component", "id").alias("component_id")
     )
     return prints.join(groups, "fp").select("id", F.col("fp").alias("fingerprint"), "component_id")
 
