@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkfold.llm import decontamination, mixing, near_duplicates, quality, sanitise
+from sparkfold.llm import (
+    chat,
+    decontamination,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    sanitise,
+    secrets,
+    tokens,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,6 +80,54 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and all spans."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    counts = [
+        _count_kind(F.col("known"), number).alias(f"n_{kind}")
+        for number, kind in enumerate(secrets.KINDS[:3])
+    ]
+    both = F.array_sort(F.concat("known", "random"))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(_listed(F.col("known"), secrets.KINDS), 256).alias("base_sha256"),
+        _listed(both, secrets.KINDS).alias("spans"),
+    )
+
+
+def find_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier documents, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def count_tokens(
+    spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json"
+) -> DataFrame:
+    """Tokens of every document, with a tokenizer from the folder that TOKENIZER_DIR names."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+    return tokens.count_tokens(_table(spark, tables_dir, "documents"), path)
+
+
+def describe_formatted(turns: DataFrame) -> DataFrame:
+    """Format conversations and describe what is read back from the result, one row each."""
+    read = chat.read_back(chat.format_conversations(turns))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     docs = _table(spark, tables_dir, "documents").select(F.col("doc_id").alias("id"), "text")
