@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from sparkfold.llm.text import content_key, shared_table
+from sparkfold.llm.text import shared_table
 
 WINDOW = 50
 HALF = WINDOW // 2
@@ -114,7 +114,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     else NULL. A NULL text has no words; rows with a NULL doc_id are kept whole and remove nothing.
     """
     row_id = ["doc_id", "key"]
-    texts = docs.select("doc_id", content_key(F.col("text")).alias("key"), "text")
+    # The key tells rows with one doc_id apart; a short one keeps the many window rows small.
+    texts = docs.select("doc_id", F.xxhash64("text").alias("key"), "text")
     outlines = shared_table(texts.select(*row_id, outline("text").alias("o")).select(*row_id, "o.*"), "repeats-outlines")
 
     # Of documents with equal words, the first stands for all; the others go as a whole.
