@@ -108,12 +108,13 @@ class RandomnessModel:
         return np.bincount(owner, self.ratios[before, after], minlength=len(strings))
 
 
-def train(samples: DataFrame, smoothing: float = 5.0) -> RandomnessModel:
+def train(samples: DataFrame, smoothing: float = 20.0) -> RandomnessModel:
     """Fit both Markov models to ``samples`` (value, is_random).
 
     Character pairs are counted on the executors; the driver gets at most one count for each pair
-    and label. ``smoothing`` is added to every count, so without samples a model is uniform, and
-    both have one opinion on what neither has seen. NULLs are ignored.
+    and label. What follows a rarely seen character is estimated with ``smoothing`` more
+    observations: in random strings every character is as likely, in ordinary ones each is as
+    likely as in all of them. Without samples a model is uniform. NULLs are ignored.
     """
 
     def count(batches):
@@ -125,12 +126,20 @@ def train(samples: DataFrame, smoothing: float = 5.0) -> RandomnessModel:
                 yield pd.DataFrame({"is_random": bool(label), "pair": pairs, "n": n})
 
     counted = samples.select("value", "is_random").mapInPandas(count, "is_random boolean, pair long, n long")
-    counts = np.full((2, (START + 1) ** 2), smoothing)
+    counts = np.zeros((2, (START + 1) ** 2))
     for row in counted.groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect():
-        counts[int(row["is_random"]), row["pair"]] += row["n"]
-    counts = counts.reshape(2, START + 1, START + 1)
-    logs = np.log(counts / counts.sum(axis=2, keepdims=True))
-    return RandomnessModel(logs[1] - logs[0])
+        counts[int(row["is_random"]), row["pair"]] = row["n"]
+    ordinary, random = counts.reshape(2, START + 1, START + 1)
+    uniform = np.full(START + 1, 1 / (START + 1))
+    overall = ordinary.sum(axis=0) + uniform
+    return RandomnessModel(
+        _log_transitions(random, uniform, smoothing)
+        - _log_transitions(ordinary, overall / overall.sum(), smoothing)
+    )
+
+
+def _log_transitions(counts: np.ndarray, expected: np.ndarray, smoothing: float) -> np.ndarray:
+    return np.log((counts + smoothing * expected) / (counts.sum(axis=1, keepdims=True) + smoothing))
 
 
 def random_strings(spans: Column, model: RandomnessModel, min_ratio: float) -> Column:
