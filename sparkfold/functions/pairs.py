@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER = {
-    "int": r"^[+-]?[0-9]+$",
-    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$",
+    "int": r"^[+-]?[0-9]+\z",
+    "double": r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
 }
 
 
@@ -21,7 +21,7 @@ def split_pair(text: Column, sep: str, kind: str = "int") -> Column:
         raise ValueError(f"kind must be one of {sorted(_NUMBER)}")
     at = F.instr(text, sep)
     left = F.when(at > 0, F.substring_index(text, sep, 1))
-    right = F.when(at > 0, text.substr(at + F.lit(len(sep)), F.lit(1 << 30)))
+    right = F.when(at > 0, text.substr(at + F.lit(len(sep)), F.length(text)))
     target = "int" if kind == "int" else "double"
     ok = left.rlike(_NUMBER[kind]) & right.rlike(_NUMBER[kind])
     a = F.when(ok, left.try_cast(target))

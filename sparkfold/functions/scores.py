@@ -34,8 +34,8 @@ def label_scores(scores: Column, labels: Sequence[str] = MOTION_LABELS, use_soft
 
 def quantize(values: Column, scale: float, zero_point: int, lo: int = -128, hi: int = 127) -> Column:
     """``clamp(round(x / scale) + zero_point)``, rounding half away from zero."""
-    return F.transform(values, lambda v: F.least(F.lit(hi), F.greatest(
-        F.lit(lo), F.round(v.cast("double") / F.lit(scale)).cast("int") + F.lit(zero_point))))
+    return F.transform(values, lambda v: F.least(F.lit(float(hi)), F.greatest(
+        F.lit(float(lo)), F.round(v.cast("double") / F.lit(scale)) + F.lit(zero_point))).cast("int"))
 
 
 def dequantize(q: Column, scale: float, zero_point: int) -> Column:

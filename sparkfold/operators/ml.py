@@ -184,6 +184,13 @@ def svm_score(df: DataFrame, support: Sequence[tuple[Sequence[float], float]], i
         "predicted", F.when(F.col("decision") > 0, F.lit(classes[1])).otherwise(F.lit(classes[0])).cast("int"))
 
 
+def svm_decisions(df: DataFrame, kernel: str, gamma: float = 1.0, coef0: float = 0.0, degree: int = 3) -> DataFrame:
+    """Add ``decision`` for rows that carry their model: ``x``, ``intercept`` and ``support``."""
+    return df.withColumn("decision", F.aggregate(
+        "support", F.col("intercept"),
+        lambda acc, s: acc + s["dual"] * _kernel(F.col("x"), s["sv"], kernel, gamma, coef0, degree)))
+
+
 def dataset_profile(matrix: DataFrame, key: str = "line_id", term: str = "term_id") -> DataFrame:
     """Rows, distinct features and non-zero entries of a long sparse matrix."""
     return matrix.agg(F.count_distinct(key).alias("n_rows"), F.count_distinct(term).alias("n_features"),

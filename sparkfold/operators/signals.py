@@ -22,8 +22,12 @@ SEQ_BUCKET = 4096
 
 
 def valid_samples(samples: DataFrame) -> DataFrame:
-    """Each sample once, with a non-NULL, non-NaN value."""
-    return samples.dropDuplicates(["sample_id"]).filter(F.col("value").isNotNull() & ~F.isnan("value"))
+    """Each sample once, with a non-NULL, non-NaN value.
+
+    Rows with one ``sample_id`` are copies, so filters on ``samples`` give the same result before
+    this step as after it; before it, they reach the scan and fewer rows are shuffled.
+    """
+    return samples.filter(F.col("value").isNotNull() & ~F.isnan("value")).dropDuplicates(["sample_id"])
 
 
 def position_series(df: DataFrame, keys: Sequence[str], order: str = "seq", tiebreak: str = "sample_id") -> DataFrame:
@@ -175,14 +179,19 @@ def run_sections(x: np.ndarray, sections) -> np.ndarray:
     return y
 
 
-def impulse_response(sections, max_len: int = 1 << 16, tol: float = 1e-18) -> np.ndarray:
+def impulse_response(sections, tol: float = 1e-18) -> np.ndarray:
     """The cascade's impulse response, cut where it has decayed below ``tol``
-    relative to its peak (an IIR response of a stable filter decays geometrically)."""
-    imp = np.zeros(max_len)
-    imp[0] = 1.0
-    h = run_sections(imp, sections)
-    big = np.nonzero(np.abs(h) > tol * np.abs(h).max())[0]
-    return h[: big[-1] + 1]
+    relative to its peak (an IIR response of a stable filter decays geometrically).
+    The length is doubled until the second half lies below."""
+    length = 1 << 12
+    while True:
+        imp = np.zeros(length)
+        imp[0] = 1.0
+        h = run_sections(imp, sections)
+        last = np.nonzero(np.abs(h) > tol * np.abs(h).max())[0][-1]
+        if last < length // 2:
+            return h[: last + 1]
+        length *= 2
 
 
 def butterworth_filter(positioned: DataFrame, keys: Sequence[str], kind: str = "low", fs: float = 50.0,
@@ -242,8 +251,11 @@ def sliding_normalize(positioned: DataFrame, keys: Sequence[str], win: int = 301
     """
     keys = list(keys)
     p = (win - 1) // 2
-    n = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    n = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("value").alias("_low"))
     base = positioned.join(n.filter(F.col("_n") >= p), keys)
+    # The result doesn't depend on the series' level; without it, rounding errors are smaller,
+    # and a constant series gives exact zeros.
+    base = base.withColumn("value", F.col("value") - F.col("_low")).drop("_low")
 
     def padded(df: DataFrame, col: str) -> DataFrame:
         # each sample at its own place, plus its mirror copies near either end

@@ -162,6 +162,9 @@ def _pair_join(df: DataFrame, group: Sequence[str], key: str, col: str, metric_f
     return pairs.mapInPandas(run, f"a_id long, b_id long, {out} double")
 
 
+#: Relative error allowed for in block norms, so that no pair exactly at a bound is pruned.
+ROUNDING = 1e-6
+
 SIMILARITY_METRICS = ("cosine", "dot", "sq_distance")
 
 
@@ -186,7 +189,7 @@ def similarity_join(vectors: DataFrame, metric: str = "cosine", bound: float = 0
     if metric == "dot":
         # a . b <= |a| |b|: a block pair whose largest norms cannot reach the bound holds no pair
         def keep(lo_a, hi_a, lo_b, hi_b):
-            return hi_a * hi_b >= F.lit(float(bound))
+            return hi_a * hi_b * (1 + ROUNDING) >= F.lit(float(bound))
     return _pair_join(base, group, key, col, fn, "value", keep)
 
 
@@ -258,7 +261,7 @@ def distance_join(vectors: DataFrame, metric: str = "euclidean", bound: float =
 def _norm_gap_within(bound: float):
     def keep(lo_a, hi_a, lo_b, hi_b):
         gap = F.greatest(lo_b - hi_a, lo_a - hi_b, F.lit(0.0))
-        return gap <= F.lit(float(bound))
+        return gap <= F.lit(float(bound)) + ROUNDING * (hi_a + hi_b)
     return keep
 
 

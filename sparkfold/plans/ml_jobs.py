@@ -176,11 +176,48 @@ def _materialize(spark: SparkSession, metrics: DataFrame, cap: int, thr: float,
     )
 
 
-def exam_admission_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid, _ = _exams(spark, tables_dir)
+def exam_admission_logistic(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Tuned admission model's report; rows without both scores go to ``out_dir/quarantine``."""
+    valid, rejects = _exams(spark, tables_dir)
+    rejects.write.parquet(f"{out_dir or work_dir(spark, 'admission')}/quarantine")
     return admission_logistic(valid)
 
 
+#: Kernel parameters of the stored admission models: gamma, constant term and degree.
+ADMISSION_KERNELS = {
+    "linear": {},
+    "polynomial": {"gamma": 0.0001, "coef0": 1.0, "degree": 3},
+    "rbf": {"gamma": 0.001},
+    "sigmoid": {"gamma": 0.0001, "coef0": -1.0},
+}
+
+
+def svm_kernel_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exam row's decision and label under the newest stored model of each kernel.
+
+    A model's parameters are one small row (its support vectors as an array), joined by kernel.
+    """
+    weights = read_table(spark, tables_dir, "model_weights").filter(F.col("model").startswith("exam-"))
+    newest = weights.groupBy("model").agg(F.max("version").alias("version"))
+    cells = weights.join(newest, ["model", "version"]).groupBy("model", "layer", "row").agg(
+        *[F.coalesce(F.sum(F.when(F.col("col") == i, F.col("value"))), F.lit(0.0)).alias(f"c{i}") for i in range(3)])
+    support = F.when(F.col("layer") == 1, F.struct(
+        F.col("row"), F.array("c1", "c2").alias("sv"), F.col("c0").alias("dual")))
+    models = cells.groupBy("model").agg(
+        F.coalesce(F.sum(F.when((F.col("layer") == 0) & (F.col("row") == 0), F.col("c0"))), F.lit(0.0)).alias("intercept"),
+        F.array_sort(F.collect_list(support)).alias("support"))
+    valid, _ = _exams(spark, tables_dir)
+    rows = valid.filter(~F.isnan("test_1") & ~F.isnan("test_2")).select("row_id", F.array("test_1", "test_2").alias("x"))
+    scored = None
+    for kernel, options in ADMISSION_KERNELS.items():
+        part = ml.svm_decisions(rows.withColumn("model", F.lit(f"exam-{kernel}")).join(models, "model"), kernel, **options)
+        part = part.select("row_id", F.lit(kernel).alias("kernel"), "decision")
+        scored = part if scored is None else scored.union(part)
+    return scored.withColumn("prediction", (F.col("decision") > 0).cast("int"))
+
+
 def svm_score(spark: SparkSession, tables_dir: str, kernel: str = "linear") -> DataFrame:
     """Train a linear SVM on ``train`` and label ``test`` rows with it."""
     valid, _ = _exams(spark, tables_dir)

@@ -28,8 +28,11 @@ def quarantine_invalid_draws(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_primes(draws: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Primes per run, checked by two methods, with optional CSV export."""
-    valid, _ = split_draws(draws)
+    """Primes per run, checked by two methods, with optional CSV export and
+    quarantine of untestable draws."""
+    valid, rejects = split_draws(draws)
+    if out_dir is not None:
+        rejects.write.parquet(f"{out_dir}/quarantine")
     valid = valid.select("run_id", "n")
     trial = sets.primes_by_trial(valid, "n", keys=["run_id"])
     sieve = sets.primes_by_sieve(valid, "n", keys=["run_id"])

@@ -26,7 +26,8 @@ def samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def motion(spark: SparkSession, tables_dir: str, axes: Sequence[str] = MOTION_AXES) -> DataFrame:
-    return samples(spark, tables_dir).filter(F.col("metric").isin(list(axes)))
+    rows = read_table(spark, tables_dir, "sensor_samples")
+    return sig.valid_samples(rows.filter(F.col("metric").isin(list(axes))))
 
 
 def motion_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +44,8 @@ def energy_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_signal(spark: SparkSession, tables_dir: str, axes: Sequence[str] = MOTION_AXES,
                   start: int = 0, end: int = 500, scale: float = 1.0) -> DataFrame:
-    return sig.select_signal(samples(spark, tables_dir), axes, start, end, scale).select(
+    rows = read_table(spark, tables_dir, "sensor_samples")
+    return sig.valid_samples(sig.select_signal(rows, axes, start, end, scale)).select(
         "device_id", "metric", "seq", "ts", "value")
 
 

@@ -18,12 +18,11 @@ def word_count(spark: SparkSession, tables_dir: str, min_count: int = 5, k: int
     return text.word_count(_lines(spark, tables_dir).select("line"), min_count=min_count, k=k)
 
 
-def word_count_listings(
-    spark: SparkSession, tables_dir: str, min_count: int = 5
-) -> tuple[DataFrame, DataFrame]:
-    """The top-50 ranking and its first 20 rows as a second listing."""
+def word_count_listings(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Two listings of one ranking: the 50 most frequent words, and its first 20 rows."""
     top = word_count(spark, tables_dir, min_count=min_count, k=50)
-    return top, top.filter(F.col("rank") <= 20)
+    short = F.when(F.col("rank") <= 20, F.array(F.lit("top_50"), F.lit("top_20"))).otherwise(F.array(F.lit("top_50")))
+    return top.select(F.explode(short).alias("listing"), "rank", "word", "n")
 
 
 def tokenize_lines(spark: SparkSession, tables_dir: str, mode: str = "space") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -166,7 +167,9 @@ def match_stream(spark: SparkSession, source: str, gallery: DataFrame, sink: str
     run_batches(probes, handle, checkpoint)
     try:
         return spark.read.parquet(sink).drop("batch")
-    except Exception:
+    except AnalysisException as error:  # no batch has arrived yet
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], "vec_id long, camera_id string, captured_at timestamp, identity string, score double")
 
 
@@ -183,7 +186,7 @@ def continuous_classification(spark: SparkSession, source: str, sink: str, check
     ``signal_frames``), the statistics block of each complete frame on all axes, the
     model's best label (a reading when it scores at least ``confidence``), and the
     consensus of the last ``n`` readings. State per device: per-axis buffers and
-    positions plus the reading history."""
+    positions, frames that still lack an axis, and the reading history."""
     import numpy as np
 
     from sparkfold.operators.models import dense_forward
@@ -208,9 +211,6 @@ def continuous_classification(spark: SparkSession, source: str, sink: str, check
         if first >= 0 and first % stride == 0:
             done.setdefault(str(first // stride), {})[a] = [bufs[a][0][0], [v for _, v in bufs[a]]]
             f = str(first // stride)
-            # partial frames far behind this one can no longer complete on every axis
-            for old in [k for k in done if int(k) < first // stride - 2]:
-                done.pop(old)
             if len(done[f]) == len(axes):
                 parts = done.pop(f)
                 if len({parts[x][0] for x in axes}) == 1:
@@ -236,10 +236,11 @@ _ALERTS = T.StructType([T.StructField("camera_id", T.StringType()), T.StructFiel
 
 
 def doorbell(spark: SparkSession, source: str, sink: str, checkpoint: str, threshold: int = 240,
-             hold_seconds: float = 5.0, delay: str = "1 hour") -> DataFrame:
+             hold_seconds: float = 5.0, delay: str = "40 days") -> DataFrame:
     """Cooldown alerts per camera as a stream: frames are released per camera in
     ``(ts, frame_id)`` order once the watermark passes them, and the camera's timer
-    is the checkpointed state, so a restart neither repeats nor loses an alert."""
+    is the checkpointed state, so a restart neither repeats nor loses an alert. No frame
+    is dropped as late within ``delay``; a shorter one gives alerts sooner."""
     hold = int(hold_seconds * 1_000_000)
     s = read_stream(spark, source, SCHEMAS["camera_frames"]).withWatermark("ts", delay)
     s = keep_after_watermark(s, F.col("person_score").isNotNull(), "ts")
