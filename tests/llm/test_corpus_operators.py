@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -71,7 +72,7 @@ def benchmark(spark):
 
 
 def measured(text):
-    words = [w for w in __import__("re").split("[ \t\n\x0b\f\r]+", text or "") if w]
+    words = [w for w in re.split("[ \t\n\x0b\f\r]+", text or "") if w]
     triples = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     covered = {i + k for i, t in enumerate(triples) if triples.count(t) > 1 for k in range(3)}
     lines = [x for x in (text or "").split("\n") if x.strip(" \t\n\x0b\f\r")]
@@ -188,7 +189,10 @@ def test_leaks_match_brute_force(spark):
         if i % 3 == 1:
             words[len(words) // 2] = "changed"
         texts.append(" ".join([prose(i, 40), *words, prose(2 * i, 40)]).upper())
-    grams = lambda w: [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+
+    def grams(w):
+        return [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+
     expected = set()
     for d, text in enumerate(texts):
         for i, item in enumerate(items):
@@ -252,8 +256,6 @@ PERSONAL = [
 
 
 def direct_spans(text):
-    import re
-
     def luhn(d):
         return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
 
@@ -309,7 +311,10 @@ def test_repeats_match_brute_force(spark, docs):
 def test_secrets(spark, docs):
     """All strings are random and made up for the test."""
     rng = random.Random(5)
-    make = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=n))
+
+    def make(n):
+        return "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789", k=n))
+
     ordinary = ["".join(rng.choices(WORDS, k=6)) for _ in range(400)]
     samples = spark.createDataFrame(
         [(make(30), True) for _ in range(400)] + [(w, False) for w in ordinary[:200]] + [(None, True)],
