@@ -88,13 +88,47 @@ def multiclass_detections(frames: DataFrame, mode: str = "per_class", threshold:
 
 def merge_scales(frames: DataFrame, within: float = 0.5, across: float = 0.7, k: int = 20) -> DataFrame:
     """Suppression inside each pyramid level, then across levels, then the ``k`` best."""
-    boxes = numbered(F.col("candidates"))
-    per_level = suppress(boxes, within, True, None, same=("level",))
-    kept = F.slice(suppress(per_level, across, True, None), 1, k)
+    kept = best_across_levels(numbered(F.col("candidates")), within, across, k)
     return explode_ranked(frames, ["frame_id"], kept, "rank").select(
         "frame_id", "cand_no", "level", "score", "x1", "y1", "x2", "y2", "rank")
 
 
+def best_across_levels(boxes: Column, within: float, across: float, k: int) -> Column:
+    per_level = suppress(boxes, within, True, None, same=("level",))
+    return F.slice(suppress(per_level, across, True, None), 1, k)
+
+
+def grid_faces(cells: DataFrame, frame_sizes: DataFrame, within: float = 0.5, across: float = 0.7, k: int = 20,
+               stride: float = 2.0, size: float = 12.0, shrink: float = 0.707) -> DataFrame:
+    """The ``k`` best faces of each frame from raw detector cells.
+
+    A cell of pyramid level l stands for a box of ``size / shrink^l`` pixels at ``stride`` times its
+    place in the grid. After suppression (ties by cell_id), landmarks are placed in the box, and its
+    edges are moved by the cell's offsets. ``frame_sizes`` has frame_id, width and height.
+    """
+    scale = F.pow(F.lit(shrink), F.col("level"))
+    x1, y1 = F.lit(stride) * F.col("grid_x") / scale, F.lit(stride) * F.col("grid_y") / scale
+    box = F.struct((-F.col("score")).alias("neg"), "cell_id", "level", "score", x1.alias("x1"), y1.alias("y1"),
+                   (x1 + F.lit(size) / scale).alias("x2"), (y1 + F.lit(size) / scale).alias("y2"), "landmarks", "offsets")
+    boxes = cells.select("frame_id", box.alias("box")).groupBy("frame_id").agg(
+        F.array_sort(F.collect_list("box")).alias("boxes"))
+    kept = explode_ranked(boxes.join(frame_sizes, "frame_id"), ["frame_id", "width", "height"],
+                          best_across_levels(F.col("boxes"), within, across, k), "rank")
+    kept = kept.withColumn("w", F.col("x2") - F.col("x1") + 1).withColumn("h", F.col("y2") - F.col("y1") + 1)
+    placed = F.transform("landmarks", lambda v, i: F.when(i % 2 == 0, F.col("x1") + v * F.col("w")).otherwise(
+        F.col("y1") + v * F.col("h")))
+    kept = kept.withColumn("landmarks", placed)  # before the edges move
+
+    def moved(low: str, high: str, length: str, limit: str, first: int) -> tuple[Column, Column]:
+        start = F.greatest(F.lit(0.0), F.col(low) + F.col("offsets")[first] * F.col(length))
+        end = F.col(high) + F.col("offsets")[first + 2] * F.col(length)
+        return (F.when(end > F.col(limit), F.col(limit) - F.col(length)).otherwise(start).alias(low),
+                F.when(end > F.col(limit), F.col(limit) - 1.0).otherwise(end).alias(high))
+
+    (left, right), (top, bottom) = moved("x1", "x2", "w", "width", 0), moved("y1", "y2", "h", "height", 1)
+    return kept.select("frame_id", "cell_id", "level", "score", left, top, right, bottom, "landmarks", "rank")
+
+
 def square_and_clip(c: Column, width: Column, height: Column) -> Column:
     """Square a box about its centre in whole pixels; a box passing the far border
     slides back inside at its size."""

@@ -71,6 +71,30 @@ def gray(rgb: np.ndarray) -> np.ndarray:
     return (19595 * p[:, 0] + 38469 * p[:, 1] + 7472 * p[:, 2]) >> 16
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def brightness_at(data: pd.Series, fmt: pd.Series, width: pd.Series, height: pd.Series,
+                  xs: pd.Series, ys: pd.Series) -> pd.Series:
+    """Gray level at each point of a raw frame by bilinear lookup, 0 outside the pixel grid; NULL
+    for a frame that can't be decoded."""
+    out = []
+    for d, f, w, h, x, y in zip(data, fmt, width, height, xs, ys):
+        rgb, _ = decode_pixels(d, f, int(w), int(h))
+        if rgb is None:
+            out.append(None)
+            continue
+        g = gray(rgb).reshape(int(h), int(w))
+        x, y = np.asarray(x, dtype=np.float64), np.asarray(y, dtype=np.float64)
+        inside = (x >= 0) & (y >= 0) & (x < w - 1) & (y < h - 1)
+        x, y = x[inside], y[inside]
+        i, j = x.astype(np.int64), y.astype(np.int64)
+        a, b = x - i, y - j
+        levels = np.zeros(len(inside))
+        levels[inside] = ((1 - b) * ((1 - a) * g[j, i] + a * g[j, i + 1])
+                          + b * ((1 - a) * g[j + 1, i] + a * g[j + 1, i + 1]))
+        out.append(levels)
+    return pd.Series(out, dtype=object)
+
+
 _CHANNEL = T.ArrayType(T.StructType([
     T.StructField("channel", T.StringType()), T.StructField("histogram", T.ArrayType(T.LongType())),
     T.StructField("mode", T.IntegerType()), T.StructField("mean", T.DoubleType()), T.StructField("std", T.DoubleType())]))

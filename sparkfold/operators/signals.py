@@ -289,6 +289,30 @@ def sliding_normalize(positioned: DataFrame, keys: Sequence[str], win: int = 301
     return both.select(*keys, "seq", (F.col("z") / (s + F.lit(1e-10))).alias("value"))
 
 
+def subtract_moving_mean(df: DataFrame, keys: Sequence[str], pos: str, values: str, size: int, win: int) -> DataFrame:
+    """Subtract from each array element its mean over the ``win`` rows centred on the row.
+
+    ``pos`` numbers a series' rows from 0. Beyond its ends the series is mirrored, edge row repeated,
+    as often as the window needs. Window sums are differences of running sums inside blocks.
+    """
+    p = (win - 1) // 2
+    n = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    i, length = F.col(pos).cast("long"), F.col("_n")
+    turns = F.floor(F.lit(p) / (2 * length)) + 1
+    places = F.flatten(F.transform(F.sequence(-turns, turns), lambda k: F.array(i + 2 * length * k, 2 * length * k - 1 - i)))
+    near = F.filter(places, lambda q: (q >= -p) & (q < length + p))
+    rows = df.join(n, list(keys)).select(*keys, pos, values, "_n", F.explode(near).alias("_q")).withColumn("_qp", F.col("_q") + p)
+    halo = with_halo(rows, "_qp", before=p + 1, after=p)
+    w = Window.partitionBy(*keys, "block").orderBy("_qp")
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    sums = halo.withColumn("_s", F.array(*[F.sum(F.col(values)[e]).over(running) for e in range(size)]))
+    ends = sums.withColumn("_last", F.lead("_s", p).over(w)).withColumn("_before", F.lag("_s", p + 1).over(w))
+    own = ends.filter(~F.col("is_halo") & (F.col("_q") == i))
+    nothing = F.array_repeat(F.lit(0.0), size)
+    total = F.zip_with("_last", F.coalesce("_before", nothing), lambda a, b: a - b)
+    return own.select(*keys, pos, F.zip_with(values, total, lambda v, t: v - t / F.lit(float(win))).alias(values))
+
+
 def interpolate_linear(points: DataFrame, grid: DataFrame, x: str = "x", keys: Sequence[str] = ()) -> DataFrame:
     """Linear interpolation in a uniform grid ``(keys, i, y)`` with ``x0`` and ``dx``
     per key (columns ``x0``, ``dx``); values outside the grid clamp to the ends.

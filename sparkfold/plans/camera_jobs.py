@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkfold.operators import detections as det
@@ -117,6 +117,26 @@ def detect_faces(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return spark.read.parquet(out_dir)
 
 
+def detect_grid_faces(spark: SparkSession, tables_dir: str, min_score: float = 0.6) -> DataFrame:
+    """Faces from the detector's raw grid output, for the frames that exist."""
+    cells = read_table(spark, tables_dir, "detector_cells").filter(F.col("score") > F.lit(min_score).cast("float"))
+    return det.grid_faces(cells, frames(spark, tables_dir).select("frame_id", "width", "height"))
+
+
+def landmark_brightness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Brightness of the frame under each landmark of every candidate face."""
+    def points(c: Column, cand_no: Column) -> Column:
+        placed = F.transform(F.sequence(F.lit(0), F.lit(4)), lambda k: F.struct(
+            cand_no.alias("cand_no"), k.alias("point_no"), F.get(c["landmarks"], 2 * k).cast("double").alias("x"),
+            F.get(c["landmarks"], 2 * k + 1).cast("double").alias("y")))
+        return F.when(c["landmarks"].isNotNull(), placed).otherwise(F.slice(placed, 1, 0))
+
+    f = frames(spark, tables_dir).withColumn("p", F.flatten(F.transform("candidates", points))).filter(F.size("p") > 0)
+    levels = img.brightness_at(F.col("data"), F.col("format"), F.col("width"), F.col("height"), F.col("p.x"), F.col("p.y"))
+    return f.select("frame_id", "p", levels.alias("brightness")).select(
+        "frame_id", F.explode(F.arrays_zip("p", "brightness")).alias("z")).select("frame_id", "z.p.*", "z.brightness")
+
+
 def refine_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = det.all_candidates(frames(spark, tables_dir), ["frame_id", "width", "height"])
     sq = det.square_and_clip(F.col("c"), F.col("width"), F.col("height"))

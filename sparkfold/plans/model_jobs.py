@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from sparkfold.operators import models
 from sparkfold.operators.vectors import anomaly_scores
 from sparkfold.plans import camera_jobs, signal_jobs
 from sparkfold.session import cut_lineage, work_dir
+from sparkfold.sources.tables import read_table
 
 # Labels of the frame classifier, in output order.
 FRAME_LABELS = ("empty", "person", "object")
@@ -40,6 +42,37 @@ def score_windows(features: DataFrame, layers: models.Layers, labels: Sequence[s
         F.col("_ls.best_score").alias("best_score"))
 
 
+def stored_network(weights: DataFrame, sizes: Sequence[int]) -> models.Layers:
+    """The newest version of one dense network: ``weights`` has version, layer, row, col and value.
+
+    Row 0 holds the biases. Values at one place add up, and missing places are 0. The driver gets at
+    most one value for each place of a network with these layer ``sizes``.
+    """
+    newest = weights.agg(F.max("version").alias("version"))
+    cells = weights.join(newest, "version").groupBy("layer", "row", "col").agg(F.sum("value").alias("value"))
+    layers = [np.zeros((n_in + 1, n_out)) for n_in, n_out in zip(sizes[:-1], sizes[1:])]
+    for cell in cells.collect():
+        layers[cell["layer"] - 1][cell["row"], cell["col"]] = cell["value"]
+    return [(matrix[1:], matrix[0]) for matrix in layers]
+
+
+def classify_windows_by_blocks(spark: SparkSession, tables_dir: str, blocks=signal_jobs.MOTION_BLOCKS,
+                               sizes: Sequence[int] = (48, 16, 4)) -> DataFrame:
+    """Features of every motion window from a list of blocks, the stored model's scores, and the label.
+
+    ``blocks`` lists feature blocks, also a user's own, each with its axes. The job fails if they
+    don't give as many features as the model has inputs.
+    """
+    weights = read_table(spark, tables_dir, "model_weights").filter(F.col("model") == "motion-dense")
+    layers = stored_network(weights, sizes)
+    windows = signal_jobs.feature_windows(signal_jobs.spectral_frames(spark, tables_dir), blocks)
+    message = F.concat(F.lit(f"the model takes {sizes[0]} features, not "), F.size("features").cast("string"))
+    checked = F.when(F.size("features") == sizes[0], F.col("features")).otherwise(F.raise_error(message))
+    scored = windows.withColumn("features", checked).withColumn(
+        "scores", models.score_model(F.col("features"), models.dense_predictor(layers), sizes[0]))
+    return scored.withColumn("label", sc.label_scores(F.col("scores"))["best_label"])
+
+
 def classify_windows(spark: SparkSession, tables_dir: str, layers: models.Layers | None = None,
                      with_anomaly: bool = True, k: int = 3, seed: int = 7) -> DataFrame:
     """Per motion window: the statistics block (mean, min, max, RMS, deviation per

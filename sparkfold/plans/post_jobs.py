@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkfold.operators import relational as rel
@@ -60,6 +60,26 @@ def term_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: A term of the search index: letters and digits of any script.
+TERM = r"[\p{L}\p{Nd}]+"
+
+
+def search_index(posts: DataFrame) -> DataFrame:
+    """One row per term and post that has it: how often in title and body, and in how many posts."""
+    def terms(text: str, in_title: bool) -> Column:
+        found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TERM), 0)
+        return F.transform(found, lambda t: F.struct(F.lower(t).alias("term"), F.lit(in_title).alias("in_title")))
+
+    found = posts.select("post_id", F.inline(F.concat(terms("title", True), terms("body", False))))
+    counts = found.groupBy("term", "post_id").agg(
+        F.count_if("in_title").alias("title_count"), F.count_if(~F.col("in_title")).alias("body_count"))
+    return counts.join(counts.groupBy("term").agg(F.count(F.lit(1)).alias("posts")), "term")
+
+
+def post_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search_index(_posts(spark, tables_dir))
+
+
 def post_neighbors(spark: SparkSession, tables_dir: str, by: str = "date") -> DataFrame:
     posts = _posts(spark, tables_dir)
     if by == "date":
@@ -123,3 +143,12 @@ FILTER_POST_COLUMNS_SQL = """
 SELECT post_id, slug, title FROM posts
 WHERE regexp_matches(slug, '^s', 'i') AND regexp_matches(title, 'e', 'i')
 """
+
+POST_SEARCH_INDEX_SQL = r"""
+WITH t AS (SELECT post_id, lower(unnest(regexp_extract_all(title, '[\p{L}\p{Nd}]+'))) AS term, 1 AS t FROM posts
+           UNION ALL
+           SELECT post_id, lower(unnest(regexp_extract_all(body, '[\p{L}\p{Nd}]+'))) AS term, 0 AS t FROM posts)
+SELECT term, post_id, CAST(sum(t) AS BIGINT) AS title_count, CAST(sum(1 - t) AS BIGINT) AS body_count,
+       count(*) OVER (PARTITION BY term) AS posts
+FROM t GROUP BY term, post_id
+"""

@@ -3,7 +3,7 @@ correlation, normalization and spectral features of the motion series."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -182,24 +182,70 @@ def spectral_features(spark: SparkSession, tables_dir: str, fs: float = 50.0, n_
         series = sig.position_series(sig.butterworth_filter(series, SERIES).withColumn(
             "sample_id", F.col("seq")), SERIES)
     fr = sig.frame_signal(series, SERIES, 64, 32, 2, False)
+    def block(windows: DataFrame, out: str) -> DataFrame:
+        return spectral_block(windows, out, fs, n_fft, k, edges)
+
+    return feature_windows(fr, [(block, MOTION_AXES)])
+
+
+def statistics_block(windows: DataFrame, out: str) -> DataFrame:
+    """Adds ``out``: mean, minimum, maximum, RMS and population deviation of each window's ``values``."""
+    return windows.withColumn(out, F.array(*sig.array_stats(F.col("values"))))
+
+
+def spectral_block(windows: DataFrame, out: str, fs: float = 50.0, n_fft: int = 64, k: int = 3,
+                   edges=DEFAULT_BANDS) -> DataFrame:
+    """Adds ``out``: RMS, top ``k`` peaks and band powers of each window's ``values`` without their mean."""
     n = F.size("values").cast("double")
     mean = F.aggregate("values", F.lit(0.0), lambda s, v: s + v) / n
-    demeaned = with_scalar(F.col("values"), mean, lambda v, m: v - m)
-    fr = fr.select(*FRAME_KEYS, "start_seq", demeaned.alias("x"))
-    rms = F.sqrt(F.aggregate("x", F.lit(0.0), lambda s, v: s + v * v) / F.size("x").cast("double"))
-    s = fr.select(*FRAME_KEYS, "start_seq", rms.alias("rms"), spec.spectrum(F.col("x"), n_fft)["magnitude"].alias("mag"),
-                  spec.psd(F.col("x"), fs, n_fft).alias("psd"))
-    s = s.withColumn("mag", F.transform("mag", lambda v: v * F.lit(2.0 / n_fft)))
-    peaks = spec.spectral_peaks(F.col("mag"), fs, n_fft, k, 0.0)
-    bands = spec.band_power(F.col("psd"), fs, n_fft, edges)
-    feats = F.concat(F.array("rms"), F.flatten(F.transform(peaks, lambda p: F.array(p["peak_freq"], p["value"]))),
+    x = windows.withColumn("_x", with_scalar(F.col("values"), mean, lambda v, m: v - m))
+    rms = F.sqrt(F.aggregate("_x", F.lit(0.0), lambda s, v: s + v * v) / F.size("_x").cast("double"))
+    s = x.select(*windows.columns, rms.alias("_rms"), spec.spectrum(F.col("_x"), n_fft)["magnitude"].alias("_mag"),
+                 spec.psd(F.col("_x"), fs, n_fft).alias("_psd"))
+    s = s.withColumn("_mag", F.transform("_mag", lambda v: v * F.lit(2.0 / n_fft)))
+    peaks = spec.spectral_peaks(F.col("_mag"), fs, n_fft, k, 0.0)
+    bands = spec.band_power(F.col("_psd"), fs, n_fft, edges)
+    feats = F.concat(F.array("_rms"), F.flatten(F.transform(peaks, lambda p: F.array(p["peak_freq"], p["value"]))),
                      F.transform(bands, lambda b: b["power"] / F.lit(10.0)))
-    per_axis = s.select(*FRAME_KEYS, "start_seq", feats.alias("f"))
-    grouped = per_axis.groupBy("device_id", "frame_no").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("start_seq").alias("start_seq"),
-        *[F.max(F.when(F.col("metric") == a, F.col("f"))).alias(a) for a in MOTION_AXES])
-    return grouped.filter(F.col("_n") == len(MOTION_AXES)).select(
-        "device_id", "frame_no", "start_seq", F.concat(*[F.col(a) for a in MOTION_AXES]).alias("features"))
+    return s.select(*windows.columns, feats.alias(out))
+
+
+#: A feature block adds an array column of the given name to windows (device_id, metric, frame_no,
+#: start_seq, values).
+Block = Callable[[DataFrame, str], DataFrame]
+MOTION_BLOCKS = ((statistics_block, MOTION_AXES), (spectral_block, MOTION_AXES))
+
+
+def feature_windows(windows: DataFrame, blocks: Sequence[tuple[Block, Sequence[str]]]) -> DataFrame:
+    """The features of all ``blocks`` (each with its axes) in order, for windows that have every axis."""
+    axes = sorted({axis for _, chosen in blocks for axis in chosen})
+    rows, features = windows.filter(F.col("metric").isin(axes)), []
+    for number, (block, chosen) in enumerate(blocks):
+        rows = block(rows, f"_block{number}")
+        features += [F.max(F.when(F.col("metric") == a, F.col(f"_block{number}"))).alias(f"_{number}_{a}") for a in chosen]
+    names = [f"_{number}_{a}" for number, (_, chosen) in enumerate(blocks) for a in chosen]
+    grouped = rows.groupBy("device_id", "frame_no").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("start_seq").alias("start_seq"), *features)
+    return grouped.filter(F.col("_n") == len(axes)).select(
+        "device_id", "frame_no", "start_seq", F.concat(*names).alias("features"))
+
+
+def normalized_feature_blocks(spark: SparkSession, tables_dir: str, fs: float = 50.0, n_fft: int = 64,
+                              filters: int = 40, win: int = 301) -> DataFrame:
+    """Spectrogram and mel energies of every frame, scaled to 0-1 over each whole series.
+
+    The mel energies first lose their moving mean over ``win`` frames.
+    """
+    power = spectral_frames(spark, tables_dir).select(*FRAME_KEYS, spec.spectrum(F.col("values"), n_fft)["power"].alias("x"))
+    bank = spec.mel_filterbank(fs, n_fft, filters, 1.0, 0.0)
+    mel = power.select(*FRAME_KEYS, spec.mel_energies(F.col("x"), bank)["energies"].alias("x"))
+    mel = sig.subtract_moving_mean(cut_lineage(mel), SERIES, "frame_no", "x", filters, win)
+    both = cut_lineage(power.select(F.lit("spectrogram").alias("block"), *FRAME_KEYS, "x").union(
+        mel.select(F.lit("mel"), *FRAME_KEYS, "x")))
+    span = both.groupBy("block", *SERIES).agg(F.min(F.array_min("x")).alias("low"), F.max(F.array_max("x")).alias("high"))
+    width = F.when(F.col("high") - F.col("low") < 0.001, 1.0).otherwise(F.col("high") - F.col("low"))
+    return both.join(span.withColumn("width", width), ["block", *SERIES]).select(
+        "block", *FRAME_KEYS, F.transform("x", lambda v: (v - F.col("low")) / F.col("width")).alias("features"))
 
 
 def interpolate_join(spark: SparkSession, tables_dir: str, step: int = 4) -> DataFrame:
