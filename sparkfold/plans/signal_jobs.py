@@ -236,10 +236,11 @@ def normalized_feature_blocks(spark: SparkSession, tables_dir: str, fs: float =
 
     The mel energies first lose their moving mean over ``win`` frames.
     """
-    power = spectral_frames(spark, tables_dir).select(*FRAME_KEYS, spec.spectrum(F.col("values"), n_fft)["power"].alias("x"))
+    power = cut_lineage(spectral_frames(spark, tables_dir).select(
+        *FRAME_KEYS, spec.spectrum(F.col("values"), n_fft)["power"].alias("x")))
     bank = spec.mel_filterbank(fs, n_fft, filters, 1.0, 0.0)
     mel = power.select(*FRAME_KEYS, spec.mel_energies(F.col("x"), bank)["energies"].alias("x"))
-    mel = sig.subtract_moving_mean(cut_lineage(mel), SERIES, "frame_no", "x", filters, win)
+    mel = sig.subtract_moving_mean(mel, SERIES, "frame_no", "x", filters, win)
     both = cut_lineage(power.select(F.lit("spectrogram").alias("block"), *FRAME_KEYS, "x").union(
         mel.select(F.lit("mel"), *FRAME_KEYS, "x")))
     span = both.groupBy("block", *SERIES).agg(F.min(F.array_min("x")).alias("low"), F.max(F.array_max("x")).alias("high"))
