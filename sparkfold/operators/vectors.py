@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 from sparkfold.functions.vectors import as_double, l2_normalize, mean_of, norm
 from sparkfold.operators.sequence import with_position
+from sparkfold.session import cut_lineage
 
 BLOCK = 512
 
+#: Probe blocks that share one copy of the gallery in ``match_gallery``.
+PROBES_TOGETHER = 16
+
 
 def usable(df: DataFrame, vec: str = "vector") -> DataFrame:
     """Rows with a non-NULL, non-zero vector, plus ``unit`` (the unit vector)."""
@@ -109,20 +113,24 @@ def _blocks(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
 
 def _block_pairs(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
                  by_norm: str | None = None, keep=None) -> DataFrame:
-    """Pairs of blocks (a, b) with a.blk <= b.blk inside each group, built by an
-    equi-join on (group, partner block id); ``keep(lo_a, hi_a, lo_b, hi_b)`` drops
-    block pairs that norm bounds prove cannot hold a passing pair."""
-    blocks = _blocks(df, group, key, cols, by_norm=by_norm)
-    left = blocks.withColumn("pblk", F.explode(F.sequence(F.col("blk"), F.col("_nb") - 1)))
-    right = blocks.select(*group, F.col("blk").alias("pblk"), F.col("ids").alias("ids_b"),
-                          *[F.col(c).alias(f"{c}_b") for c in cols], F.col("lo").alias("lo_b"),
-                          F.col("hi").alias("hi_b"))
-    pairs = left.join(right, [*group, "pblk"])
+    """Pairs of blocks (a, b) with a.blk <= b.blk inside each group;
+    ``keep(lo_a, hi_a, lo_b, hi_b)`` drops block pairs that norm bounds prove cannot
+    hold a passing pair. Block numbers and norm ranges are paired first, and only the
+    pairs that stay are joined with the vectors."""
+    group = list(group)
+    blocks = cut_lineage(_blocks(df, group, key, cols, by_norm=by_norm))
+    ranges = blocks.select(*group, "blk", "_nb", "lo", "hi")
+    partners = ranges.select(*group, F.col("blk").alias("pblk"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"))
+    pairs = ranges.withColumn("pblk", F.explode(F.sequence(F.col("blk"), F.col("_nb") - 1))).join(
+        partners, [*group, "pblk"])
     if keep is not None:
         pairs = pairs.filter(keep(F.col("lo"), F.col("hi"), F.col("lo_b"), F.col("hi_b")))
-    return pairs.select(
-        (F.col("blk") == F.col("pblk")).alias("same"), F.col("ids").alias("ids_a"),
-        *[F.col(c).alias(f"{c}_a") for c in cols], "ids_b", *[f"{c}_b" for c in cols])
+    pairs = pairs.select(*group, "blk", "pblk")
+    for side, number in (("a", "blk"), ("b", "pblk")):
+        vectors = blocks.select(*group, F.col("blk").alias(number), F.col("ids").alias(f"ids_{side}"),
+                                *[F.col(c).alias(f"{c}_{side}") for c in cols])
+        pairs = pairs.join(vectors, [*group, number])
+    return pairs.withColumn("same", F.col("blk") == F.col("pblk")).drop(*group, "blk", "pblk")
 
 
 def _emit(ids_a, ids_b, values, same, keep):
@@ -312,13 +320,13 @@ def match_gallery(probes: DataFrame, gallery: DataFrame, threshold: float = 0.55
     """Best gallery entry of each probe by dot product of unit vectors.
 
     Probes and gallery are cut into blocks; every probe block meets every gallery
-    block once (an equi-join on the gallery block id), numpy finds each probe's best
-    entry per block, and a final aggregate keeps the best over blocks. Ties go to
+    block once, numpy finds each probe's best entry per block, and a final aggregate
+    keeps the best over blocks. Every PROBES_TOGETHER probe blocks have their own copy
+    of the gallery, so a small gallery doesn't gather all probes in a few tasks. Ties go to
     the oldest entry (earliest enrolled_at, then person, then enrolled_seq).
     ``person`` and ``enrolled_seq`` are NULL below ``threshold``; ``score`` is the
     best score either way (NULL when the gallery is empty).
     """
-    spark = probes.sparkSession
     entries = gallery.select(
         F.struct(F.unix_micros("enrolled_at").alias("t"), "person", "enrolled_seq").alias("entry"),
         F.col("centroid"),
@@ -326,8 +334,11 @@ def match_gallery(probes: DataFrame, gallery: DataFrame, threshold: float = 0.55
     n_blocks = max(1, -(-entries.count() // BLOCK))
     gblocks = entries.withColumn("gblk", F.pmod(F.xxhash64("entry"), F.lit(n_blocks))).groupBy("gblk").agg(
         F.collect_list("entry").alias("entries"), F.collect_list("centroid").alias("centroids"))
-    pblocks = _probe_blocks(probes, key)
-    pairs = pblocks.withColumn("gblk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(gblocks, "gblk")
+    n_probe_blocks = max(1, -(-probes.count() // BLOCK))
+    copies = F.sequence(F.lit(0), F.lit((n_probe_blocks - 1) // PROBES_TOGETHER))
+    pblocks = _probe_blocks(probes, key, n_probe_blocks).withColumn("copy", F.floor(F.col("pb") / PROBES_TOGETHER))
+    pairs = pblocks.withColumn("gblk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(
+        gblocks.withColumn("copy", F.explode(copies)), ["gblk", "copy"])
 
     def run(batches):
         for pdf in batches:
@@ -358,8 +369,7 @@ def match_gallery(probes: DataFrame, gallery: DataFrame, threshold: float = 0.55
     return probes.select(key).join(matched, key, "left")
 
 
-def _probe_blocks(probes: DataFrame, key: str) -> DataFrame:
-    n_blocks = max(1, -(-probes.count() // BLOCK))
+def _probe_blocks(probes: DataFrame, key: str, n_blocks: int) -> DataFrame:
     return probes.select(key, "unit").groupBy(F.pmod(F.xxhash64(key), F.lit(n_blocks)).alias("pb")).agg(
         F.collect_list(key).alias("ids"), F.collect_list("unit").alias("units"))
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +33,6 @@ def _faces(spark, rows):
 
 
 def test_enroll_two_of_two(spark):
-    import datetime as dt
     t = dt.datetime(2026, 2, 1)
     faces = _faces(spark, [(1, "c", "p", t, [1.0, 0.0]), (2, "c", "p", t + dt.timedelta(seconds=1), [0.0, 1.0]),
                            (3, "c", "p", t + dt.timedelta(seconds=2), [0.0, 1.0])])
@@ -40,7 +41,6 @@ def test_enroll_two_of_two(spark):
 
 
 def test_match_threshold_and_ties(spark):
-    import datetime as dt
     t = dt.datetime(2026, 2, 1)
     gallery = spark.createDataFrame(
         [("p", 1, t, [0.5, 0.5]), ("q", 1, t + dt.timedelta(1), [1.0, 0.0]), ("r", 1, t, [1.0, 0.0])],
@@ -51,6 +51,19 @@ def test_match_threshold_and_ties(spark):
     assert got[11] == (None, 0.5)
 
 
+def test_every_probe_meets_the_whole_gallery(spark, monkeypatch):
+    monkeypatch.setattr(vec, "BLOCK", 3)
+    monkeypatch.setattr(vec, "PROBES_TOGETHER", 2)
+    rng = np.random.default_rng(4)
+    centroids, probes = rng.normal(size=(10, 4)), rng.normal(size=(40, 4))
+    t = dt.datetime(2026, 2, 1)
+    gallery = spark.createDataFrame([(f"p{i}", 1, t, c.tolist()) for i, c in enumerate(centroids)],
+                                    "person string, enrolled_seq int, enrolled_at timestamp, centroid array<double>")
+    faces = vec.usable(_faces(spark, [(i, "c", None, t, p.tolist()) for i, p in enumerate(probes)]))
+    got = {r.vec_id: r.person for r in vec.match_gallery(faces, gallery, -10.0).collect()}
+    assert got == {i: f"p{int(np.argmax(centroids @ p))}" for i, p in enumerate(probes)}
+
+
 def test_pair_joins_match_brute_force_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(vec, "BLOCK", 7)
     rng = np.random.default_rng(3)
@@ -68,7 +81,17 @@ def test_pair_joins_match_brute_force_across_blocks(spark, monkeypatch):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
-def test_anomaly_scores_run(spark, sf001):
+def test_anomaly_scores_match_numpy(spark):
+    rng = np.random.default_rng(6)
+    z, centers, errors = rng.normal(size=(30, 5)), rng.normal(size=(3, 5)), [0.5, 1.0, 0.1]
+    table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(z)] + [(30, [1e9] * 5)], "id long, z array<double>")
+    got = {r.id: r.anomaly for r in vec.anomaly_scores(table, centers.tolist(), errors).collect()}
+    want = (np.linalg.norm(z[:, None] - centers, axis=2) - errors).min(axis=1)
+    assert [got[i] for i in range(30)] == pytest.approx(list(want))
+    assert got[30] == 1000.0
+
+
+def test_anomaly_scores_cover_every_vector(spark, sf001):
     out = vector_jobs.anomaly_score(spark, sf001)
     assert out.filter(F.col("anomaly") > 1000).count() == 0
     assert out.count() == spark.read.parquet(f"{sf001}/face_vectors.parquet").filter("vector is not null").count()
