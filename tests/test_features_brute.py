@@ -20,6 +20,35 @@ def test_mel_energies_match_numpy(spark, sf001):
         assert abs(r.energy - power.sum()) <= 1e-9 * max(1.0, power.sum())
 
 
+def _mirrored_windows(x, win):
+    p = (win - 1) // 2
+    return np.lib.stride_tricks.sliding_window_view(np.pad(x, p, mode="symmetric"), win)
+
+
+def test_mfcc_match_numpy(spark, sf001):
+    got = sj.mfcc(spark, sf001).toPandas()
+    samples = sj.motion(spark, sf001).where("metric = 'acc_x'").toPandas().sort_values(["seq", "sample_id"])
+    bank, n = spec.mel_filterbank(50.0, 64, 8, 1.0, 0.0), np.arange(8)
+    dct = np.array([np.sqrt((1 if k == 0 else 2) / 8) * np.cos(np.pi * k * (2 * n + 1) / 16) for k in range(6)])
+    compared = 0
+    for device, series in samples.groupby("device_id"):
+        x = series["value"].to_numpy()
+        if len(x) < 64 + 32 * 4:
+            continue
+        frames = np.lib.stride_tricks.sliding_window_view(x - 0.98 * np.roll(x, 1), 64)[::32]
+        power = np.maximum(np.abs(np.fft.rfft(frames, 64)) ** 2 / 64, 1e-10)
+        coefficients = np.log(np.maximum(power @ bank.T, 1e-10)) @ dct.T
+        coefficients[:, 0] = np.log(power.sum(axis=1))
+        mine = got[(got.device_id == device) & (got.metric == "acc_x")].pivot(index="frame_no", columns="coef", values="value")
+        assert mine.shape == coefficients.shape
+        for k in range(6):
+            z = coefficients[:, k] - _mirrored_windows(coefficients[:, k], 5).mean(axis=1)
+            want = z / (_mirrored_windows(z, 5).std(axis=1) + 1e-10)
+            assert np.allclose(mine[k], want, atol=1e-5)
+        compared += 1
+    assert compared
+
+
 def test_filterbank_is_triangular():
     bank = spec.mel_filterbank(16000.0, 512, 20)
     assert bank.shape == (20, 257)

@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,8 +66,26 @@ def test_grep_lines_order_and_literal(spark):
     assert [r.line_no for r in text.grep_lines(lines, ".").collect()] == [1]
 
 
-def test_pos_counts_run(spark, sf001):
-    nouns = text_jobs.pos_word_count(spark, sf001)
-    assert nouns.count() <= 25
-    pairs = text_jobs.pos_pair_count(spark, sf001, kind="verb")
-    assert pairs.filter(~F.col("tag").startswith("VB")).count() == 0
+def test_tags_follow_lexicon_shape_and_suffix(spark):
+    lines = spark.createDataFrame([(1, "the Paris 3.5 walking quickly table ;")], "line_id long, line string")
+    tagger = text.lexicon_tag
+    words = lines.select(F.explode(F.split("line", " ")).alias("w")).select("w", tagger(F.col("w")).alias("tag"))
+    assert {r.w: r.tag for r in words.collect()} == {
+        "the": "DT", "Paris": "NNP", "3.5": "CD", "walking": "VBG", "quickly": "RB", "table": "NN", ";": "."
+    }
+
+
+@pytest.mark.parametrize("kind,is_kind", [("noun", lambda t: t == "NN"), ("verb", lambda t: t.startswith("VB"))])
+def test_part_of_speech_counts_match_loops(spark, sf001, kind, is_kind):
+    tagged = [(r.word, r.tag) for r in text_jobs.tag_tokens(spark, sf001).collect()]
+    useful = [(w, t) for w, t in tagged if w not in text.WORD_COUNT_STOP_WORDS]
+    alnum = re.compile("[A-Za-z0-9]+")
+    counts = Counter(w for w, t in useful if is_kind(t) and alnum.fullmatch(w))
+    want = sorted(((-n, w) for w, n in counts.items() if n >= 5))[:25]
+    got = text_jobs.pos_word_count(spark, sf001, kind=kind).orderBy("rank").collect()
+    assert [(-r.n, r.word) for r in got] == want
+
+    pool = sorted((-n, w, t) for (w, t), n in Counter(useful).items() if n >= 5)[:500]
+    want = [x for x in pool if is_kind(x[2]) and alnum.fullmatch(x[1])][:25]
+    got = text_jobs.pos_pair_count(spark, sf001, kind=kind).orderBy("rank").collect()
+    assert [(-r.n, r.word, r.tag) for r in got] == want
