@@ -107,13 +107,16 @@ def array_stats(values: Column) -> list[Column]:
 
 
 def preemphasis(positioned: DataFrame, keys: Sequence[str], shift: int = 1, coef: float = 0.98) -> DataFrame:
-    """``x[i] - coef * x[(i - shift) mod N]``: an equi-join on the partner position."""
+    """``x[i] - coef * x[(i - shift) mod N]`` for a ``shift`` of 0 or more: a lag in (series, block)
+    windows. The last samples of a series also stand before its first one, at positions below 0."""
     keys = list(keys)
     n = positioned.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    base = positioned.join(n, keys).withColumn("_pp", F.pmod(F.col("pos") - F.lit(shift), F.col("_n")))
-    partner = positioned.select(*keys, F.col("pos").alias("_pp"), F.col("value").alias("_pv"))
-    return base.join(partner, [*keys, "_pp"]).withColumn("value", F.col("value") - F.lit(coef) * F.col("_pv")).drop(
-        "_pp", "_pv", "_n")
+    i, length = F.col("pos"), F.col("_n")
+    places = F.transform(F.sequence(F.lit(0).cast("long"), F.floor((i + shift) / length)), lambda k: i - k * length)
+    circular = positioned.join(n, keys).withColumn("_at", F.explode(places)).drop("pos", "_n").withColumnRenamed("_at", "pos")
+    earlier = F.lag("value", shift).over(Window.partitionBy(*keys, "block").orderBy("pos"))
+    return with_halo(circular, "pos", before=shift).withColumn("value", F.col("value") - F.lit(coef) * earlier).filter(
+        ~F.col("is_halo")).drop("block", "is_halo")
 
 
 def fir_filter(positioned: DataFrame, keys: Sequence[str], taps: Sequence[float], every: int = 1) -> DataFrame:
@@ -225,21 +228,37 @@ def butterworth_filter(positioned: DataFrame, keys: Sequence[str], kind: str = "
 def cross_correlate(x: DataFrame, y: DataFrame, key: str, max_lag: int = 10, convolve: bool = False) -> DataFrame:
     """Per key, ``sum_i x[i+lag] * y[i]`` for lags ``-max_lag..max_lag`` (or
     ``sum_i x[i] * y[lag-i]`` for lags ``0..max_lag`` with ``convolve``), over
-    positions 0..N-1 of the samples where both series are valid."""
+    positions 0..N-1 of the samples where both series are valid.
+
+    Shifted products are lead terms in (key, block) windows, summed before any further shuffle.
+    """
     both = x.select(key, "seq", F.col("value").alias("xv")).join(
         y.select(key, "seq", F.col("value").alias("yv")), [key, "seq"])
     pos = with_position(both, [key], [F.col("seq")], F.floor(F.col("seq") / SEQ_BUCKET))
-    lags = list(range(0, max_lag + 1)) if convolve else list(range(-max_lag, max_lag + 1))
-    xs = pos.select(key, F.col("pos").alias("i"), "xv", F.explode(F.array(*[F.lit(v) for v in lags])).alias("lag"))
     if convolve:
-        xs = xs.filter(F.col("i") <= F.col("lag")).withColumn("j", F.col("lag") - F.col("i"))
-    else:
-        xs = xs.withColumn("j", F.col("i") - F.col("lag"))
-    ys = pos.select(key, F.col("pos").alias("j"), "yv")
-    sums = xs.join(ys, [key, "j"]).groupBy(key, "lag").agg(F.sum(F.col("xv") * F.col("yv")).alias("value"))
-    grid = pos.select(key).distinct().withColumn("lag", F.explode(F.array(*[F.lit(v) for v in lags])))
-    return grid.join(sums, [key, "lag"], "left").select(
-        key, F.col("lag").cast("int"), F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))
+        return _convolve_start(pos, key, max_lag)
+    shifted = Window.partitionBy(key, "block").orderBy("pos")
+    lags = range(-max_lag, max_lag + 1)
+    products = F.array(*[F.coalesce(F.lead("xv", lag).over(shifted) * F.col("yv"), F.lit(0.0)) for lag in lags])
+    terms = with_halo(pos, "pos", before=max_lag, after=max_lag).withColumn("_p", products).filter(~F.col("is_halo"))
+    sums = terms.groupBy(key).agg(F.array(*[F.sum(F.col("_p")[k]) for k in range(len(lags))]).alias("_s"))
+    return sums.select(key, F.posexplode("_s").alias("_k", "value")).select(
+        key, (F.col("_k") - max_lag).cast("int").alias("lag"), "value")
+
+
+def _convolve_start(pos: DataFrame, key: str, max_lag: int) -> DataFrame:
+    """``sum_i x[i] * y[lag-i]``, which needs only the first ``max_lag + 1`` samples of each key."""
+    start = pos.filter(F.col("pos") <= max_lag).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("pos", "xv", "yv"))).alias("_v"))
+
+    def term(lag: Column, i: Column) -> Column:
+        return F.coalesce(F.get("_v", i)["xv"] * F.get("_v", lag - i)["yv"], F.lit(0.0))
+
+    def total(lag: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), lag), F.lit(0.0), lambda s, i: s + term(lag, i))
+
+    lags = F.transform(F.sequence(F.lit(0), F.lit(max_lag)), lambda lag: F.struct(lag.alias("lag"), total(lag).alias("value")))
+    return start.select(key, F.inline(lags))
 
 
 def sliding_normalize(positioned: DataFrame, keys: Sequence[str], win: int = 301, variance: bool = False) -> DataFrame:

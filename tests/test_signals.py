@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from sparkfold.operators import sequence
 from sparkfold.operators import signals as sig
 from sparkfold.operators import spectral as spec
 from sparkfold.plans import signal_jobs as sj
@@ -48,7 +49,6 @@ def test_preemphasis_wraps(spark):
 
 
 def test_butterworth_matches_recursion_across_blocks(spark, monkeypatch):
-    from sparkfold.operators import sequence
     monkeypatch.setattr(sig, "BLOCK_ROWS", 64)
     rng = np.random.default_rng(1)
     x = rng.normal(size=2000)
@@ -64,7 +64,6 @@ def test_butterworth_gain_at_cutoff():
 
 
 def test_sliding_normalize_against_numpy(spark, monkeypatch):
-    from sparkfold.operators import sequence
     monkeypatch.setattr(sequence, "BLOCK_ROWS", 16)
     rng = np.random.default_rng(2)
     x = rng.normal(size=40)
@@ -109,7 +108,6 @@ def test_other_signal_jobs_run(spark, sf001):
 
 
 def test_fir_and_frames_across_blocks(spark, monkeypatch):
-    from sparkfold.operators import sequence
     monkeypatch.setattr(sequence, "BLOCK_ROWS", 8)
     monkeypatch.setattr(sig, "SEQ_BUCKET", 5)
     rng = np.random.default_rng(3)
@@ -120,3 +118,35 @@ def test_fir_and_frames_across_blocks(spark, monkeypatch):
     fr = sig.frame_signal(_series(spark, x), ["device_id", "metric"], 10, 4, 2).orderBy("frame_no").collect()
     assert [r.start_seq for r in fr] == list(range(0, 52, 4))
     assert all(np.allclose(r.values, x[r.start_seq:r.start_seq + 10]) for r in fr)
+
+
+@pytest.mark.parametrize("shift", [0, 1, 3, 12])
+def test_preemphasis_wraps_around(spark, monkeypatch, shift):
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 8)
+    series = {"long": np.arange(30.0) ** 2, "short": np.array([5.0, 7.0, 11.0])}
+    rows = [(k, i, float(v)) for k, x in series.items() for i, v in enumerate(x)]
+    table = spark.createDataFrame(rows, "k string, pos long, value double")
+    got = sig.preemphasis(table, ["k"], shift, 0.5).orderBy("k", "pos").collect()
+    want = [v for k in ("long", "short") for v in series[k] - 0.5 * np.roll(series[k], shift)]
+    assert [r.value for r in got] == pytest.approx(want)
+
+
+@pytest.mark.parametrize("convolve", [False, True])
+def test_cross_correlation_matches_numpy(spark, monkeypatch, convolve):
+    monkeypatch.setattr(sequence, "BLOCK_ROWS", 8)
+    rng = np.random.default_rng(2)
+    series = {"long": rng.normal(size=(2, 40)), "short": rng.normal(size=(2, 2))}
+
+    def table(side):
+        rows = [(k, i, float(v)) for k, xy in series.items() for i, v in enumerate(xy[side])]
+        return spark.createDataFrame(rows, "k string, seq long, value double")
+
+    got = {(r.k, r.lag): r.value for r in sig.cross_correlate(table(0), table(1), "k", 5, convolve).collect()}
+    want = {}
+    for k, (x, y) in series.items():
+        n = len(x)
+        for lag in range(0 if convolve else -5, 6):
+            pairs = [(i, lag - i) if convolve else (i + lag, i) for i in range(n)]
+            want[k, lag] = sum(x[a] * y[b] for a, b in pairs if 0 <= a < n and 0 <= b < n)
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
