@@ -1,16 +1,16 @@
-"""Quality rules whose cutoffs are chosen from labelled documents under a bounded risk.
+"""Quality rules whose cutoff is chosen from labelled documents under a bounded risk.
 
-Each rule compares one ratio of a document (symbols per word, repeated lines, ...) with a
-cutoff. A stricter cutoff rejects more junk, but also more good documents. The cutoffs are
-therefore tested on documents labelled as good: a cutoff is accepted only if an exact binomial
-test shows that the rule rejects less than the allowed share of good documents.
+A document's junk level is the worst of its ratios (symbols per word, repeated lines, ...). A
+stricter cutoff rejects more junk, but also more good documents. Cutoffs are therefore tested on
+documents labelled as good: a cutoff is accepted only if an exact binomial test shows that it
+rejects less than the allowed share of good documents. One level for all ratios needs one test
+per stratum, so a few hundred labels are enough to show that.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -79,15 +79,18 @@ def failed_base(m: Column) -> Column:
     return (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
 
 
-def rule_levels(m: Column) -> Column:
-    """The level (0 to LEVELS) of each rule's ratio; higher is worse, 0 where there is no text."""
+def junk_level(m: Column) -> Column:
+    """The level (0 to LEVELS) of a document's worst ratio.
+
+    0 for documents that fail the base rules: no cutoff rejects them, as they are rejected anyway.
+    """
     ratios = [
         (m["n_symbols"], m["n_words"]),
         (m["n_dup_lines"], m["n_lines"]),
         (m["n_repeat_words"], m["n_words"]),
         (m["n_capitals"], m["word_chars"]),
     ]
-    return F.array(
+    worst = F.greatest(
         *(
             F.when(whole > 0, F.least(F.floor(part * LEVELS / whole), F.lit(LEVELS)))
             .otherwise(0)
@@ -95,17 +98,7 @@ def rule_levels(m: Column) -> Column:
             for part, whole in ratios
         )
     )
-
-
-RULES = ["symbols", "duplicate_lines", "repeated_words", "capitals"]
-
-
-@dataclass
-class Cutoffs:
-    """Highest accepted level of each rule by stratum; ``pooled`` serves all other strata."""
-
-    by_stratum: dict[str, list[int]]
-    pooled: list[int]
+    return F.when(failed_base(m), 0).otherwise(worst)
 
 
 def binomial_cdf(k: int, n: int, p: float) -> float:
@@ -141,53 +134,33 @@ def choose_cutoffs(
     *,
     max_false_rejection: float = 0.02,
     error: float = 0.05,
-    max_strata: int = 50,
-) -> Cutoffs:
-    """Choose every rule's cutoff in every stratum from labelled good documents.
-
-    ``levels`` has doc_id, stratum and the ``rule_levels``; ``labels`` has doc_id and quality
-    (1 is good; a document with contradicting labels isn't used, nor are NULLs). With
-    probability 1 - ``error``, all rules together reject at most ``max_false_rejection`` of the
-    good documents of every stratum: the share is divided among the rules, the error among all
-    (stratum, rule) pairs. The ``max_strata`` strata with the most labels get their own cutoffs;
-    the others, and NULL, are calibrated together as one more stratum.
+) -> dict[str | None, int]:
+    """The highest accepted junk level of every stratum, chosen from labelled good documents.
+
+    ``levels`` has doc_id, stratum and the ``junk_level`` as level; ``labels`` has doc_id and
+    quality (1 is good; a document with contradicting labels isn't used, nor are NULLs). With
+    probability 1 - ``error``, the cutoff rejects at most ``max_false_rejection`` of the good
+    documents of every stratum, NULL being one of them: the error is divided among the strata with labels.
+    Strata whose labels can't show that for any cutoff are left out.
     """
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("q")).where("q = 1").select("doc_id")
-    held_out = levels.join(good, "doc_id").select("stratum", "levels")
-    largest = (
-        held_out.where("stratum is not null")
-        .groupBy("stratum")
-        .count()
-        .orderBy(F.desc("count"), "stratum")
-        .limit(max_strata)
-    )
-    strata = [row["stratum"] for row in largest.collect()]
-    own = F.when(F.col("stratum").isin(strata), F.col("stratum")) if strata else F.lit(None)
-    histogram = (
-        held_out.select(own.cast("string").alias("stratum"), F.posexplode("levels").alias("r", "l"))
-        .groupBy("stratum", "r", "l")
-        .count()
-        .collect()
-    )
-    counts: dict[str | None, list[dict[int, int]]] = {
-        s: [{} for _ in RULES] for s in [*strata, None]
-    }
+    histogram = levels.join(good, "doc_id").groupBy("stratum", "level").count().collect()
+    counts: dict[str | None, dict[int, int]] = defaultdict(dict)
     for row in histogram:
-        counts[row["stratum"]][row["r"]][row["l"]] = row["count"]
-    share, chance = max_false_rejection / len(RULES), error / (len(RULES) * len(counts))
-    chosen = {s: [strictest_level(c, share, chance) for c in by] for s, by in counts.items()}
-    return Cutoffs(pooled=chosen.pop(None), by_stratum=chosen)
+        counts[row["stratum"]][row["level"]] = row["count"]
+    chosen = {
+        s: strictest_level(c, max_false_rejection, error / len(counts)) for s, c in counts.items()
+    }
+    return {s: level for s, level in chosen.items() if level < LEVELS}
 
 
-def passes(levels: Column, stratum: Column, cutoffs: Cutoffs) -> Column:
-    """Whether no rule's level is above the cutoff of the row's stratum."""
-    limits = F.array(*map(F.lit, cutoffs.pooled))
-    if cutoffs.by_stratum:
-        entries = [
-            x for s, c in cutoffs.by_stratum.items() for x in (F.lit(s), F.array(*map(F.lit, c)))
-        ]
-        limits = F.coalesce(F.try_element_at(F.create_map(*entries), stratum), limits)
-    return F.forall(F.zip_with(levels, limits, lambda level, most: level <= most), lambda ok: ok)
+def passes(level: Column, stratum: Column, cutoffs: dict[str | None, int]) -> Column:
+    """Whether the level isn't above the cutoff of the row's stratum, if it has one."""
+    most = F.when(stratum.isNull(), F.lit(cutoffs.get(None, LEVELS)))
+    entries = [F.lit(x) for s, c in cutoffs.items() if s is not None for x in (s, c)]
+    if entries:
+        most = most.otherwise(F.try_element_at(F.create_map(*entries), stratum))
+    return level <= F.coalesce(most, F.lit(LEVELS))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -200,14 +173,14 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
         docs.select("doc_id", F.col("lang").alias("stratum"), measures("text").alias("m")),
         "quality-measures",
     )
-    levels = rule_levels(F.col("m"))
-    cutoffs = choose_cutoffs(measured.select("doc_id", "stratum", levels.alias("levels")), labels)
+    level = junk_level(F.col("m"))
+    cutoffs = choose_cutoffs(measured.select("doc_id", "stratum", level.alias("level")), labels)
     return measured.select(
         "doc_id",
         "stratum",
         "m.*",
         failed_base(F.col("m")).alias("base_failed"),
-        (~failed_base(F.col("m")) & passes(levels, F.col("stratum"), cutoffs)).alias("kept"),
+        (~failed_base(F.col("m")) & passes(level, F.col("stratum"), cutoffs)).alias("kept"),
     )
 
 
@@ -218,6 +191,6 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     again instead of shuffling them into a join.
     """
     m = measures(F.col("text"))
-    levels = docs.select("doc_id", F.col("lang").alias("stratum"), rule_levels(m).alias("levels"))
+    levels = docs.select("doc_id", F.col("lang").alias("stratum"), junk_level(m).alias("level"))
     cutoffs = choose_cutoffs(shared_table(levels, "quality-levels"), labels)
-    return docs.where(~failed_base(m) & passes(rule_levels(m), F.col("lang"), cutoffs))
+    return docs.where(~failed_base(m) & passes(junk_level(m), F.col("lang"), cutoffs))

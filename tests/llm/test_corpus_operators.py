@@ -119,6 +119,21 @@ def test_quality_keeps_good_and_rejects_junk(spark):
     assert quality.keep_good(table, marks).count() == sum(kept.values())
 
 
+def test_a_few_hundred_labels_give_every_stratum_a_cutoff(spark):
+    """60 large strata, a NULL one, and one with too few labels to show anything."""
+    sizes = {f"l{i:02}": 380 for i in range(60)} | {None: 380, "small": 100}
+    rows = [(s, i) for s, n in sizes.items() for i in range(n)]
+    levels = spark.createDataFrame(
+        [(k, s, 9 if i == 0 else i % 3) for k, (s, i) in enumerate(rows)], "doc_id long, stratum string, level int"
+    )
+    marks = spark.createDataFrame([(k, 1) for k in range(len(rows))], "doc_id long, quality int")
+    cutoffs = quality.choose_cutoffs(levels, marks)
+    assert cutoffs == {s: 9 for s in sizes if s != "small"}
+    probe = spark.createDataFrame([("l07", 9), ("l59", 10), (None, 10), ("small", 50), ("new", 50)], "s string, l int")
+    passed = probe.select(quality.passes(F.col("l"), F.col("s"), cutoffs)).collect()
+    assert [r[0] for r in passed] == [True, False, False, True, True]
+
+
 def test_fingerprints_match_a_direct_version(spark):
     import xxhash
 
