@@ -1,11 +1,11 @@
 """Find and mask personal data, and the words around it that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers: the protected
-entities. A word that stands near the same entity in text after text can reveal it even when the
-entity itself is masked. How much it reveals is measured on the corpus: the pointwise mutual
+entities. A word that stands in the same texts as an entity can reveal it even when the entity
+itself is masked, wherever in the text it stands. How much it reveals is measured on the corpus: the pointwise mutual
 information of word and entity, as a share of the entity's own information content. At 1 the
 word never occurs without the entity. Words above one threshold are generalised, and above a
-higher one removed.
+higher one removed, at every place in the texts that hold the entity.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkfold.llm.decontamination import lower_words, shingles
 from sparkfold.llm.text import content_key, let, shared_table
 
 #: Pattern of each kind, in the order in which spans with equal starts are listed. Possessive
@@ -31,23 +32,25 @@ MASKS = ["<EMAIL>", "<IP>", "<CARD>", "<PHONE>", "<WORD>", ""]
 #: What a text must contain to be searched for a kind at all.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 
-#: Characters on each side of an entity in which words count as standing near it.
-REACH = 60
 WORD = r"\p{L}{3,}+"
 
+#: Near copies agree in at least one of BANDS groups of ROWS minimum hashes: at a shingle similarity
+#: of 0.8 in 99.7% of the cases, at 0.15 (a common signature, say) in 3%.
+BANDS, ROWS = 8, 3
+
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 @dataclass
 class Disclosure:
-    """Which words reveal an entity: how much, and in how many different surroundings at least."""
+    """Which words reveal an entity: how much, and in how many different texts at least."""
 
     generalise: float = 0.9
     remove: float = 0.97
     min_texts: int = 3
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str | Column) -> Column:
     """Start and value of every non-overlapping match, in order.
 
     The pieces between the matches and the matches themselves add up to the text, so their
@@ -116,102 +119,121 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*(_entities_of(text, n, kind) for n, kind in enumerate(PATTERNS))))
 
 
-def _nearby_words(text: Column, spans: Column) -> Column:
-    """Words within REACH of each entity that no entity covers: entity, word, start and end."""
-
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - REACH, F.lit(0))
-        last = F.least(span["end"] + REACH, F.length(text))
-        found = _matches(F.substring(text, first + 1, last - first), WORD)
-        placed = F.transform(
-            found,
-            lambda m: F.struct(
-                span["value"].alias("entity"),
-                F.lower(m["value"]).alias("word"),
-                (first + m["start"]).cast("int").alias("start"),
-                (first + m["start"] + F.length(m["value"])).cast("int").alias("end"),
-            ),
-        )
-        return F.filter(
-            placed,
-            lambda w: ((w["start"] > first) | (first == 0))
-            & ((w["end"] < last) | (last == F.length(text)))  # not cut by the window's edge
-            & ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])),
-        )
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0)), F.lower))
+
+
+def _places_of(text: Column, spans: Column, words: Column) -> Column:
+    """Spans of every occurrence of ``words`` (word and kind) that no entity covers."""
+    forms = F.filter(
+        F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), 0)),
+        lambda form: F.array_contains(words["word"], F.lower(form)),
+    )
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(forms, "|"), F.lit(r")(?!\p{L})"))
+    placed = F.transform(
+        let(pattern, lambda p: _matches(text, p)),
+        lambda m: F.struct(
+            m["start"].alias("start"),
+            F.filter(words, lambda w: w["word"] == F.lower(m["value"]))[0]["kind"].alias("kind"),
+            (m["start"] + F.length(m["value"])).cast("int").alias("end"),
+            F.lower(m["value"]).alias("value"),
+        ),
+    )
+    return F.filter(
+        placed, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
+    ).cast(SPAN)
+
+
+def _origins(texts: DataFrame) -> DataFrame:
+    """key and origin of every text; near copies have the same origin, the smallest key among them."""
 
-    return F.flatten(F.transform(spans, around))
+    def band(hashes: Column, number: int) -> Column:
+        seeds = range(number * ROWS, (number + 1) * ROWS)
+        least = [F.array_min(F.transform(hashes, lambda h, seed=seed: F.xxhash64(h, F.lit(seed)))) for seed in seeds]
+        return F.xxhash64(F.lit(number), *least)
 
+    bands = let(shingles(lower_words(F.col("text"))), lambda s: F.array(*(band(s, n) for n in range(BANDS))))
+    banded = shared_table(texts.select("key", F.explode(bands).alias("band")), "text-bands")
+    first = banded.groupBy("band").agg(F.min("key").alias("first"))
+    return banded.join(first, "band").groupBy("key").agg(F.min("first").alias("origin"))
 
-def revealing_words(docs: DataFrame, found: DataFrame, limits: Disclosure) -> DataFrame:
-    """Spans of words that reveal an entity beside them: key and spans.
 
-    ``found`` has the key, entities and text's surroundings (``near``). Repeated surroundings
-    count once, so that copies of one text are no evidence. Frequencies are document counts over
-    all of ``docs``.
+def revealing_words(texts: DataFrame, limits: Disclosure) -> DataFrame:
+    """Spans of the words that reveal an entity of their text: key and spans.
+
+    ``texts`` is the result of ``_search``. All frequencies are counts of distinct texts. Near
+    copies are no further evidence: a pair of word and entity needs ``min_texts`` different origins.
     """
-    near = found.select("key", F.explode("near").alias("w")).select("key", "w.*")
-    seen = found.select("key", F.hash(F.transform("near", lambda w: w["word"])).alias("place"))
+    holders = texts.where(F.size("spans") > 0)
+    held = holders.select("key", F.explode(F.array_distinct("spans.value")).alias("entity"))
+    of_entity = held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    held = shared_table(held.join(of_entity.where(F.col("n_entity") >= limits.min_texts), "entity"), "held-entities")
+    most = held.agg(F.max("n_entity")).first()[0]
+    if most is None:
+        return texts.select("key", "spans").limit(0)
+    n_texts = texts.count()
+
+    def most_texts(n_entity: Column) -> Column:
+        """A word in more texts than this can't reach the threshold, even if it's beside every entity."""
+        return 1.000001 * n_entity * F.pow(n_texts / n_entity, F.lit(1 - limits.generalise))
+
+    of_word = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_word"))
+    rare = of_word.where((F.col("n_word") >= limits.min_texts) & (F.col("n_word") <= most * (n_texts / most) ** (1 - limits.generalise) * 1.000001))
+    sharing = shared_table(holders.join(held.select("key").distinct(), "key", "left_semi"), "entity-texts")
+    words = sharing.select("key", F.explode("words").alias("word")).join(rare, "word")
+    pairs = held.join(words, "key").where(F.col("n_word") <= most_texts(F.col("n_entity")))
+    pairs = shared_table(pairs.join(_origins(sharing), "key"), "entity-words")
+    pair = ["entity", "word", "n_entity", "n_word"]
     together = (
-        near.join(seen, "key")
-        .groupBy("entity", "word")
-        .agg(F.approx_count_distinct("place").alias("places"), F.count_distinct("key").alias("n_both"))
-        .where(F.col("places") >= limits.min_texts)
-    )
-    together = shared_table(together, "entity-words")
-    if together.isEmpty():
-        return near.select("key", F.array().cast(SPAN).alias("spans")).limit(0)
-    n_docs = docs.count()
-    of_entity = found.select("key", F.explode("spans.value").alias("entity")).distinct()
-    of_entity = of_entity.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    listed = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0))
-    of_word = (
-        docs.select(F.explode(listed).alias("word"))
-        .join(together.select("word").distinct(), "word", "left_semi")
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("n_word"))
+        pairs.groupBy(*pair, "origin")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*pair)
+        .agg(F.sum("n").alias("n_both"), F.count(F.lit(1)).alias("origins"))
+        .where(F.col("origins") >= limits.min_texts)
     )
-    information = F.log(F.lit(n_docs) / F.col("n_entity"))
-    mutual = F.log(F.lit(n_docs) * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
-    scored = (
-        together.join(of_entity, "entity")
-        .join(of_word, "word")
-        .select("entity", "word", F.when(information > 0, mutual / information).alias("disclosure"))
-        .where(F.col("disclosure") >= limits.generalise)
-    )
-    kind = F.when(F.col("disclosure") >= limits.remove, KINDS.index("removed"))
-    return (
-        near.join(scored, ["entity", "word"])
-        .select(
-            "key",
-            F.struct(
-                "start", kind.otherwise(KINDS.index("generalised")).alias("kind"), "end", F.col("word").alias("value")
-            ).alias("span"),
-        )
+    information = F.log(F.lit(n_texts) / F.col("n_entity"))
+    mutual = F.log(F.lit(n_texts) * F.col("n_both") / (F.col("n_entity") * F.col("n_word")))
+    scored = together.select(
+        "entity", "word", F.when(information > 0, mutual / information).alias("disclosure")
+    ).where(F.col("disclosure") >= limits.generalise)
+    kind = F.when(F.col("disclosure") >= limits.remove, KINDS.index("removed")).otherwise(KINDS.index("generalised"))
+    revealing = (
+        pairs.select("key", "entity", "word")
+        .join(scored, ["entity", "word"])
+        .groupBy("key", "word")
+        .agg(F.max(kind).alias("kind"))
         .groupBy("key")
-        .agg(F.array_sort(F.collect_set("span")).cast(SPAN).alias("spans"))
+        .agg(F.collect_list(F.struct("word", "kind")).alias("revealing"))
+    )
+    return sharing.join(revealing, "key").select(
+        "key", _places_of(F.col("text"), F.col("spans"), F.col("revealing")).alias("spans")
     )
 
 
 def _search(docs: DataFrame) -> DataFrame:
-    """For every text with personal data: key, its entities and the words near them."""
-    one = let(
-        F.coalesce("text", F.lit("")),
-        lambda text: let(
-            entities(text),
-            lambda spans: F.struct(
-                content_key(text).alias("key"), spans.alias("spans"), _nearby_words(text, spans).alias("near")
-            ),
-        ),
-    )
-    # Generated rows, unlike a filter on the column, are computed once.
-    return docs.select(F.inline(F.filter(F.array(one), lambda found: F.size(found["spans"]) > 0)))
+    """Every distinct text: key, its entities, the words outside them, and the text if it has entities."""
+
+    def described(text: Column, spans: Column) -> Column:
+        some = F.size(spans) > 0
+        rest = F.when(some, mask(text, spans, [" "] * len(MASKS))).otherwise(text)
+        return F.struct(
+            content_key(text).alias("key"),
+            spans.alias("spans"),
+            let(rest, _words).alias("words"),
+            F.when(some, text).alias("text"),
+        )
+
+    one = let(F.coalesce("text", F.lit("")), lambda text: let(entities(text), lambda spans: described(text, spans)))
+    # Generated rows, unlike a column, are computed once.
+    return docs.select(F.inline(F.array(one))).dropDuplicates(["key"])
 
 
 def find_personal_data(docs: DataFrame, limits: Disclosure | None = None) -> DataFrame:
     """One row per document: doc_id, its ``entities`` and the ``revealing`` words' spans."""
     found = shared_table(_search(docs), "personal-data")
-    revealing = revealing_words(docs, found.dropDuplicates(["key"]), limits or Disclosure())
-    spans = found.select("key", "spans").dropDuplicates(["key"])
+    revealing = revealing_words(found, limits or Disclosure())
+    spans = found.where(F.size("spans") > 0).select("key", "spans")
     empty = F.array().cast(SPAN)
     return (
         docs.select("doc_id", content_key(F.col("text")).alias("key"))
@@ -221,9 +243,9 @@ def find_personal_data(docs: DataFrame, limits: Disclosure | None = None) -> Dat
     )
 
 
-def mask(text: Column, spans: Column) -> Column:
+def mask(text: Column, spans: Column, masks: list[str] = MASKS) -> Column:
     """The text with each span replaced by its kind's mask; overlapping spans become one mask."""
-    labels = F.array(*map(F.lit, MASKS))
+    labels = F.array(*map(F.lit, masks))
 
     def step(state: Column, span: Column) -> Column:
         kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
@@ -247,8 +269,7 @@ def mask_personal_data(docs: DataFrame, limits: Disclosure | None = None) -> Dat
 
     NULL texts stay NULL.
     """
-    found = shared_table(_search(docs), "personal-data").dropDuplicates(["key"])
-    revealing = revealing_words(docs, found, limits or Disclosure())
+    revealing = revealing_words(shared_table(_search(docs), "personal-data"), limits or Disclosure())
     revealing = revealing.select(F.col("key").alias("text_key"), F.col("spans").alias("more"))
     rows = docs.select(content_key(F.col("text")).alias("text_key"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
     rows = rows.join(revealing, "text_key", "left")

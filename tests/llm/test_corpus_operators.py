@@ -304,6 +304,19 @@ def test_words_that_reveal_an_entity(spark):
     assert all("common" in t for t in texts)
 
 
+def test_revealing_words_are_masked_everywhere_in_the_text(spark):
+    """Made up for the test: letters with a name in the heading, far from the number, and near copies of another."""
+    rows = [f"ZORBLAX {prose(i, 60)} +1 555 010 99 99 {prose(i + 50, 5)} Zorblax, zorblaxes" for i in range(4)]
+    copied = f"Quimby {prose(70, 120)} +1 555 010 88 88 {prose(71, 120)}"
+    rows += [f"{copied} {prose(i, 1)}{i}" for i in range(20)] + [prose(i, 12) for i in range(100, 500)]
+    rows += ["zorblaxes"] * 2 + [f"zorblaxes {prose(i, 9)}" for i in range(600, 640)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    texts = [r["text"] for r in sanitise.mask_personal_data(table).orderBy("doc_id").collect()]
+    assert not any("zorblax" in re.findall(r"\w+", t.lower()) for t in texts)
+    assert all("zorblaxes" in t for t in texts[:4])
+    assert all(t.startswith("Quimby") for t in texts[4:24])  # one text and its near copies are no evidence
+
+
 def test_repeats_match_brute_force(spark, docs):
     rows = [(i, prose(i, 90)) for i in range(30)]
     rows += [(100 + i, " ".join([prose(500 + i, i), *prose(i, 90).split()[i : i + 40 + i], prose(600 + i, 9)])) for i in range(30)]
