@@ -304,6 +304,14 @@ def test_words_that_reveal_an_entity(spark):
     assert all("common" in t for t in texts)
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    """Made up for the test: a name beside a number in three texts, one of them copied many times."""
+    rows = [f"{prose(i, 20)} Zorblax {prose(i + 50, 2)} +1 555 010 99 99 {prose(i + 90, 20)}" for i in range(3)]
+    rows += [rows[0]] * 300 + [prose(i, 12) for i in range(100, 500)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert sanitise.mask_personal_data(table).where("text like '%Zorblax%'").count() == 0
+
+
 def test_revealing_words_are_masked_everywhere_in_the_text(spark):
     """Made up for the test: letters with a name in the heading, far from the number, and near copies of another."""
     rows = [f"ZORBLAX {prose(i, 60)} +1 555 010 99 99 {prose(i + 50, 5)} Zorblax, zorblaxes" for i in range(4)]
