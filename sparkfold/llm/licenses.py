@@ -1,15 +1,14 @@
 """Name the licences that texts state.
 
-The words of well-known notices form a positional index: word -> (notice, place). A text is looked
-up by its rarest licence words, rarity being measured on the corpus. Each occurrence votes for the
-notice that would put its word there; the best position of each notice is then compared in full,
-and counts only if the notice's key phrase stands there word for word.
+A notice counts only if its key phrase stands in the text word for word. Texts are first searched for
+the rarest word of each key phrase, rarity being measured on the corpus. Around every place of a key
+phrase, the notice is then compared in full at each position that would cover the phrase.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,8 +33,7 @@ NOTICES = [
     ("cc", "creative commons attribution", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
 ]
 
-#: How many of a text's rarest licence words are looked up.
-RAREST = 8
+#: Share of a notice's words that must be in place.
 MIN_SHARE = 0.6
 
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a blank.
@@ -61,39 +59,30 @@ def places(words: list[bytes], phrase: list[bytes]) -> list[int]:
 
 
 class NoticeIndex:
-    """The positional index of the notices, with the rarity of their words in a corpus."""
+    """The notices, each with the word of its key phrase that is rarest in a corpus."""
 
     def __init__(self, texts_with: dict[bytes, int] | None = None, n_texts: int = 0):
-        self.notices = [(label, split_words(key), split_words(text)) for label, key, text in NOTICES]
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, _, words) in enumerate(self.notices):
-            for place, word in enumerate(words):
-                self.postings[word].append((number, place))
         known = texts_with or {}
-        self.rarity = {w: math.log((n_texts + 1) / (known.get(w, 0) + 1)) for w in self.postings}
-        # A notice needs its key phrase, so a text without that phrase's rarest word has none.
-        self.needed = {max(key, key=lambda w: self.rarity.get(w, 0.0)) for _, key, _ in self.notices}
+        notices = [(label, split_words(key), split_words(text)) for label, key, text in NOTICES]
+        self.vocabulary = {word for _, key, _ in notices for word in key}
+        rarity = {w: math.log((n_texts + 1) / (known.get(w, 0) + 1)) for w in self.vocabulary}
+        self.notices = [(max(key, key=rarity.__getitem__), *notice) for notice in notices for key in [notice[1]]]
 
     def find(self, words: list[bytes]) -> dict[str, float]:
         """The labels of the notices in a text, each with the share of its words in place."""
-        present = self.postings.keys() & set(words)
-        if self.needed.isdisjoint(present):
-            return {}
-        rarest = set(sorted(present, key=lambda w: (-self.rarity[w], w))[:RAREST])
-        votes = Counter(
-            (number, at - place)
-            for at, word in enumerate(words)
-            if word in rarest
-            for number, place in self.postings[word]
-        )
+        present = self.vocabulary.intersection(words)
         found: dict[str, float] = {}
-        for (number, start), _ in votes.most_common():
-            label, key, notice = self.notices[number]
-            there = words[max(start, 0) : max(start + len(notice), 0)]
-            expected = notice[max(-start, 0) :]
-            share = sum(a == b for a, b in zip(there, expected, strict=False)) / len(notice)
-            if share >= MIN_SHARE and share > found.get(label, 0.0) and places(there, key):
-                found[label] = share
+        for rarest, label, key, notice in self.notices:
+            if rarest not in present:
+                continue
+            last = len(key) - len(notice)
+            starts = {start for at in places(words, key) for start in range(at + last, at + 1)}
+            for start in starts:
+                there = words[max(start, 0) : start + len(notice)]
+                expected = notice[max(-start, 0) :]
+                share = sum(a == b for a, b in zip(there, expected, strict=False)) / len(notice)
+                if share >= MIN_SHARE and share > found.get(label, 0.0):
+                    found[label] = share
         return found
 
 
@@ -133,7 +122,7 @@ def describe(text: str | None, index: NoticeIndex) -> tuple:
 
 def word_rarity(docs: DataFrame) -> NoticeIndex:
     """The index with document counts of the licence words over all of ``docs``."""
-    vocabulary = set(NoticeIndex().postings)
+    vocabulary = NoticeIndex().vocabulary
 
     def count(batches):
         seen, n = Counter(), 0
@@ -144,7 +133,7 @@ def word_rarity(docs: DataFrame) -> NoticeIndex:
         yield pd.DataFrame({"word": ["", *(w.decode() for w in seen)], "n": [n, *seen.values()]})
 
     counted = docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    totals = {row["word"].encode(): row["n"] for row in counted.collect()}  # one row per licence word
+    totals = {row["word"].encode(): row["n"] for row in counted.collect()}  # one row per word of a key phrase
     return NoticeIndex(totals, totals.pop(b"", 0))
 
 
