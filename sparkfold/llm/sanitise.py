@@ -220,13 +220,15 @@ def _search(docs: DataFrame) -> DataFrame:
         return F.struct(
             content_key(text).alias("key"),
             spans.alias("spans"),
-            let(rest, _words).alias("words"),
+            F.array_join(let(rest, _words), " ").alias("words"),
             F.when(some, text).alias("text"),
         )
 
     one = let(F.coalesce("text", F.lit("")), lambda text: let(entities(text), lambda spans: described(text, spans)))
     # Generated rows, unlike a column, are computed once.
-    return docs.select(F.inline(F.array(one))).dropDuplicates(["key"])
+    found = docs.select(F.inline(F.array(one))).dropDuplicates(["key"])
+    # Joined words take less room in the shuffle than an array of them.
+    return found.withColumn("words", F.array_remove(F.split("words", " "), ""))
 
 
 def find_personal_data(docs: DataFrame, limits: Disclosure | None = None) -> DataFrame:
