@@ -11,11 +11,14 @@ from sparkfold.llm import (
     chat,
     decontamination,
     licenses,
+    manifest,
     mixing,
     near_duplicates,
+    packing,
     quality,
     repeats,
     sanitise,
+    search,
     secrets,
     tokens,
 )
@@ -136,3 +139,36 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
         "component_id",
     )
+
+
+def pack_sequences(
+    spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json", size: int = 4096
+) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, and a checksum of its tokens.
+
+    Each document is followed by the token 1. The tokenizer is a file in the folder that
+    TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+    pieces = packing.tokenize(_table(spark, tables_dir, "documents"), path, end_id=1, size=size)
+    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(described, size)
+
+
+def audit_documents(docs: DataFrame, received: Column) -> DataFrame:
+    """The Merkle manifest of ``docs``, with a digest of each proof, and whether ``received`` fits it."""
+    siblings = F.zip_with("before", "after", lambda before, after: F.concat(before, after))
+    return manifest.audit(docs, received).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def search_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return search.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
