@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import math
 import os
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from sparkfold.llm.text import shared_table
 
 #: Pieces that are packed together. A group leaves about one sequence partly empty.
 GROUP_ROWS = 20_000
-#: Words whose tokens a worker remembers before it starts anew, and the longest one remembered.
-REMEMBERED, LONGEST = 400_000, 64
+#: Words whose tokens a worker remembers before it forgets those not seen since, texts that are split
+#: at once, and words that are encoded at once.
+REMEMBERED, TEXTS_AT_ONCE, WORDS_AT_ONCE = 300_000, 1000, 5000
 #: Fillings that the search looks at for one sequence.
 LOOKS = 200
 
@@ -46,26 +49,28 @@ class WordEncoder:
         one, other, both = self._encode(["one", "other", " one  other "])
         self.by_word = both == one + other
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if not self.by_word:
             yield from self._encode(texts)
             return
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words}.difference(self.known))
-        self.known.update(zip(new, self._encode(new), strict=True))
+        if len(self.known) > REMEMBERED:
+            # Words that come again move back from the older ones.
+            self.known, self.older = {}, self.known
+        new = {word for words in split for word in words}.difference(self.known)
+        self.known |= {word: self.older[word] for word in new if word in self.older}
+        unseen = [word for word in new if word not in self.older]
+        for start in range(0, len(unseen), WORDS_AT_ONCE):
+            some = unseen[start : start + WORDS_AT_ONCE]
+            self.known.update(zip(some, self._encode(some), strict=True))
         for words in split:
             yield b"".join(map(self.known.__getitem__, words))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        else:
-            for word in new:
-                if len(word) > LONGEST:
-                    del self.known[word]
 
 
 @lru_cache(maxsize=2)
@@ -91,7 +96,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 4096
         for batch in batches:
             rows, numbers, pieces = [], [], []
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            for row, ids in enumerate(encoder(tokenizer_path).encode(texts)):
+            some = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
+            for row, ids in enumerate(chain.from_iterable(map(encoder(tokenizer_path).encode, some))):
                 ids += end
                 for number, at in enumerate(range(0, len(ids), width)):
                     rows.append(row)
