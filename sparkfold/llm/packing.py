@@ -14,10 +14,11 @@ import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -28,9 +29,9 @@ from sparkfold.llm.text import shared_table
 GROUP_ROWS = 20_000
 #: Words whose tokens a worker remembers before it forgets those not seen since, texts that are split
 #: at once, and words that are encoded at once.
-REMEMBERED, TEXTS_AT_ONCE, WORDS_AT_ONCE = 300_000, 1000, 5000
-#: Fillings that the search looks at for one sequence.
-LOOKS = 200
+REMEMBERED, TEXTS_AT_ONCE, WORDS_AT_ONCE = 400_000, 2000, 5000
+#: Fillings that the search looks at for one sequence; it looks no further after so many exact ones.
+LOOKS, EXACT = 200, 3
 
 
 class WordEncoder:
@@ -55,22 +56,35 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in (e.ids for e in found)]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if not self.by_word:
-            yield from self._encode(texts)
-            return
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             # Words that come again move back from the older ones.
             self.known, self.older = {}, self.known
-        new = {word for words in split for word in words}.difference(self.known)
+        new = [word for word in words if word not in self.known]
         self.known |= {word: self.older[word] for word in new if word in self.older}
         unseen = [word for word in new if word not in self.older]
         for start in range(0, len(unseen), WORDS_AT_ONCE):
             some = unseen[start : start + WORDS_AT_ONCE]
             self.known.update(zip(some, self._encode(some), strict=True))
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        if not self.by_word:
+            yield from self._encode(texts.to_pylist())
+            return
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        place = words.indices.to_numpy()
+        encoded = self._encode_words(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        firsts, tokens = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(encoded), "<u4")
+        # The tokens of all texts in a row: for each word, as many places in ``tokens`` as it has.
+        size = sizes[place]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        found = tokens[np.repeat(firsts[place] - ends[:-1], size) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        for start, end in pairwise(bounds.tolist()):
+            yield found[start:end].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -95,8 +109,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, size: int = 4096
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, numbers, pieces = [], [], []
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            some = (texts[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
+            texts = batch.column(1).fill_null("")
+            some = (texts.slice(at, TEXTS_AT_ONCE) for at in range(0, len(texts), TEXTS_AT_ONCE))
             for row, ids in enumerate(chain.from_iterable(map(encoder(tokenizer_path).encode, some))):
                 ids += end
                 for number, at in enumerate(range(0, len(ids), width)):
@@ -178,9 +192,9 @@ def _dominated(filling: tuple[int, ...], waste: int, stock: Stock) -> bool:
 def fillings(stock: Stock, room: int, most_waste: int) -> list[tuple[int, ...]]:
     """Undominated ways to fill ``room``, the most wasteful first; at most LOOKS are looked at."""
     found: list[tuple[int, tuple[int, ...]]] = []
-    looks = LOOKS
+    looks, exact = LOOKS, 0
     open_ends = [((), room, room)]
-    while open_ends and looks:
+    while open_ends and looks and exact < EXACT:
         looks -= 1
         chosen, left, most = open_ends.pop()
         stock.take(chosen)
@@ -192,6 +206,7 @@ def fillings(stock: Stock, room: int, most_waste: int) -> list[tuple[int, ...]]:
             # It fills the room alone, so nothing else is better here.
             if left <= most and not _dominated((*chosen, left), 0, stock):
                 found.append((0, (*chosen, left)))
+                exact += 1
         else:
             further, n = [], stock.largest(min(left, most))
             while n >= 0 and len(further) < looks:
