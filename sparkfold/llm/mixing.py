@@ -44,9 +44,11 @@ def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = CYCLE) -> DataFram
     by_limit = Window.orderBy(F.col("most") / F.col("weight"), F.col("source").asc_nulls_last())
     before, after = by_limit.rowsBetween(Window.unboundedPreceding, -1), by_limit.rowsBetween(0, Window.unboundedFollowing)
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("most").over(before), F.lit(0))
-    levels = weighted.withColumn("candidate", left / F.sum("weight").over(after))
+    levels = weighted.withColumn("candidate", left / F.sum("weight").over(after)).withColumn(
+        "number", F.row_number().over(by_limit)
+    )
     fits = F.col("candidate") * F.col("weight") <= F.col("most")
-    level = F.coalesce(F.min_by("candidate", F.when(fits, F.col("most") / F.col("weight"))).over(everything), F.lit(0.0))
+    level = F.coalesce(F.min_by("candidate", F.when(fits, F.col("number"))).over(everything), F.lit(0.0))
     return levels.withColumn("level", level).select(
         "source",
         "source_size",

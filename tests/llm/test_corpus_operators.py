@@ -239,7 +239,7 @@ def water_level(sizes, weights, cap):
             fixed.add(i)
 
 
-@pytest.mark.parametrize("sizes", [[100, 100, 100], [5, 1000, 3000, 0, 20, 7], [1, 1, 100000], [9]])
+@pytest.mark.parametrize("sizes", [[100, 100, 100], [5, 1000, 3000, 0, 20, 7], [1, 1, 100000], [9], [100, 100, 100, 100], [100, 40, 20, 7], [50, 20, 10, 50, 20]])
 def test_source_targets(spark, sizes):
     names = [None if i == len(sizes) - 1 else f"s{i}" for i in range(len(sizes))]
     table = spark.createDataFrame(list(zip(names, sizes, strict=True)), "source string, source_size long")
