@@ -2,9 +2,11 @@
 as arrival order), a sink folder and a checkpoint folder, runs over everything
 available now, and returns the sink read back as a batch DataFrame.
 
-Late data: every job declares an event-time watermark whose delay covers the
-lateness the feed promises, so a row is judged only once all rows that can belong
-with it have arrived; results are emitted once, after the watermark passes them.
+Late data: jobs over sensor samples declare an event-time watermark whose delay covers
+the lateness the feed promises, so a row is judged only once all rows that can belong
+with it have arrived; results are emitted once, after the watermark passes them. Score
+smoothing, consensus labels and doorbell alerts take rows however late and correct what
+they have written (see ``replay``).
 """
 
 from __future__ import annotations
@@ -21,10 +23,14 @@ from sparkfold.operators import vectors as vec
 from sparkfold.operators.signals import moments
 from sparkfold.plans.score_jobs import READING_VALUES, reading
 from sparkfold.sources.tables import SCHEMAS
+from sparkfold.streaming import replay
 from sparkfold.streaming.core import keep_after_watermark, ordered_release, read_stream, run_batches, run_to_sink
 
 SENSOR_DELAY = "7 hours"
-SCORE_DELAY = "15 minutes"
+#: Time that is evaluated again as a whole when a late window or frame falls in it.
+CHUNK_SECONDS, FRAME_CHUNK_SECONDS = 300, 3600
+#: A timer set so long ago that its time is up for any frame.
+EXPIRED = -(2**62)
 
 
 def telemetry(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -68,30 +74,22 @@ def window_stats(spark: SparkSession, source: str, sink: str, checkpoint: str, s
     return spark.read.parquet(sink)
 
 
-_SMOOTHED = T.StructType([T.StructField("score_id", T.LongType()), T.StructField("device_id", T.StringType()),
-                          T.StructField("window_end", T.TimestampType()),
-                          T.StructField("smoothed", T.ArrayType(T.DoubleType()))])
-
-
 def score_smoothing(spark: SparkSession, source: str, sink: str, checkpoint: str, n: int = 2) -> DataFrame:
-    """Moving average of classifier scores per device with a fixed divisor ``n``,
-    the last ``n - 1`` windows carried as state between micro-batches."""
-    width = len(MOTION_LABELS)
-    s = read_stream(spark, source, SCHEMAS["window_scores"]).withWatermark("window_end", SCORE_DELAY)
+    """Moving average of classifier scores per device with a fixed divisor ``n``. Windows may arrive in
+    any order, however late and more than once; the averages that one changes are corrected."""
 
-    def step(history, row):
-        window = history + [[float(v) for v in row["scores"]]]
-        smoothed = [sum(w[j] for w in window) / n for j in range(width)]
-        return [(row["score_id"], row["device_id"], row["window_end"], smoothed)], window[-(n - 1):] if n > 1 else []
+    def smooth(rows, carry, end):
+        window, results = carry or [], []
+        for t, number, scores in rows:
+            window = [*window, scores][-n:]
+            results.append((number, t, [sum(map(float, values)) / n for values in zip(*window, strict=True)]))
+        return results, window[1 - n :] if n > 1 else []
 
-    out = ordered_release(s, "device_id", "window_end", "score_id", ["scores"], step, _SMOOTHED, list)
-    run_to_sink(out, sink, checkpoint)
-    return spark.read.parquet(sink)
-
-
-_LABELS = T.StructType([T.StructField("score_id", T.LongType()), T.StructField("device_id", T.StringType()),
-                        T.StructField("window_end", T.TimestampType()), T.StructField("reading", T.StringType()),
-                        T.StructField("label", T.StringType())])
+    s = read_stream(spark, source, SCHEMAS["window_scores"])
+    replay.run(s, "device_id", "window_end", "score_id", {"scores": "array<float>"}, smooth, "array<array<float>>",
+               "score_id: bigint, t: bigint, smoothed: array<double>", CHUNK_SECONDS, sink, checkpoint)
+    return replay.current(spark, sink, "score_id", F.col("key").alias("device_id"),
+                          F.timestamp_micros("t").alias("window_end"), "smoothed")
 
 
 def vote(history: list[str], n: int, min_same: int, default: str = "uncertain") -> str:
@@ -103,17 +101,22 @@ def vote(history: list[str], n: int, min_same: int, default: str = "uncertain")
 
 def consensus_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, n: int = 10,
                      min_same: int = 7) -> DataFrame:
-    """Consensus labels per device over the last ``n`` readings, carried as state."""
-    s = read_stream(spark, source, SCHEMAS["window_scores"]).withWatermark("window_end", SCORE_DELAY)
-    s = s.withColumn("reading", reading(F.col("scores"), F.col("anomaly")))
+    """Consensus labels per device over the last ``n`` readings. Windows may arrive in any order,
+    however late and more than once; the labels that one changes are corrected."""
 
-    def step(history, row):
-        h = (history + [row["reading"]])[-n:]
-        return [(row["score_id"], row["device_id"], row["window_end"], row["reading"], vote(h, n, min_same))], h
+    def label(rows, carry, end):
+        history, results = carry or [], []
+        for t, number, read in rows:
+            history = [*history, read][-n:]
+            results.append((number, t, read, vote(history, n, min_same)))
+        return results, history[1 - n :] if n > 1 else []
 
-    out = ordered_release(s, "device_id", "window_end", "score_id", ["reading"], step, _LABELS, list)
-    run_to_sink(out, sink, checkpoint)
-    return spark.read.parquet(sink)
+    s = read_stream(spark, source, SCHEMAS["window_scores"])
+    s = s.withColumn("reading", reading(F.col("scores"), F.col("anomaly")))
+    replay.run(s, "device_id", "window_end", "score_id", {"reading": "string"}, label, "array<string>",
+               "score_id: bigint, t: bigint, reading: string, label: string", CHUNK_SECONDS, sink, checkpoint)
+    return replay.current(spark, sink, "score_id", F.col("key").alias("device_id"),
+                          F.timestamp_micros("t").alias("window_end"), "reading", "label")
 
 
 _FRAMES = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("metric", T.StringType()),
@@ -231,27 +234,25 @@ def continuous_classification(spark: SparkSession, source: str, sink: str, check
     return spark.read.parquet(sink)
 
 
-_ALERTS = T.StructType([T.StructField("camera_id", T.StringType()), T.StructField("frame_id", T.LongType()),
-                        T.StructField("ts", T.TimestampType()), T.StructField("person_score", T.IntegerType())])
-
-
 def doorbell(spark: SparkSession, source: str, sink: str, checkpoint: str, threshold: int = 240,
-             hold_seconds: float = 5.0, delay: str = "40 days") -> DataFrame:
-    """Cooldown alerts per camera as a stream: frames are released per camera in
-    ``(ts, frame_id)`` order once the watermark passes them, and the camera's timer
-    is the checkpointed state, so a restart neither repeats nor loses an alert. No frame
-    is dropped as late within ``delay``; a shorter one gives alerts sooner."""
+             hold_seconds: float = 5.0) -> DataFrame:
+    """Cooldown alerts per camera as a stream: an alert is written with the batch that brings its frame.
+    The camera's timer is saved with each hour of frames, so a late frame replays its own hour and only
+    as many after it as the timer changes; alerts that no longer hold are withdrawn."""
     hold = int(hold_seconds * 1_000_000)
-    s = read_stream(spark, source, SCHEMAS["camera_frames"]).withWatermark("ts", delay)
-    s = keep_after_watermark(s, F.col("person_score").isNotNull(), "ts")
-
-    def step(timer, row):
-        t = row["ts"]
-        timer = t if timer is None else timer
-        if row["person_score"] > threshold and t - timer >= hold:
-            return [(row["camera_id"], row["frame_id"], t, int(row["person_score"]))], None
-        return [], timer
 
-    out = ordered_release(s, "camera_id", "ts", "frame_id", ["person_score"], step, _ALERTS, lambda: None)
-    run_to_sink(out, sink, checkpoint)
-    return spark.read.parquet(sink)
+    def watch(rows, timer, end):
+        results = []
+        for t, number, score in rows:
+            timer = t if timer is None else timer
+            if score > threshold and t - timer >= hold:
+                results.append((number, t, score))
+                timer = None
+        # Once the time is up for every later frame, it doesn't matter when the timer was set.
+        return results, EXPIRED if timer is not None and timer <= end - hold else timer
+
+    s = read_stream(spark, source, SCHEMAS["camera_frames"]).where("person_score is not null")
+    replay.run(s, "camera_id", "ts", "frame_id", {"person_score": "int"}, watch, "bigint",
+               "frame_id: bigint, t: bigint, person_score: int", FRAME_CHUNK_SECONDS, sink, checkpoint)
+    return replay.current(spark, sink, F.col("key").alias("camera_id"), "frame_id",
+                          F.timestamp_micros("t").alias("ts"), "person_score")
