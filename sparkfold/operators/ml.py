@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparkfold.operators.sequence import with_position
 from sparkfold.operators.text import token_array
+from sparkfold.session import stored
 
 # Decision thresholds 0.02, 0.03, ..., 0.99 of the admission sweep.
 SWEEP_THRESHOLDS = tuple(round(0.02 + 0.01 * i, 2) for i in range(98))
@@ -52,6 +53,60 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+def cross_validate(cells: DataFrame, rows: DataFrame, folds: int, epochs: int = 10,
+                   l2: float = 0.01) -> tuple[list[float], list[float]]:
+    """Held-out and training accuracy per fold of an L2-penalized logistic model on sparse rows.
+
+    ``cells`` is the matrix ``(row, term, value)`` with values of at least 0; ``rows`` has ``row``,
+    ``y`` (0 or 1) and ``fold``. All folds train at once: the weights are a table with one row per
+    term and an array over the folds, so each epoch is one pass over the matrix, and the driver only
+    holds one intercept per fold. An epoch moves every weight to the minimum of a parabola that lies
+    above the loss, so the loss never rises.
+    """
+    def each(value) -> Column:
+        return F.array(*[value(k) for k in range(folds)])
+
+    def sums(column: str) -> Column:
+        return each(lambda k: F.sum(F.col("value") * F.get(column, k))).alias(column)
+
+    sizes = cells.groupBy("row").agg((F.sum("value") + 1).alias("size"))
+    rows = stored(rows.join(sizes, "row", "left").fillna(1.0, ["size"]), "fold-rows")
+    per_fold = {r.fold: (r.n, r.size) for r in rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).collect()}
+    n_all, size_all = (sum(part[i] for part in per_fold.values()) for i in (0, 1))
+    trained = [n_all - per_fold.get(k, (0, 0))[0] for k in range(folds)]
+    curve = [(size_all - per_fold.get(k, (0, 0))[1]) / 4 for k in range(folds)]
+    intercept = [0.0] * folds
+
+    # The parabola's curvature for each term and fold, times the number of training rows.
+    bends = each(lambda k: F.sum(F.when(F.col("fold") != k, F.col("value") * F.col("size") / 4).otherwise(0.0)))
+    weights = cells.join(rows.select("row", "fold", "size"), "row").groupBy("term").agg(bends.alias("bend"))
+    weights = stored(weights.withColumn("weight", each(lambda k: F.lit(0.0))), "fold-weights")
+
+    def margins() -> DataFrame:
+        """Each row with its distance to every fold's decision boundary."""
+        found = cells.join(weights, "term").groupBy("row").agg(sums("weight"))
+        start = F.array(*map(F.lit, intercept))
+        z = F.coalesce(F.zip_with("weight", start, lambda w, b: w + b), start)
+        return rows.join(found, "row", "left").withColumn("z", z)
+
+    for _ in range(epochs):
+        error = each(lambda k: F.when(F.col("fold") != k, sigmoid(F.get("z", k)) - F.col("y")).otherwise(0.0))
+        totals = Observation()
+        observed = [F.sum(F.get("error", k)).alias(f"fold_{k}") for k in range(folds)]
+        errors = stored(margins().select("row", error.alias("error")).observe(totals, *observed), "fold-errors")
+        gradient = cells.join(errors, "row").groupBy("term").agg(sums("error"))
+        moved = each(lambda k: F.get("weight", k) - (F.get("error", k) + l2 * trained[k] * F.get("weight", k))
+                     / (F.get("bend", k) + l2 * trained[k]))
+        weights = stored(weights.join(gradient, "term").select("term", "bend", moved.alias("weight")), "fold-weights")
+        intercept = [b - (totals.get[f"fold_{k}"] or 0.0) / curve[k] if curve[k] else b for k, b in enumerate(intercept)]
+
+    hits = margins().select("fold", each(lambda k: ((F.get("z", k) > 0) == (F.col("y") == 1)).cast("double")).alias("hit"))
+    held = [F.avg(F.when(F.col("fold") == k, F.get("hit", k))) for k in range(folds)]
+    own = [F.avg(F.when(F.col("fold") != k, F.get("hit", k))) for k in range(folds)]
+    accuracy = hits.agg(*held, *own).first()
+    return list(accuracy[:folds]), list(accuracy[folds:])
+
+
 def confusion_metrics(df: DataFrame, label: str, prediction: str, positive=1,
                       group: Sequence[str] = ()) -> DataFrame:
     """Confusion counts, accuracy, precision and recall, per ``group``."""

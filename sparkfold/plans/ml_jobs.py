@@ -8,8 +8,9 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from sparkfold.operators import ml
 from sparkfold.operators.sets import quarantine
 from sparkfold.operators.text import token_array
 from sparkfold.sources.messages import read_labeled_text
-from sparkfold.session import work_dir
+from sparkfold.session import stored, work_dir
 from sparkfold.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,47 +49,66 @@ def bag_of_words(spark: SparkSession, tables_dir: str, binary: bool = False) ->
 
 
 def cross_validate_text(messages: DataFrame, folds: int = 20, epochs: int = 10,
-                        l2: float = 0.01, seed: int = 42, parallelism: int = 8) -> DataFrame:
+                        l2: float = 0.01, seed: int = 42) -> DataFrame:
     """Mean train and test accuracy of an L2 logistic model over ``folds`` folds."""
     spark = messages.sparkSession
-    bow = ml.bag_of_words(messages, key="line_id", col="text")
-    sizes = bow.agg(F.count_distinct("term_id").alias("n_features"), F.count(F.lit(1)).alias("nnz")).first()
+    cells = ml.bag_of_words(messages, key="line_id", col="text").select(
+        F.col("line_id").alias("row"), F.col("term_id").alias("term"), "value")
+    cells = stored(cells, "message-terms")
+    sizes = cells.agg(F.count_distinct("term").alias("n_features"), F.count(F.lit(1)).alias("nnz")).first()
     n_rows = messages.count()
     print(f"messages: {n_rows} rows, {sizes.n_features} features, {sizes.nnz} non-zeros")
-    docs = messages.select("line_id", F.col("y").cast("double").alias("label"),
-                           token_array(F.col("text"), "whitespace").alias("tokens"))
-    # the whole vocabulary is kept: the size limit is the number of distinct tokens
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0,
-                                 vocabSize=max(1, int(sizes.n_features))).fit(docs)
-    data = ml.assign_folds(vectorizer.transform(docs), "line_id", folds, seed).select(
-        "fold", "label", "features").persist()
-    try:
-        started = time.perf_counter()
-
-        def fold(k: int) -> tuple[float, float]:
-            model = LogisticRegression(maxIter=epochs, regParam=l2, elasticNetParam=0.0).fit(
-                data.filter(F.col("fold") != k))
-            hit = (F.col("prediction") == F.col("label")).cast("double")
-            acc = model.transform(data).groupBy((F.col("fold") == k).alias("held_out")).agg(
-                F.avg(hit).alias("acc")).collect()
-            by = {r.held_out: r.acc for r in acc}
-            return by[True], by[False]
-
-        # folds are independent Spark jobs; submitting a few at once keeps the cluster busy
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(fold, range(folds)))
-        test_acc = [t for t, _ in results]
-        train_acc = [t for _, t in results]
-        print(f"training took {time.perf_counter() - started:.1f} s; "
-              f"test accuracy {sum(test_acc) / folds:.4f}, train accuracy {sum(train_acc) / folds:.4f}")
-    finally:
-        data.unpersist()
+    started = time.perf_counter()
+    rows = ml.assign_folds(messages.select("line_id", "y"), "line_id", folds, seed)
+    test_acc, train_acc = ml.cross_validate(cells, rows.withColumnRenamed("line_id", "row"), folds, epochs, l2)
+    # A fold is empty when there are fewer messages than folds.
+    test, train = (sum(filled) / len(filled) if (filled := [a for a in found if a is not None]) else None
+                   for found in (test_acc, train_acc))
+    print(f"training took {time.perf_counter() - started:.1f} s; test accuracy {test}, train accuracy {train}")
     return spark.createDataFrame(
-        [(n_rows, sizes.n_features, sizes.nnz, folds, sum(test_acc) / folds, sum(train_acc) / folds)],
+        [(n_rows, sizes.n_features, sizes.nnz, folds, test, train)],
         "n_rows long, n_features long, nnz long, folds int, test_accuracy double, train_accuracy double",
     )
 
 
+def _vectors(rows: DataFrame, cells: DataFrame, size: int) -> DataFrame:
+    """``rows`` with ``features``: the sparse vector of each line's terms (empty without any)."""
+    by_term = F.array_sort(F.collect_list(F.struct("term_id", "value")))
+    found = cells.groupBy("line_id").agg(by_term.alias("terms"))
+    vector = F.udf(lambda terms: Vectors.sparse(size, terms or []), VectorUDT())
+    return rows.join(found, "line_id", "left").withColumn("features", vector("terms")).drop("terms")
+
+
+def filter_spam(labelled: DataFrame, unlabelled: DataFrame, l2: float = 0.01) -> DataFrame:
+    """Train on ``labelled`` (line_id, text, y: spam 0, ham 1) and decide for each row of ``unlabelled``
+    (line_id, given, text): p_spam and label. Tokens unseen in training add nothing."""
+    bag = stored(ml.bag_of_words(labelled, key="line_id", col="text"), "message-terms")
+    vocabulary = bag.select("token", "term_id").distinct()
+    size = (vocabulary.agg(F.max("term_id")).first()[0] or 0) + 1
+    train = _vectors(labelled.select("line_id", (1.0 - F.col("y")).alias("label")), bag, size).persist()
+    try:
+        model = LogisticRegression(regParam=l2, standardization=False, maxIter=1000, tol=1e-10).fit(train)
+    finally:
+        train.unpersist()
+    tokens = unlabelled.select("line_id", F.explode(token_array(F.col("text"), "whitespace")).alias("token"))
+    known = tokens.join(vocabulary, "token").groupBy("line_id", "term_id").agg(F.count(F.lit(1)).cast("double").alias("value"))
+    scored = model.transform(_vectors(unlabelled, known, size))
+    return scored.select("line_id", "given", vector_to_array("probability")[1].alias("p_spam")).withColumn(
+        "label", F.when(F.col("p_spam") >= 0.5, "spam").otherwise("ham"))
+
+
+def spam_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spam or ham for every message that arrived without a usable label."""
+    valid, rejects = read_labeled_text(read_table(spark, tables_dir, "message_lines"))
+    has_tab = F.instr("line", "\t") > 0
+    unlabelled = rejects.select(
+        "line_id",
+        F.when(has_tab, F.substring_index("line", "\t", 1)).alias("given"),
+        F.expr("substr(line, instr(line, '\t') + 1)").alias("text"),
+    )
+    return filter_spam(valid, unlabelled)
+
+
 def spam_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid = read_labeled_messages(spark, tables_dir, quarantine_dir=work_dir(spark, "spam-quarantine"))
     return cross_validate_text(valid)
