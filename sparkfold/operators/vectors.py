@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkfold.functions.vectors import as_double, l2_normalize, mean_of, norm
+from sparkfold.functions.vectors import as_double, l2_normalize, mean_of
 from sparkfold.operators.sequence import with_position
 from sparkfold.session import cut_lineage
 
@@ -83,44 +83,67 @@ def prune_gallery(gallery: DataFrame, mode: str = "capacity", capacity: int = 7,
     return gallery.join(doomed, ["camera_id", "person", "enrolled_seq"], "left_anti")
 
 
-def _blocks(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
-            block: int = BLOCK, by_norm: str | None = None) -> DataFrame:
-    """Cut each group into blocks of about ``block`` rows; one row per block with
-    ``ids``, one array per column in ``cols``, and the block's norm range.
+def _pivots(df: DataFrame, key: str, space: str, count: int) -> np.ndarray:
+    """The origin and up to ``count`` vectors of the table, one from each of as many parts of it."""
+    part = F.pmod(F.xxhash64(F.lit(1), key), F.lit(max(count, 1)))
+    chosen = df.groupBy(part.alias("part")).agg(F.min_by(space, F.xxhash64(key)).alias("pivot")).orderBy("part").collect()
+    found = np.array([row["pivot"] for row in chosen], dtype=np.float64)
+    return np.vstack([np.zeros(found.shape[1:]), found[:count]]) if len(found) else found
+
+
+def _with_away(df: DataFrame, space: str, pivots: np.ndarray) -> DataFrame:
+    """Add ``away``: each vector's distances to the pivots, the first of which is its length."""
+    @F.pandas_udf("array<double>")
+    def distances(vectors: pd.Series) -> pd.Series:
+        v = _stack(vectors)
+        squares = (v * v).sum(1)[:, None] + (pivots * pivots).sum(1)[None, :] - 2 * v @ pivots.T
+        return pd.Series(list(np.sqrt(np.maximum(squares, 0.0))))
+
+    return df.withColumn("away", distances(space))
+
 
-    Blocks are hash blocks, or with ``by_norm`` consecutive runs of rows sorted by
-    that norm column (numbered with bucketed prefix sums), so a block covers a
-    narrow range of lengths and whole block pairs can be ruled out by norm bounds.
+def _blocks(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
+            pivots: int | None = None, block: int | None = None) -> DataFrame:
+    """Cut each group into blocks of about BLOCK rows; one row per block with ``ids``,
+    one array per column in ``cols``, and with ``pivots`` the block's least and greatest
+    distance to each of them, ``lo`` and ``hi``.
+
+    Blocks are hash blocks, or with ``pivots`` consecutive runs of rows sorted by their
+    nearest pivot and the distance to it (numbered with bucketed prefix sums). A block then
+    covers a narrow range of places, and whole block pairs can be ruled out.
     """
-    group = list(group)
+    group, block = list(group), block or BLOCK
     if group:
         sizes = df.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / block).alias("_nb"))
         tagged = df.join(sizes, group)
     else:
         tagged = df.withColumn("_nb", F.lit(max(1, -(-df.count() // block))))
-    if by_norm is None:
+    ranges = []
+    if pivots is None:
         tagged = tagged.withColumn("blk", F.pmod(F.xxhash64(F.col(key)), F.col("_nb")))
-        norm_lo = norm_hi = F.lit(0.0)
     else:
-        keys = group or ["_nb"]
-        tagged = with_position(tagged, keys, [F.col(by_norm), F.col(key)], F.floor(F.col(by_norm) * 64),
+        near = F.array_min("away")
+        tagged = tagged.withColumn("_cell", F.array_position("away", near)).withColumn("_near", near)
+        bucket = F.col("_cell") * (1 << 30) + F.least(F.floor(F.col("_near") * 64), F.lit((1 << 30) - 1))
+        tagged = with_position(tagged, group or ["_nb"], [F.col("_cell"), F.col("_near"), F.col(key)], bucket,
                                pos="_p").withColumn("blk", F.floor(F.col("_p") / block))
-        norm_lo, norm_hi = F.min(by_norm), F.max(by_norm)
+        ranges = [F.array(*[f(F.get("away", k)) for k in range(pivots)]).alias(name)
+                  for f, name in ((F.min, "lo"), (F.max, "hi"))]
     return tagged.groupBy(*group, "blk", "_nb").agg(
-        F.collect_list(key).alias("ids"), *[F.collect_list(c).alias(c) for c in cols],
-        norm_lo.alias("lo"), norm_hi.alias("hi"))
+        F.collect_list(key).alias("ids"), *[F.collect_list(c).alias(c) for c in cols], *ranges)
 
 
 def _block_pairs(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[str],
-                 by_norm: str | None = None, keep=None) -> DataFrame:
+                 pivots: int | None = None, keep=None) -> DataFrame:
     """Pairs of blocks (a, b) with a.blk <= b.blk inside each group;
-    ``keep(lo_a, hi_a, lo_b, hi_b)`` drops block pairs that norm bounds prove cannot
-    hold a passing pair. Block numbers and norm ranges are paired first, and only the
-    pairs that stay are joined with the vectors."""
+    ``keep(lo_a, hi_a, lo_b, hi_b)`` drops block pairs that their distances to the pivots
+    prove cannot hold a passing pair. Block numbers and ranges are paired first, and only
+    the pairs that stay are joined with the vectors."""
     group = list(group)
-    blocks = cut_lineage(_blocks(df, group, key, cols, by_norm=by_norm))
-    ranges = blocks.select(*group, "blk", "_nb", "lo", "hi")
-    partners = ranges.select(*group, F.col("blk").alias("pblk"), F.col("lo").alias("lo_b"), F.col("hi").alias("hi_b"))
+    blocks = cut_lineage(_blocks(df, group, key, cols, pivots))
+    bounds = [] if keep is None else ["lo", "hi"]
+    ranges = blocks.select(*group, "blk", "_nb", *bounds)
+    partners = ranges.select(*group, F.col("blk").alias("pblk"), *[F.col(c).alias(f"{c}_b") for c in bounds])
     pairs = ranges.withColumn("pblk", F.explode(F.sequence(F.col("blk"), F.col("_nb") - 1))).join(
         partners, [*group, "pblk"])
     if keep is not None:
@@ -133,6 +156,16 @@ def _block_pairs(df: DataFrame, group: Sequence[str], key: str, cols: Sequence[s
     return pairs.withColumn("same", F.col("blk") == F.col("pblk")).drop(*group, "blk", "pblk")
 
 
+def _within(radius: float):
+    """Keeps block pairs that may hold two vectors at most ``radius`` apart: by the triangle
+    inequality, these are equally far from every pivot, give or take ``radius``."""
+    def keep(lo_a, hi_a, lo_b, hi_b):
+        gaps = F.zip_with(F.zip_with(lo_b, hi_a, lambda lo, hi: lo - hi),
+                          F.zip_with(lo_a, hi_b, lambda lo, hi: lo - hi), lambda a, b: F.greatest(a, b))
+        return F.array_max(gaps) <= F.lit(float(radius)) + ROUNDING * (F.get(hi_a, 0) + F.get(hi_b, 0))
+    return keep
+
+
 def _emit(ids_a, ids_b, values, same, keep):
     ia = np.asarray(ids_a, dtype=np.int64)
     ib = np.asarray(ids_b, dtype=np.int64)
@@ -148,12 +181,20 @@ def _stack(arrays) -> np.ndarray:
 
 
 def _pair_join(df: DataFrame, group: Sequence[str], key: str, col: str, metric_fn, out: str,
-               keep=None) -> DataFrame:
-    if keep is None:
-        pairs = _block_pairs(df.select(*group, key, col), group, key, [col])
-    else:
-        normed = df.select(*group, key, col).withColumn("_norm", norm(F.col(col)))
-        pairs = _block_pairs(normed, group, key, [col], by_norm="_norm", keep=keep)
+               keep=None, radius=None, space: str | None = None) -> DataFrame:
+    """Compare all pairs of a group but those that ``keep`` or ``radius`` rule out.
+
+    ``radius(n)`` is the Euclidean distance that passing vectors of n elements can have at
+    most, measured in the column ``space``.
+    """
+    columns = dict.fromkeys([*group, key, col, space or col])
+    rows, count = df.select(*columns), None
+    if keep or radius:
+        pivots = _pivots(rows, key, space or col, PIVOTS if radius else 0)
+        if len(pivots):
+            count, rows = len(pivots), _with_away(rows, space or col, pivots)
+            keep = _within(radius(pivots.shape[1])) if radius else keep
+    pairs = _block_pairs(rows, group, key, [col], count, keep if count else None)
 
     def run(batches):
         for pdf in batches:
@@ -170,8 +211,10 @@ def _pair_join(df: DataFrame, group: Sequence[str], key: str, col: str, metric_f
     return pairs.mapInPandas(run, f"a_id long, b_id long, {out} double")
 
 
-#: Relative error allowed for in block norms, so that no pair exactly at a bound is pruned.
+#: Relative error allowed for in distances to pivots, so that no pair exactly at a bound is pruned.
 ROUNDING = 1e-6
+#: Vectors of the table that all vectors are compared with, to tell which blocks lie far apart.
+PIVOTS = 31
 
 SIMILARITY_METRICS = ("cosine", "dot", "sq_distance")
 
@@ -193,12 +236,14 @@ def similarity_join(vectors: DataFrame, metric: str = "cosine", bound: float = 0
         v = a @ b.T
         return v, v >= bound
 
-    keep = None
     if metric == "dot":
         # a . b <= |a| |b|: a block pair whose largest norms cannot reach the bound holds no pair
         def keep(lo_a, hi_a, lo_b, hi_b):
-            return hi_a * hi_b * (1 + ROUNDING) >= F.lit(float(bound))
-    return _pair_join(base, group, key, col, fn, "value", keep)
+            return F.get(hi_a, 0) * F.get(hi_b, 0) * (1 + ROUNDING) >= F.lit(float(bound))
+        return _pair_join(base, group, key, col, fn, "value", keep)
+    # between unit vectors, the squared distance is 2 - 2 * cosine
+    squared = max(2 - 2 * bound if metric == "cosine" else bound, 0.0)
+    return _pair_join(base, group, key, col, fn, "value", radius=lambda n: squared ** 0.5)
 
 
 DISTANCE_METRICS = ("euclidean", "cityblock", "chebyshev", "minkowski", "cosine",
@@ -259,18 +304,13 @@ def distance_join(vectors: DataFrame, metric: str = "euclidean", bound: float =
         d = _row_distances(a, b, metric, p)
         return d, d <= bound
 
-    keep = None
-    if metric in ("euclidean", "cityblock") or (metric == "minkowski" and 1.0 <= p <= 2.0):
-        # these distances are at least the Euclidean one, which is at least the gap between norms
-        keep = _norm_gap_within(bound)
-    return _pair_join(base, group, key, vec, fn, "distance", keep)
-
-
-def _norm_gap_within(bound: float):
-    def keep(lo_a, hi_a, lo_b, hi_b):
-        gap = F.greatest(lo_b - hi_a, lo_a - hi_b, F.lit(0.0))
-        return gap <= F.lit(float(bound)) + ROUNDING * (hi_a + hi_b)
-    return keep
+    if metric == "cosine" and bound >= 0:
+        return _pair_join(usable(vectors, vec), group, key, vec, fn, "distance",
+                          radius=lambda n: (2 * bound) ** 0.5, space="unit")
+    # How far apart in Euclidean terms n elements can be at a distance of 1.
+    reach = {"euclidean": lambda n: 1.0, "cityblock": lambda n: 1.0, "chebyshev": lambda n: n ** 0.5,
+             "minkowski": (lambda n: n ** max(0.5 - 1 / p, 0.0)) if p >= 1 else None}.get(metric)
+    return _pair_join(base, group, key, vec, fn, "distance", radius=reach and (lambda n: bound * reach(n)))
 
 
 BINARY_METRICS = ("hamming", "jaccard", "dice", "kulsinski", "rogerstanimoto", "sokalmichener",

@@ -121,3 +121,50 @@ def test_norm_pruned_joins_match_brute_force(spark, monkeypatch, metric, bound):
     want_dot = {(a[0], b[0]) for a in rows for b in rows
                 if a[1] == b[1] and a[0] < b[0] and float(np.dot(a[4], b[4])) >= 4.0}
     assert dots == want_dot
+
+
+def _clustered(spark, n=160, people=8):
+    """Vectors near a few directions, of different lengths, some equal."""
+    rng = np.random.default_rng(12)
+    centres = rng.normal(size=(people, 24))
+    points = np.array([(centres[i % people] + rng.normal(size=24) * 0.05) * rng.choice([1.0, 2.0]) for i in range(n)])
+    points[1] = points[1 + people]
+    rows = [(i, f"c{i % 3 // 2}", None, None, p.tolist()) for i, p in enumerate(points)]
+    schema = "vec_id long, camera_id string, person string, captured_at timestamp, vector array<double>"
+    return points, [r[1] for r in rows], spark.createDataFrame(rows, schema)
+
+
+PIVOT_CASES = [("similarity", "cosine", 0.97), ("similarity", "sq_distance", 0.05), ("similarity", "dot", 80.0),
+               ("distance", "euclidean", 0.4), ("distance", "cityblock", 1.6), ("distance", "chebyshev", 0.15),
+               ("distance", "minkowski", 0.3), ("distance", "cosine", 0.002)]
+
+
+@pytest.mark.parametrize("kind,metric,bound", PIVOT_CASES)
+def test_joins_that_skip_blocks_match_brute_force(spark, monkeypatch, kind, metric, bound):
+    monkeypatch.setattr(vec, "BLOCK", 5)
+    points, cameras, faces = _clustered(spark)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    gap = np.abs(points[:, None] - points[None])
+    value = {
+        ("similarity", "cosine"): unit @ unit.T, ("similarity", "dot"): points @ points.T,
+        ("similarity", "sq_distance"): ((unit[:, None] - unit[None]) ** 2).sum(2),
+        ("distance", "euclidean"): np.sqrt((gap ** 2).sum(2)), ("distance", "cityblock"): gap.sum(2),
+        ("distance", "chebyshev"): gap.max(2), ("distance", "minkowski"): (gap ** 3).sum(2) ** (1 / 3),
+        ("distance", "cosine"): 1 - unit @ unit.T,
+    }[kind, metric]
+    near = value >= bound if metric == "dot" or (kind, metric) == ("similarity", "cosine") else value <= bound
+    want = {(a, b) for a in range(len(points)) for b in range(a + 1, len(points)) if near[a, b] and cameras[a] == cameras[b]}
+    join = vec.similarity_join if kind == "similarity" else vec.distance_join
+    assert {(r.a_id, r.b_id) for r in join(faces, metric, bound).collect()} == want and want
+
+
+def test_most_blocks_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(vec, "BLOCK", 5)
+    _, _, faces = _clustered(spark, n=320)  # eight blocks for each direction
+    compared = []
+    pairs = vec._block_pairs
+    monkeypatch.setattr(vec, "_block_pairs", lambda *a: compared.append(pairs(*a)) or compared[-1])
+    vec.similarity_join(faces, "cosine", 0.97, group=())
+    vec.distance_join(faces, "canberra", 1.0, group=())  # no bound is known for this one: it compares all blocks
+    few, all_pairs = (frame.count() for frame in compared)
+    assert few * 3 < all_pairs
