@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.operators.sequence import with_position
@@ -91,14 +91,13 @@ def cross_validate(cells: DataFrame, rows: DataFrame, folds: int, epochs: int =
 
     for _ in range(epochs):
         error = each(lambda k: F.when(F.col("fold") != k, sigmoid(F.get("z", k)) - F.col("y")).otherwise(0.0))
-        totals = Observation()
-        observed = [F.sum(F.get("error", k)).alias(f"fold_{k}") for k in range(folds)]
-        errors = stored(margins().select("row", error.alias("error")).observe(totals, *observed), "fold-errors")
+        errors = stored(margins().select("row", error.alias("error")), "fold-errors")
+        totals = errors.agg(*[F.sum(F.get("error", k)) for k in range(folds)]).first()
         gradient = cells.join(errors, "row").groupBy("term").agg(sums("error"))
         moved = each(lambda k: F.get("weight", k) - (F.get("error", k) + l2 * trained[k] * F.get("weight", k))
                      / (F.get("bend", k) + l2 * trained[k]))
         weights = stored(weights.join(gradient, "term").select("term", "bend", moved.alias("weight")), "fold-weights")
-        intercept = [b - (totals.get[f"fold_{k}"] or 0.0) / curve[k] if curve[k] else b for k, b in enumerate(intercept)]
+        intercept = [b - (total or 0.0) / c if c else b for b, total, c in zip(intercept, totals, curve, strict=True)]
 
     hits = margins().select("fold", each(lambda k: ((F.get("z", k) > 0) == (F.col("y") == 1)).cast("double")).alias("hit"))
     held = [F.avg(F.when(F.col("fold") == k, F.get("hit", k))) for k in range(folds)]
