@@ -5,8 +5,13 @@ SimHash fingerprints; fingerprints are cut into ``MAX_BITS + 1`` blocks, and as
 MAX_BITS bits agree in at least one block, a join on the blocks finds all of them. What it finds is
 then verified by the exact similarity of the five-word shingles, weighted by how often they occur.
 
-A window can only pass if it shares most shingles with the item, so only windows around a shared
-shingle are fingerprinted, and looking at every few shingles of a document is enough to find one.
+Similarity ignores the order of the shingles, so an item whose parts were moved around is found too.
+Only windows that can pass are fingerprinted, which loses none:
+
+* Of a similar window's shingles, 8 in 9 stand in the item. So a text without a shared shingle among
+  every few of its own has no similar window, and neither has a window with too few shared ones.
+* Moving a window forward to its first shared shingle never makes it less similar. So it's enough to
+  look at windows that start with one.
 """
 
 from __future__ import annotations
@@ -22,8 +27,8 @@ SHINGLE = 5
 MIN_SIMILARITY = 0.8
 
 #: Fingerprint distance up to which windows are verified. At a similarity of 0.8, 64-bit
-#: fingerprints differ in about 10 bits, with a standard deviation of 3.
-MAX_BITS = 15
+#: fingerprints differ in about 10 bits, with a standard deviation of 3: one in 2,000 is further apart.
+MAX_BITS = 19
 BITS = 64
 
 
@@ -68,9 +73,9 @@ def _blocks(fingerprint: Column) -> Column:
     )
 
 
-def _unshared(n_shingles: Column) -> Column:
-    """How many shingles of a window can be missing in an item that it is similar to."""
-    return F.floor(n_shingles * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)).cast("int")
+def _fewest_shared(n: Column, size: Column) -> Column:
+    """How many shingles a window of ``size`` must share with a similar item of ``n``."""
+    return F.ceil((n + size) * (MIN_SIMILARITY / (1 + MIN_SIMILARITY)) - 1e-9).cast("int")
 
 
 def _step(fewest: int) -> int:
@@ -111,32 +116,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _windows(docs: DataFrame, items: DataFrame, step: int) -> DataFrame:
-    """Item-sized windows that share a shingle with an item: key, start, n, s, fp."""
-    places = items.select("n", F.posexplode("s").alias("offset", "h")).distinct()
-    sampled = docs.select(
-        content_key(F.col("text")).alias("key"),
-        F.posexplode(shingles(lower_words(F.col("text")), step)).alias("i", "h"),
-    )
-    slack = _unshared(F.col("n"))
-    start = F.col("i") * step - F.col("offset") + 1
-    spans = sampled.join(places, "h").select(
-        "key", "n", F.explode(F.sequence(start - slack, start + slack)).alias("start")
-    )
-    spans = spans.select("key", F.struct(F.greatest("start", F.lit(1)).alias("start"), "n").alias("w"))
-    of_text = shared_table(
-        spans.distinct().groupBy("key").agg(F.collect_list("w").alias("spans")), "benchmark-spans"
-    )
-    texts = docs.select(content_key(F.col("text")).alias("key"), "text")
-    hit = texts.join(of_text.hint("merge"), "key")  # the texts are many; never broadcast spans
-    cut = let(
-        shingles(lower_words(F.col("text"))),
-        lambda s: F.transform(
-            "spans",
-            lambda w: F.struct(w["start"].alias("start"), w["n"].alias("n"), F.slice(s, w["start"], w["n"]).alias("s")),
+    """Item-sized windows that may be similar to an item: key, start (from 1), n, s, fp."""
+    places = items.select("n", F.explode("s").alias("h")).distinct()
+    keyed = docs.select(content_key(F.col("text")).alias("key"), "text")
+    sampled = keyed.select("key", F.explode(shingles(lower_words(F.col("text")), step)).alias("h"))
+    # Every step-th shingle of the shortest similar window, less those that the item may lack.
+    fewest = F.floor(F.col("n") * MIN_SIMILARITY / step) - F.floor(F.col("n") * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY))
+    sharing = sampled.join(places, "h").groupBy("key", "n").count().where(F.col("count") >= fewest)
+    sharing = shared_table(sharing.select("key").distinct(), "benchmark-keys")
+    texts = keyed.join(sharing, "key", "left_semi").dropDuplicates(["key"])
+    texts = shared_table(texts.select("key", shingles(lower_words(F.col("text"))).alias("s")), "benchmark-texts")
+
+    shared = texts.select("key", F.size("s").alias("total"), F.posexplode("s").alias("i", "h")).join(places, "h")
+    shared = shared.groupBy("key", "n", "total").agg(F.sort_array(F.collect_list("i")).alias("at"))
+
+    def may_be_similar(start: Column, number: Column) -> Column:
+        needed = _fewest_shared(F.col("n"), F.least(F.col("n"), F.col("total") - start))
+        return F.get("at", number + needed - 1) < start + F.col("n")
+
+    starts = shared.select("key", "n", F.explode(F.filter("at", may_be_similar)).alias("start"))
+    spans = starts.groupBy("key").agg(F.collect_list(F.struct(F.col("start") + 1, "n")).alias("spans"))
+    cut = F.transform(
+        "spans",
+        lambda w: F.struct(
+            w["col1"].alias("start"), w["n"].alias("n"), F.slice("s", w["col1"], w["n"]).alias("s")
         ),
     )
-    windows = hit.select("key", F.inline(cut)).where("size(s) > 0").dropDuplicates(["key", "start", "n"])
-    return windows.withColumn("fp", simhash(F.col("s")))
+    return texts.join(spans, "key").select("key", F.inline(cut)).withColumn("fp", simhash(F.col("s")))
 
 
 def _similar_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
@@ -187,4 +193,4 @@ def leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     leaked = shared_table(find_leaks(docs, benchmark).select("key").distinct(), "leaked-texts")
-    return docs.join(leaked.hint("merge"), content_key(docs["text"]) == leaked["key"], "left_anti")
+    return docs.join(leaked, content_key(docs["text"]) == leaked["key"], "left_anti")

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -222,6 +223,41 @@ def test_leaks_match_brute_force(spark):
     assert found == expected and len(found) > 7
 
 
+def weighted_similarity(a, b):
+    shared = (a & b).total()
+    return shared / (a.total() + b.total() - shared)
+
+
+def test_moved_and_edited_items_are_found(spark):
+    """Items with swapped halves, a few edits or a lost end, against every window of every text."""
+    rng, texts = random.Random(3), []
+    items = [prose(3000 + i, n) for i, n in enumerate([24, 60, 61, 90, 120] * 24)]
+    for i, item in enumerate(items):
+        words = item.split()
+        if i % 4 == 0:
+            words = words[len(words) // 2 :] + words[: len(words) // 2]
+        elif i % 4 == 3:
+            words = words[: -len(words) // 6]
+        for _ in range(i % 4 if i % 4 < 3 else 0):
+            words[rng.randrange(len(words))] = "edited"
+        before, after = prose(4000 + i, 30 if i % 8 else 0), prose(5000 + i, 30 if i % 4 < 3 else 0)
+        texts.append(" ".join([before, *words, after]).strip())
+
+    def grams(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+
+    expected = set()
+    for i, (item, text) in enumerate(zip(items, texts, strict=True)):
+        own, words, n = grams(item.split()), text.split(), len(item.split())
+        if max(weighted_similarity(own, grams(words[s : s + n])) for s in range(len(words) - 4)) >= 0.8:
+            expected.add((i, i))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.leaked_documents(table, bench).collect()}
+    assert found <= expected and len(found) >= 0.98 * len(expected)
+    assert sum(i % 4 == 0 for i, _ in found) > 20
+
+
 def water_level(sizes, weights, cap):
     """Targets by resharing the excess again and again."""
     targets, fixed = [0.0] * len(sizes), set()
