@@ -2,21 +2,22 @@
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers: the protected
 entities. A word that stands in the same texts as an entity can reveal it even when the entity
-itself is masked, wherever in the text it stands. How much it reveals is measured on the corpus: the pointwise mutual
-information of word and entity, as a share of the entity's own information content. At 1 the
-word never occurs without the entity. Words above one threshold are generalised, and above a
+itself is masked, wherever in the text it stands. How much it reveals is measured on the corpus:
+the pointwise mutual information of word and entity, as a share of the entity's own information
+content. At 1 the word never occurs without the entity. Words above one threshold are generalised, and above a
 higher one removed, at every place in the texts that hold the entity.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.llm.decontamination import lower_words, shingles
-from sparkfold.llm.text import content_key, let, shared_table
+from sparkfold.llm.text import content_key, in_blocks, let, running, shared_table
 
 #: Pattern of each kind, in the order in which spans with equal starts are listed. Possessive
 #: quantifiers and the look-behinds keep the search linear on very long runs of one character.
@@ -56,23 +57,21 @@ def _matches(text: Column, pattern: str | Column) -> Column:
     The pieces between the matches and the matches themselves add up to the text, so their
     lengths give the positions.
     """
-    nothing = F.array().cast("array<struct<start:int,value:string>>")
+    pieces_and_matches = F.struct(
+        F.split(text, pattern, -1).alias("pieces"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found")
+    )
 
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["piece"])
-        match = F.struct(start.cast("int").alias("start"), pair["found"].alias("value"))
-        return F.struct(
-            (start + F.length(pair["found"])).cast("int").alias("at"),
-            F.concat(state["out"], F.array(match)).alias("out"),
+    def place(cut: Column) -> Column:
+        lengths = F.transform(cut["found"], lambda f, i: F.length(F.get(cut["pieces"], i)) + F.length(f))
+        return let(
+            running(lengths, add),
+            lambda ends: F.transform(
+                cut["found"],
+                lambda f, i: F.struct((F.get(ends, i) - F.length(f)).cast("int").alias("start"), f.alias("value")),
+            ),
         )
 
-    pairs = F.arrays_zip(
-        F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("found")
-    )
-    pairs = F.filter(pairs, lambda p: p["found"].isNotNull())  # the last piece has no match behind it
-    return F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), nothing.alias("out")), place, lambda state: state["out"]
-    )
+    return let(pieces_and_matches, place)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -140,9 +139,20 @@ def _places_of(text: Column, spans: Column, words: Column) -> Column:
             F.lower(m["value"]).alias("value"),
         ),
     )
-    return F.filter(
-        placed, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"]))
-    ).cast(SPAN)
+    return let(F.array_sort(F.concat(spans, placed.cast(SPAN))), _uncovered_words)
+
+
+def _uncovered_words(spans: Column) -> Column:
+    """The words among sorted spans of entities and words that overlap no entity."""
+    n_kinds = len(PATTERNS)
+    entity_ends = F.transform(spans, lambda s: F.when(s["kind"] < n_kinds, s["end"]).otherwise(0))
+
+    def free(s: Column, i: Column, reached: Column) -> Column:
+        # Words don't overlap each other: a span that starts inside a word is an entity.
+        entity_inside = F.coalesce(F.get(spans, i + 1)["start"] < s["end"], F.lit(False))
+        return (s["kind"] >= n_kinds) & (F.get(reached, i) <= s["start"]) & ~entity_inside
+
+    return let(running(entity_ends, F.greatest), lambda r: F.filter(spans, lambda s, i: free(s, i, r)))
 
 
 def _origins(texts: DataFrame) -> DataFrame:
@@ -246,24 +256,45 @@ def find_personal_data(docs: DataFrame, limits: Disclosure | None = None) -> Dat
 
 
 def mask(text: Column, spans: Column, masks: list[str] = MASKS) -> Column:
-    """The text with each span replaced by its kind's mask; overlapping spans become one mask."""
+    """The text with each span replaced by its kind's mask; overlapping spans become one mask.
+
+    ``spans`` are sorted. Each stretch of kept text lies between the furthest end so far and the
+    next start. The text is first cut into one part for each block of stretches, as finding a place
+    in a text takes time in proportion to its length.
+    """
     labels = F.array(*map(F.lit, masks))
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(
-            span["start"] >= state["at"],
-            F.struct(
-                F.concat(state["out"], kept, labels[span["kind"]]).alias("out"), span["end"].alias("at")
+    def stretches(reached: Column) -> Column:
+        every = F.transform(
+            spans,
+            lambda s, i: F.struct(
+                F.coalesce(F.get(reached, i - 1), F.lit(0)).alias("from"), s["start"].alias("to"), s["kind"].alias("kind")
+            ),
+        )
+        return F.filter(every, lambda s: s["from"] <= s["to"])
+
+    def masked(block: Column) -> Column:
+        first, end = F.get(block, F.lit(0))["from"], F.get(block, F.size(block) - 1)["to"]
+        part = F.struct(first.alias("at"), F.substring(text, first + 1, end - first).alias("text"))
+        return let(
+            part,
+            lambda p: F.array_join(
+                F.transform(
+                    block,
+                    lambda s: F.concat(
+                        F.substring(p["text"], s["from"] - p["at"] + 1, s["to"] - s["from"]), labels[s["kind"]]
+                    ),
+                ),
+                "",
             ),
-        ).otherwise(F.struct(state["out"].alias("out"), F.greatest(state["at"], span["end"]).alias("at")))
+        )
 
-    return F.aggregate(
-        spans,
-        F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        step,
-        lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))),
-    )
+    def whole(reached: Column) -> Column:
+        end = F.coalesce(F.get(reached, F.size(reached) - 1), F.lit(0))
+        parts = F.transform(in_blocks(stretches(reached)), masked)
+        return F.concat(F.array_join(parts, ""), F.substring(text, end + 1, F.length(text)))
+
+    return let(running(F.transform(spans, lambda s: s["end"]), F.greatest), whole)
 
 
 def mask_personal_data(docs: DataFrame, limits: Disclosure | None = None) -> DataFrame:

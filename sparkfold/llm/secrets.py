@@ -51,12 +51,15 @@ def known_secrets(text: str) -> list[Span]:
 
 
 def other_strings(text: str, known: list[Span]) -> list[Span]:
-    """Long strings that no known secret overlaps."""
-    return [
-        (m.start(), 3, m.end(), m[0])
-        for m in CANDIDATE.finditer(text)
-        if not any(m.start() < end and start < m.end() for start, _, end, _ in known)
-    ]
+    """Long strings that no known secret overlaps; ``known`` is sorted."""
+    found, reached, i = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        while i < len(known) and known[i][0] < m.end():
+            reached = max(reached, known[i][2])
+            i += 1
+        if reached <= m.start():
+            found.append((m.start(), 3, m.end(), m[0]))
+    return found
 
 
 SPANS = ArrayType(

@@ -48,3 +48,45 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     lambda variable isn't.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def in_blocks(values: Column) -> Column:
+    """An array cut into runs of about the square root of its length; one empty run if it's empty."""
+
+    def cut(v: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(v))), F.lit(1)).cast("int")
+        last = F.greatest(F.ceil(F.size(v) / size) - 1, F.lit(0)).cast("int")
+        return let(size, lambda k: F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(v, b * k + 1, k)))
+
+    return let(values, cut)
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """The merged values up to each place of an array of integers, such as running sums or maxima.
+
+    ``merge`` is associative and leaves values as they are when merged with 0. Growing an array
+    copies it at each step, so blocks are merged first by themselves, then with what comes before.
+    """
+
+    def last(array: Column) -> Column:
+        return F.coalesce(F.get(array, F.size(array) - 1), F.lit(0))
+
+    def scan(array: Column) -> Column:
+        nothing = F.array().cast("array<int>")
+        return F.aggregate(array, nothing, lambda out, v: F.concat(out, F.array(merge(last(out), v).cast("int"))))
+
+    def join(blocks: Column) -> Column:
+        return let(
+            scan(F.transform(blocks, last)),
+            lambda ends: F.flatten(
+                F.transform(
+                    blocks,
+                    lambda block, b: let(
+                        F.coalesce(F.get(ends, b - 1), F.lit(0)),
+                        lambda before: F.transform(block, lambda v: merge(before, v).cast("int")),
+                    ),
+                )
+            ),
+        )
+
+    return let(F.transform(in_blocks(values), scan), join)

@@ -330,6 +330,45 @@ def test_personal_data(spark, docs):
     assert sanitise.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_very_many_entities_in_one_text(spark):
+    """Made up for the test: an access log in one text, far too long for steps that grow with its square."""
+    lines = [f"10.{i // 65536}.{i // 256 % 256}.{i % 256} é{'@' if i % 7 else ' a@b.example'}" for i in range(60_000)]
+    text = "\n".join(lines)
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = sanitise.find_personal_data(table).first()["entities"]
+    assert [(s["start"], s["end"]) for s in found] == [
+        m.span() for m in re.finditer(r"10\.\d+\.\d+\.\d+|a@b\.example", text)
+    ]
+    masked = sanitise.mask_personal_data(table).first()["text"]
+    assert masked == re.sub(r"a@b\.example", "<EMAIL>", re.sub(r"10\.\d+\.\d+\.\d+", "<IP>", text))
+
+
+def test_overlapping_spans_become_one_mask(spark):
+    rng = random.Random(4)
+    rows = []
+    for n in [0, 1, 2, 3, 9, 40]:
+        starts = [rng.randrange(200) for _ in range(n)]
+        rows.append((prose(n, 60), sorted((s, rng.randrange(6), s + rng.randint(1, 12), "") for s in starts)))
+    table = spark.createDataFrame(rows, f"text string, spans {sanitise.SPAN}")
+    found = table.select(sanitise.mask(F.col("text"), F.col("spans"))).collect()
+    for (text, spans), row in zip(rows, found, strict=True):
+        out, at = "", 0
+        for start, kind, end, _ in spans:
+            if start >= at:
+                out += text[at:start] + sanitise.MASKS[kind]
+            at = max(at, end)
+        assert row[0] == out + text[at:]
+
+
+def test_other_strings_avoid_known_secrets():
+    """Made up for the test: strings beside, inside and around known spans."""
+    rng = random.Random(8)
+    text = " ".join("x" * rng.randint(10, 40) for _ in range(200))
+    known = sorted((s, 2, s + rng.randint(1, 60), "") for s in (rng.randrange(len(text)) for _ in range(60)))
+    expected = [m.span() for m in secrets.CANDIDATE.finditer(text) if not any(m.start() < k[2] and k[0] < m.end() for k in known)]
+    assert [(s[0], s[2]) for s in secrets.other_strings(text, known)] == expected
+
+
 def test_words_that_reveal_an_entity(spark):
     """Made up for the test: one word always stands beside the same number, one often elsewhere too."""
     rows = [(i, f"{prose(i, 5)} Zorblax {prose(i + 50, 2)} +1 555 010 99 99 common {prose(i, 3)}") for i in range(6)]
