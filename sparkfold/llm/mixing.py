@@ -3,7 +3,8 @@
 Each source has a target, in words. A document of a source whose target is c times its size is
 taken floor(c) times for certain. The rest of the target is filled by a sample: documents are
 ranked by the odds of a random number divided by the odds of their inclusion, and taken in that
-order until the rest is reached. The ranks come from a hash of the document, so reruns agree.
+order until the rest is reached. Long documents are included more often than short ones, as they
+teach a model to use a long context. The ranks come from a hash of the document, so reruns agree.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from sparkfold.llm.text import BLANKS, content_key, shared_table
 CYCLE = (5, 2, 1)
 MAX_REPEATS = 3
 
+#: A document of this many words lies halfway between the shortest and the longest ones.
+TYPICAL_SIZE = 500.0
+
 #: Ranks are summed in this many buckets, and only one bucket of a source is put in exact order.
 BUCKETS = 4096
 
@@ -27,7 +31,7 @@ def n_words(text: Column) -> Column:
 
 
 def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = CYCLE) -> DataFrame:
-    """``sizes`` (one row per source: source, source_size) with the target of each source.
+    """``sizes`` (one row per source: source, source_size and any others) with each source's target.
 
     The targets share the sum of all sizes by weight and stop at MAX_REPEATS times the source's
     size; what they leave is shared among the others. So there is a level at which every target
@@ -50,12 +54,25 @@ def source_targets(sizes: DataFrame, cycle: tuple[int, ...] = CYCLE) -> DataFram
     fits = F.col("candidate") * F.col("weight") <= F.col("most")
     level = F.coalesce(F.min_by("candidate", F.when(fits, F.col("number"))).over(everything), F.lit(0.0))
     return levels.withColumn("level", level).select(
-        "source",
-        "source_size",
+        *sizes.columns,
         F.least(F.col("level") * F.col("weight"), F.col("most").cast("double")).alias("target"),
     )
 
 
+def _longness(size: Column) -> Column:
+    """0 for a document without words, towards 1 for very long ones."""
+    return size / (size + TYPICAL_SIZE)
+
+
+def _inclusion(size: Column, share: Column, mean_longness: Column) -> Column:
+    """The chance to include a document of a source of whose words ``share`` is wanted.
+
+    ``mean_longness`` is weighted by size, so the words expected of the source are still its share.
+    The chance stays between 0 and 1, and is ``share`` itself where that is 0.
+    """
+    return share + F.least(share, 1 - share) / 2 * (_longness(size) - mean_longness)
+
+
 def _rank(doc_id: Column, text_key: Column, inclusion: Column, seed: int) -> Column:
     """The Pareto rank q = (u / (1 - u)) / (p / (1 - p)), as q / (1 + q), which lies between 0 and 1."""
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text_key), 11) + 0.5) / float(1 << 53)
@@ -64,28 +81,29 @@ def _rank(doc_id: Column, text_key: Column, inclusion: Column, seed: int) -> Col
 
 
 def plan_mix(docs: DataFrame, cycle: tuple[int, ...] = CYCLE, seed: int = 7) -> DataFrame:
-    """What to take from every source: source, source_size, target, copies, inclusion and cut.
+    """What to take from every source: source, source_size, target, copies, share, mean_longness and cut.
 
     ``docs`` has doc_id, source, size and text_key. Every document is taken ``copies`` times, and
     once more if its rank is at most ``cut``, the rank at which the words taken come nearest to
     the target. The seed fixes the sample; rows that repeat a doc_id and text share a rank.
     """
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    mean_longness = F.coalesce(F.try_divide(F.sum(F.col("size") * _longness(F.col("size"))), F.sum("size")), F.lit(0.0))
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), mean_longness.alias("mean_longness"))
     targets = source_targets(shared_table(sizes, "source-sizes"), cycle)
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # A ratio that is whole but for rounding leaves nothing to sample.
     copies = F.floor(times + 1e-9)
-    shares = targets.withColumn("copies", copies).withColumn("inclusion", F.greatest(times - copies, F.lit(0.0)))
+    shares = targets.withColumn("copies", copies).withColumn("share", F.greatest(times - copies, F.lit(0.0)))
     shares = shared_table(shares, "source-shares")
 
-    sampled = shares.where("inclusion > 0").withColumn(
+    sampled = shares.where("share > 0").withColumn(
         "rest", F.col("target") - F.col("copies") * F.col("source_size")
     )
     ranked = docs.join(sampled, docs["source"].eqNullSafe(sampled["source"])).select(
         sampled["source"],
         "rest",
         "size",
-        _rank(F.col("doc_id"), F.col("text_key"), F.col("inclusion"), seed).alias("rank"),
+        _rank(F.col("doc_id"), F.col("text_key"), _inclusion(F.col("size"), sampled["share"], sampled["mean_longness"]), seed).alias("rank"),
     )
     ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * BUCKETS))
     sums = ranked.groupBy("source", "rest", "bucket").agg(F.sum("size").alias("words"))
@@ -107,8 +125,10 @@ def plan_mix(docs: DataFrame, cycle: tuple[int, ...] = CYCLE, seed: int = 7) ->
     return shares.join(cuts, shares["source"].eqNullSafe(cuts["s"]), "left").select(shares["*"], "cut")
 
 
-def _times_taken(plan: DataFrame, doc_id: Column, text_key: Column, seed: int) -> Column:
-    rank = _rank(doc_id, text_key, plan["inclusion"], seed)
+def _times_taken(doc: Column, plan: Column, seed: int) -> Column:
+    """How often a document (doc_id, text_key, size) is taken under its source's plan."""
+    inclusion = _inclusion(doc["size"], plan["share"], plan["mean_longness"])
+    rank = _rank(doc["doc_id"], doc["text_key"], inclusion, seed)
     return (plan["copies"] + F.when(rank <= plan["cut"], 1).otherwise(0)).cast("int")
 
 
@@ -119,24 +139,32 @@ def describe_mix(docs: DataFrame, cycle: tuple[int, ...] = CYCLE, seed: int = 7)
     """
     sized = shared_table(_sized(docs), "document-sizes")
     plan = shared_table(plan_mix(sized, cycle, seed), "mix-plan")
-    times = _times_taken(plan, sized["doc_id"], sized["text_key"], seed)
+    doc, own = F.struct(*(sized[c] for c in sized.columns)), F.struct(*(plan[c] for c in plan.columns))
     return sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select(
-        sized["doc_id"], "size", "source_size", "target", (F.col("size") * times).alias("taken")
+        sized["doc_id"], "size", "source_size", "target", (F.col("size") * _times_taken(doc, own, seed)).alias("taken")
     )
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    key = F.xxhash64(content_key(F.col("text"))).alias("text_key")
-    return docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), key)
+    return docs.select("doc_id", "source", *_measures(F.col("text")))
+
+
+def _measures(text: Column) -> list[Column]:
+    return [n_words(text).alias("size"), F.xxhash64(content_key(text)).alias("text_key")]
 
 
 def mix(docs: DataFrame, cycle: tuple[int, ...] = CYCLE, seed: int = 7) -> DataFrame:
-    """The rows of the mix: each document as often as it is taken, with all its columns."""
+    """The rows of the mix: each document as often as it is taken, with all its columns.
+
+    NULL texts and sources count as in ``describe_mix``; an empty table gives an empty mix.
+    """
     plan = shared_table(plan_mix(shared_table(_sized(docs), "document-sizes"), cycle, seed), "mix-plan")
-    plan = plan.select(F.struct("source", "copies", "inclusion", "cut").alias("_plan"))
-    key = F.xxhash64(content_key(docs["text"]))
-    rank = _rank(docs["doc_id"], key, F.col("_plan.inclusion"), seed)
-    times = (F.col("_plan.copies") + F.when(rank <= F.col("_plan.cut"), 1).otherwise(0)).cast("int")
-    rows = docs.join(plan, docs["source"].eqNullSafe(F.col("_plan.source")))
-    row = F.struct(*(docs[c] for c in docs.columns))
-    return rows.select(F.explode(F.array_repeat(row, times)).alias("row")).select("row.*")
+    plan = plan.select(F.struct(*(plan[c] for c in plan.columns)).alias("plan"))
+    # Packed rows: no column of the documents can clash with the plan.
+    rows = docs.select(
+        F.struct(*(docs[c] for c in docs.columns)).alias("row"),
+        F.struct(docs["doc_id"], *_measures(docs["text"])).alias("doc"),
+    )
+    rows = rows.join(plan, F.col("row.source").eqNullSafe(F.col("plan.source")))
+    times = _times_taken(F.col("doc"), F.col("plan"), seed)
+    return rows.select(F.explode(F.array_repeat("row", times)).alias("row")).select("row.*")

@@ -293,11 +293,40 @@ def test_mix_comes_near_its_targets(spark, docs):
         assert abs(row["taken"] - row["target"]) <= 60 and row["most"] <= 3
     mixed = mixing.mix(table)
     assert mixed.select(F.sum(mixing.n_words(F.col("text")))).first()[0] == described.agg(F.sum("taken")).first()[0]
-    assert mixing.mix(docs).columns == docs.columns
+    clashing = docs.withColumns({"plan": F.lit(1), "size": F.lit("x"), "share": F.lit(2)})
+    assert mixing.mix(clashing).columns == clashing.columns
     assert mixing.describe_mix(docs).count() == len(ODD_TEXTS)
     assert mixing.describe_mix(docs.limit(0)).count() == 0
 
 
+def test_mix_follows_the_pareto_ranks(spark):
+    """Two sources, one taken in part: the same documents as by ranking all of them directly."""
+    rows = [(i, prose(i, 5 + (i * i) % 1500), "ab"[i % 5 > 0]) for i in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    hashes = table.selectExpr("doc_id", "xxhash64(7, doc_id, xxhash64(md5(text))) as h").collect()
+    u = {r["doc_id"]: ((r["h"] % (1 << 64) >> 11) + 0.5) / 2**53 for r in hashes}
+    taken = {r["doc_id"]: r for r in mixing.describe_mix(table).collect()}
+    size = {i: len(text.split()) for i, text, _ in rows}
+    partly = 0
+    for name in "ab":
+        ids = [i for i, _, source in rows if source == name]
+        whole, target = sum(size[i] for i in ids), taken[ids[0]]["target"]
+        copies, share = divmod(target / whole + 1e-9, 1)
+        if share < 1e-6:
+            assert all(taken[i]["taken"] == copies * size[i] for i in ids)
+            continue
+        partly += 1
+        longness = {i: size[i] / (size[i] + 500) for i in ids}
+        mean = sum(size[i] * longness[i] for i in ids) / whole
+        chance = {i: share + min(share, 1 - share) / 2 * (longness[i] - mean) for i in ids}
+        rank = {i: u[i] / (1 - u[i]) / (chance[i] / (1 - chance[i])) for i in ids}
+        extra = [i for i in ids if taken[i]["taken"] > copies * size[i]]
+        assert sorted(ids, key=rank.get)[: len(extra)] == sorted(extra, key=rank.get)
+        assert abs(sum(taken[i]["taken"] for i in ids) - target) <= 1505
+        assert sum(size[i] for i in extra) / len(extra) > whole / len(ids)  # long ones are likelier
+    assert partly == 1
+
+
 #: Made up for the test: none of these addresses, numbers or cards belongs to anyone.
 PERSONAL = [
     "write to a.b@c.example.org, x@y@z.example or 10.0.0.256, 10.0.0.25 and 1.2.3.4.5.6.7.8",
