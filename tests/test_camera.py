@@ -1,5 +1,8 @@
+import contextlib
 import datetime as dt
+import io
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +145,20 @@ def test_doorbell_chunks_on_dense_random_frames(spark):
     for chunk in (5.0, 6.5, 11.0, 3600.0):
         got = sorted(r.frame_id for r in cj.cooldown_alerts(df, chunk_seconds=chunk).collect())
         assert got == sorted(want)
+
+
+def test_frames_are_decoded_in_small_pieces():
+    n = 2 * img.FRAMES_TOGETHER + 1
+    data = [None if i == 1 else bytes([i % 256, 7]) for i in range(n)]
+    columns = pa.array(data), pa.array(["GRAYSCALE"] * n), pa.array([2] * n), pa.array([1] * n)
+    parts = list(img._decode(iter([columns])))
+    assert max(map(len, parts)) <= img.FRAMES_TOGETHER
+    got = [row for part in parts for row in part.to_pylist()]
+    assert got == [{"rgb": None, "reason": "null_data"} if d is None else {"rgb": [d[0]] * 3 + [7] * 3, "reason": None}
+                   for d in data]
+
+
+def test_frames_are_decoded_once(spark, sf001):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        cj.otsu_threshold(spark, sf001).explain()
+    assert plan.getvalue().count("ArrowEvalPython [_decode") == 1
