@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkfold.functions.vectors import as_double, l2_normalize, mean_of
@@ -23,8 +23,8 @@ from sparkfold.session import cut_lineage
 
 BLOCK = 512
 
-#: Probe blocks that share one copy of the gallery in ``match_gallery``.
-PROBES_TOGETHER = 16
+#: Probe blocks, and gallery blocks, that ``match_gallery`` sends to one place together.
+PROBES_TOGETHER = ENTRIES_TOGETHER = 16
 
 
 def usable(df: DataFrame, vec: str = "vector") -> DataFrame:
@@ -361,9 +361,10 @@ def match_gallery(probes: DataFrame, gallery: DataFrame, threshold: float = 0.55
 
     Probes and gallery are cut into blocks; every probe block meets every gallery
     block once, numpy finds each probe's best entry per block, and a final aggregate
-    keeps the best over blocks. Every PROBES_TOGETHER probe blocks have their own copy
-    of the gallery, so a small gallery doesn't gather all probes in a few tasks. Ties go to
-    the oldest entry (earliest enrolled_at, then person, then enrolled_seq).
+    keeps the best over blocks. PROBES_TOGETHER probe blocks form a group, as do
+    ENTRIES_TOGETHER gallery blocks, and each pair of groups is joined by a shuffle: a probe is sent once for each gallery group
+    and an entry once for each probe group, and neither side is gathered in one place.
+    Ties go to the oldest entry (earliest enrolled_at, then person, then enrolled_seq).
     ``person`` and ``enrolled_seq`` are NULL below ``threshold``; ``score`` is the
     best score either way (NULL when the gallery is empty).
     """
@@ -375,10 +376,16 @@ def match_gallery(probes: DataFrame, gallery: DataFrame, threshold: float = 0.55
     gblocks = entries.withColumn("gblk", F.pmod(F.xxhash64("entry"), F.lit(n_blocks))).groupBy("gblk").agg(
         F.collect_list("entry").alias("entries"), F.collect_list("centroid").alias("centroids"))
     n_probe_blocks = max(1, -(-probes.count() // BLOCK))
-    copies = F.sequence(F.lit(0), F.lit((n_probe_blocks - 1) // PROBES_TOGETHER))
-    pblocks = _probe_blocks(probes, key, n_probe_blocks).withColumn("copy", F.floor(F.col("pb") / PROBES_TOGETHER))
-    pairs = pblocks.withColumn("gblk", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))).join(
-        gblocks.withColumn("copy", F.explode(copies)), ["gblk", "copy"])
+
+    def groups(blocks: int, together: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit((blocks - 1) // together)).cast("array<long>"))
+
+    pblocks = _probe_blocks(probes, key, n_probe_blocks).withColumn(
+        "pgroup", F.floor(F.col("pb") / PROBES_TOGETHER)).withColumn("ggroup", groups(n_blocks, ENTRIES_TOGETHER))
+    gblocks = gblocks.withColumn("ggroup", F.floor(F.col("gblk") / ENTRIES_TOGETHER)).withColumn(
+        "pgroup", groups(n_probe_blocks, PROBES_TOGETHER))
+    # Without the hint, Spark may broadcast the gallery's copies: it takes them for one.
+    pairs = pblocks.join(gblocks.hint("merge"), ["pgroup", "ggroup"])
 
     def run(batches):
         for pdf in batches:

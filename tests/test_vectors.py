@@ -1,4 +1,6 @@
+import contextlib
 import datetime as dt
+import io
 
 import numpy as np
 import pytest
@@ -168,3 +170,15 @@ def test_most_blocks_are_skipped(spark, monkeypatch):
     vec.distance_join(faces, "canberra", 1.0, group=())  # no bound is known for this one: it compares all blocks
     few, all_pairs = (frame.count() for frame in compared)
     assert few * 3 < all_pairs
+
+
+def test_gallery_is_not_broadcast(spark):
+    unit = [1.0, 0.0]
+    gallery = spark.createDataFrame([("ann", 1, unit)], "person string, enrolled_seq int, centroid array<double>").withColumn(
+        "enrolled_at", F.timestamp_seconds(F.lit(0)))
+    probes = spark.createDataFrame([(1, unit)], "vec_id long, unit array<double>")
+    matched = vec.match_gallery(probes, gallery)
+    assert [(r.vec_id, r.person) for r in matched.collect()] == [(1, "ann")]
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        matched.explain()
+    assert "SortMergeJoin [pgroup" in plan.getvalue()
