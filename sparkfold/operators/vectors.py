@@ -10,7 +10,7 @@ whole group and no all-pairs row set is materialized.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -180,6 +180,16 @@ def _stack(arrays) -> np.ndarray:
     return np.array([np.asarray(a, dtype=np.float64) for a in arrays])
 
 
+def _compare(batches: Iterator[pd.DataFrame], col: str, metric_fn, out: str) -> Iterator[pd.DataFrame]:
+    """The passing pairs of each pair of blocks. They leave block pair by block pair, since a batch
+    of blocks can have far more pairs than vectors."""
+    for pdf in batches:
+        for same, ia, va, ib, vb in zip(pdf["same"], pdf["ids_a"], pdf[f"{col}_a"], pdf["ids_b"], pdf[f"{col}_b"]):
+            values, keep = metric_fn(_stack(va), _stack(vb))
+            a, b, v = _emit(ia, ib, values, bool(same), keep)
+            yield pd.DataFrame({"a_id": a, "b_id": b, out: v})
+
+
 def _pair_join(df: DataFrame, group: Sequence[str], key: str, col: str, metric_fn, out: str,
                keep=None, radius=None, space: str | None = None) -> DataFrame:
     """Compare all pairs of a group but those that ``keep`` or ``radius`` rule out.
@@ -196,19 +206,7 @@ def _pair_join(df: DataFrame, group: Sequence[str], key: str, col: str, metric_f
             keep = _within(radius(pivots.shape[1])) if radius else keep
     pairs = _block_pairs(rows, group, key, [col], count, keep if count else None)
 
-    def run(batches):
-        for pdf in batches:
-            a_ids, b_ids, vals = [], [], []
-            for same, ia, va, ib, vb in zip(pdf["same"], pdf["ids_a"], pdf[f"{col}_a"],
-                                           pdf["ids_b"], pdf[f"{col}_b"]):
-                values, keep = metric_fn(_stack(va), _stack(vb))
-                a, b, v = _emit(ia, ib, values, bool(same), keep)
-                a_ids.append(a), b_ids.append(b), vals.append(v)
-            if a_ids:
-                yield pd.DataFrame({"a_id": np.concatenate(a_ids), "b_id": np.concatenate(b_ids),
-                                    out: np.concatenate(vals)})
-
-    return pairs.mapInPandas(run, f"a_id long, b_id long, {out} double")
+    return pairs.mapInPandas(lambda batches: _compare(batches, col, metric_fn, out), f"a_id long, b_id long, {out} double")
 
 
 #: Relative error allowed for in distances to pivots, so that no pair exactly at a bound is pruned.

@@ -3,6 +3,7 @@ import datetime as dt
 import io
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +183,11 @@ def test_gallery_is_not_broadcast(spark):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         matched.explain()
     assert "SortMergeJoin [pgroup" in plan.getvalue()
+
+
+def test_pairs_leave_block_by_block():
+    block = {"same": False, "v_a": [[0.0], [1.0]], "v_b": [[0.0], [1.0]]}
+    batch = pd.DataFrame([block | {"ids_a": [1, 2], "ids_b": [3, 4]}, block | {"ids_a": [1, 2], "ids_b": [5, 6]}])
+    parts = vec._compare(iter([batch]), "v", lambda a, b: (a @ b.T, a @ b.T >= 0), "value")
+    assert [sorted(zip(p["a_id"], p["b_id"])) for p in parts] == [
+        [(1, 3), (1, 4), (2, 3), (2, 4)], [(1, 5), (1, 6), (2, 5), (2, 6)]]
