@@ -1,6 +1,7 @@
 """Streaming jobs. Each takes a source folder of Parquet files (read oldest first,
 as arrival order), a sink folder and a checkpoint folder, runs over everything
-available now, and returns the sink read back as a batch DataFrame.
+available now, and returns the sink read back as a batch DataFrame. A micro-batch takes
+one file, or ``files_per_batch`` where a job has it.
 
 Late data: jobs over sensor samples declare an event-time watermark whose delay covers
 the lateness the feed promises, so a row is judged only once all rows that can belong
@@ -34,11 +35,11 @@ EXPIRED = -(2**62)
 
 
 def telemetry(spark: SparkSession, source: str, sink: str, checkpoint: str,
-              metrics: Sequence[str] = ("humidity", "temperature")) -> DataFrame:
+              metrics: Sequence[str] = ("humidity", "temperature"), files_per_batch: int = 1) -> DataFrame:
     """Readings ``(device_id, seq, ts)`` with every listed metric present and
     valid, one row per metric; failed readings are dropped whole."""
     metrics = list(metrics)
-    s = read_stream(spark, source, SCHEMAS["sensor_samples"]).withWatermark("ts", SENSOR_DELAY)
+    s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
     s = keep_after_watermark(s, F.col("metric").isin(metrics), "ts")
     grouped = s.groupBy("device_id", "seq", "ts").agg(
         F.sort_array(F.collect_list(F.struct("sample_id", "metric", "value"))).alias("_rows"))
@@ -61,10 +62,11 @@ def telemetry(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 
 def window_stats(spark: SparkSession, source: str, sink: str, checkpoint: str, size: str = "2 seconds",
-                 slide: str = "1 second", axes: Sequence[str] = ("acc_x", "acc_y", "acc_z")) -> DataFrame:
+                 slide: str = "1 second", axes: Sequence[str] = ("acc_x", "acc_y", "acc_z"),
+                 files_per_batch: int = 1) -> DataFrame:
     """Sliding-window statistics per device and axis, each window emitted once
     after the watermark passes its end."""
-    s = read_stream(spark, source, SCHEMAS["sensor_samples"]).withWatermark("ts", SENSOR_DELAY)
+    s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
     s = keep_after_watermark(s.dropDuplicatesWithinWatermark(["sample_id"]),
                              F.col("metric").isin(list(axes)) & F.col("value").isNotNull() & ~F.isnan("value"), "ts")
     agg = s.groupBy("device_id", "metric", F.window("ts", size, slide).alias("w")).agg(*moments())
@@ -126,12 +128,13 @@ _FRAMES = T.StructType([T.StructField("device_id", T.StringType()), T.StructFiel
 
 
 def signal_frames(spark: SparkSession, source: str, sink: str, checkpoint: str, length: int = 100,
-                  stride: int = 50, axes: Sequence[str] = ("acc_x", "acc_y", "acc_z")) -> DataFrame:
+                  stride: int = 50, axes: Sequence[str] = ("acc_x", "acc_y", "acc_z"),
+                  files_per_batch: int = 1) -> DataFrame:
     """Complete frames of each motion series (version 2, no padding). Samples are
     released in order once the watermark passes them; the last ``length - 1``
     samples and the next position are the carried state. ``ts`` is the time of a
     frame's last sample."""
-    s = read_stream(spark, source, SCHEMAS["sensor_samples"]).withWatermark("ts", SENSOR_DELAY)
+    s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
     s = keep_after_watermark(s, F.col("metric").isin(list(axes)) & F.col("value").isNotNull() & ~F.isnan("value"),
                              "ts").withColumn("series", F.concat_ws("|", "device_id", "metric"))
 
@@ -150,14 +153,14 @@ def signal_frames(spark: SparkSession, source: str, sink: str, checkpoint: str,
 
 
 def match_stream(spark: SparkSession, source: str, gallery: DataFrame, sink: str, checkpoint: str,
-                 threshold: float = 0.55) -> DataFrame:
+                 threshold: float = 0.55, files_per_batch: int = 1) -> DataFrame:
     """Label each arriving probe embedding with a gallery identity or ``unknown``.
 
     Each micro-batch is matched against the static gallery (block-wise, see
     ``vectors.match_gallery``) and written to ``sink/batch=<id>`` in overwrite
     mode, so a replayed batch replaces its own output instead of adding to it.
     """
-    faces = read_stream(spark, source, SCHEMAS["face_vectors"])
+    faces = read_stream(spark, source, SCHEMAS["face_vectors"], files_per_batch)
     probes = faces.filter(F.col("person").isNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -184,7 +187,8 @@ _CLASSIFIED = T.StructType([T.StructField("device_id", T.StringType()), T.Struct
 
 def continuous_classification(spark: SparkSession, source: str, sink: str, checkpoint: str, layers,
                               length: int = 100, stride: int = 50, n: int = 10, min_same: int = 7,
-                              confidence: float = 0.8, axes: Sequence[str] = ("acc_x", "acc_y", "acc_z")) -> DataFrame:
+                              confidence: float = 0.8, axes: Sequence[str] = ("acc_x", "acc_y", "acc_z"),
+                              files_per_batch: int = 1) -> DataFrame:
     """Samples in, labels out: per device, frames of each axis (as in
     ``signal_frames``), the statistics block of each complete frame on all axes, the
     model's best label (a reading when it scores at least ``confidence``), and the
@@ -196,7 +200,7 @@ def continuous_classification(spark: SparkSession, source: str, sink: str, check
 
     axes = list(axes)
     labels = list(MOTION_LABELS)
-    s = read_stream(spark, source, SCHEMAS["sensor_samples"]).withWatermark("ts", SENSOR_DELAY)
+    s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
     s = keep_after_watermark(s, F.col("metric").isin(axes) & F.col("value").isNotNull() & ~F.isnan("value"), "ts")
 
     def stats(v):
