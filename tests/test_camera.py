@@ -2,6 +2,8 @@ import contextlib
 import datetime as dt
 import io
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +164,11 @@ def test_frames_are_decoded_once(spark, sf001):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         cj.otsu_threshold(spark, sf001).explain()
     assert plan.getvalue().count("ArrowEvalPython [_decode") == 1
+
+
+def test_histograms_leave_in_small_pieces():
+    n = 2 * img.FRAMES_TOGETHER + 1
+    columns = pd.Series([np.full(12, i % 256) for i in range(n)]), pd.Series([2] * n), pd.Series([2] * n)
+    parts = list(img._channel_stats(iter([columns]), (0, 0, 1, 1)))
+    assert max(map(len, parts)) <= img.FRAMES_TOGETHER
+    assert [row[0]["mode"] for part in parts for row in part] == [i % 256 for i in range(n)]
