@@ -8,8 +8,11 @@ Only model parameters reach the driver; scoring stays a column expression.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ from sparkfold.session import stored
 # Decision thresholds 0.02, 0.03, ..., 0.99 of the admission sweep.
 SWEEP_THRESHOLDS = tuple(round(0.02 + 0.01 * i, 2) for i in range(98))
 
+#: Numbers of a sum over all rows that one task adds up.
+SLICE = 8192
+
 
 def bag_of_words(docs: DataFrame, key: str = "line_id", col: str = "text",
                  binary: bool = False) -> DataFrame:
@@ -53,6 +59,103 @@ def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum of ``measure(batch)``, a vector of fixed length, over all batches of ``rows``.
+
+    Tasks add up what the others found, slice by slice, so the driver gets the vector once,
+    however many tasks there are.
+    """
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            found = measure(batch)
+            total = found if total is None else total + found
+        for number, start in enumerate(range(0, 0 if total is None else len(total), SLICE)):
+            values = pa.array([total[start:start + SLICE]], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), values], ["slice", "total"])
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"slice": parts["slice"].iloc[:1], "total": [np.sum(np.stack(parts["total"]), axis=0)]})
+
+    schema = "slice int, total array<double>"
+    found = rows.mapInArrow(part, schema).groupBy("slice").applyInPandas(add, schema).collect()
+    return np.concatenate([row.total for row in sorted(found, key=lambda row: row.slice)])
+
+
+def minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], bends: np.ndarray, tol: float = 1e-8,
+             steps: int = 1000, memory: int = 10) -> np.ndarray:
+    """Where a smooth convex function, given as its value and slope, is smallest (L-BFGS, from zero).
+
+    ``bends`` is about how strongly it curves along each axis. Stops when no slope exceeds ``tol``.
+    """
+    at, past, scale = np.zeros(len(bends)), [], 1.0
+    value, slope = loss(at)
+    for _ in range(steps):
+        if np.abs(slope).max() <= tol:
+            break
+        move, shares = slope.copy(), []
+        for moved, turned in reversed(past):
+            shares.append(moved @ move / (moved @ turned))
+            move -= shares[-1] * turned
+        move *= scale / bends
+        for (moved, turned), share in zip(past, reversed(shares), strict=True):
+            move += (share - turned @ move / (moved @ turned)) * moved
+        reach = 1.0
+        while True:
+            there = at - reach * move
+            new_value, new_slope = loss(there)
+            # Near the minimum, rounding hides how much the value falls.
+            if new_value <= value - 1e-4 * reach * (slope @ move) + 1e-13 * abs(value) or reach < 1e-6:
+                break
+            reach /= 2
+        moved, turned = there - at, new_slope - slope
+        if moved @ turned <= 0:
+            break
+        past = [*past, (moved, turned)][-memory:]
+        scale = moved @ turned / (turned @ (turned / bends))
+        at, value, slope = there, new_value, new_slope
+    return at
+
+
+def fit_logistic(rows: DataFrame, size: int, l2: float) -> tuple[np.ndarray, float]:
+    """Weights and intercept that minimize the mean logistic loss plus ``l2 / 2`` times the squared weights.
+
+    ``rows`` has ``label`` (0 or 1) and the arrays ``terms`` (numbers below ``size``) and ``values``
+    (at least 0). With one label only, the intercept is infinite.
+    """
+    n, ones = rows.agg(F.count("label"), F.sum("label")).first()
+    if not n:
+        raise ValueError("there are no labelled rows to train on")
+    if ones in (0, n):
+        return np.zeros(size), math.inf if ones else -math.inf
+
+    def cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        terms = batch.column("terms")
+        row = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy(zero_copy_only=False))
+        return row, terms.flatten().to_numpy(), batch.column("values").flatten().to_numpy()
+
+    def curvature(batch: pa.RecordBatch) -> np.ndarray:
+        row, term, value = cells(batch)
+        length = np.bincount(row, value, batch.num_rows) + 1
+        return np.append(np.bincount(term, value * length[row], size), length.sum()) / 4
+
+    def loss(at: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, intercept = at[:-1], at[-1]
+
+        def measure(batch: pa.RecordBatch) -> np.ndarray:
+            row, term, value = cells(batch)
+            label = batch.column("label").to_numpy()
+            z = np.bincount(row, value * weights[term], batch.num_rows) + intercept
+            error = np.exp(-np.logaddexp(0, -z)) - label
+            return np.concatenate([np.bincount(term, value * error[row], size), [error.sum(), (np.logaddexp(0, z) - label * z).sum()]])
+
+        total = summed(rows, measure) / n
+        return total[-1] + l2 / 2 * weights @ weights, total[:-1] + l2 * np.append(weights, 0.0)
+
+    found = minimize(loss, summed(rows, curvature) / n + np.append(np.full(size, l2), 0.0))
+    return found[:-1], float(found[-1])
+
+
 def cross_validate(cells: DataFrame, rows: DataFrame, folds: int, epochs: int = 10,
                    l2: float = 0.01) -> tuple[list[float], list[float]]:
     """Held-out and training accuracy per fold of an L2-penalized logistic model on sparse rows.

@@ -7,10 +7,10 @@ import logging
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,29 +71,26 @@ def cross_validate_text(messages: DataFrame, folds: int = 20, epochs: int = 10,
     )
 
 
-def _vectors(rows: DataFrame, cells: DataFrame, size: int) -> DataFrame:
-    """``rows`` with ``features``: the sparse vector of each line's terms (empty without any)."""
-    by_term = F.array_sort(F.collect_list(F.struct("term_id", "value")))
-    found = cells.groupBy("line_id").agg(by_term.alias("terms"))
-    vector = F.udf(lambda terms: Vectors.sparse(size, terms or []), VectorUDT())
-    return rows.join(found, "line_id", "left").withColumn("features", vector("terms")).drop("terms")
-
-
 def filter_spam(labelled: DataFrame, unlabelled: DataFrame, l2: float = 0.01) -> DataFrame:
     """Train on ``labelled`` (line_id, text, y: spam 0, ham 1) and decide for each row of ``unlabelled``
     (line_id, given, text): p_spam and label. Tokens unseen in training add nothing."""
     bag = stored(ml.bag_of_words(labelled, key="line_id", col="text"), "message-terms")
     vocabulary = bag.select("token", "term_id").distinct()
     size = (vocabulary.agg(F.max("term_id")).first()[0] or 0) + 1
-    train = _vectors(labelled.select("line_id", (1.0 - F.col("y")).alias("label")), bag, size).persist()
+    found = bag.groupBy("line_id").agg(F.collect_list(F.struct("term_id", "value")).alias("cells"))
+    train = labelled.join(found, "line_id", "left").select(
+        (1.0 - F.col("y")).alias("label"), F.coalesce("cells.term_id", F.array().cast("array<int>")).alias("terms"),
+        F.coalesce("cells.value", F.array().cast("array<double>")).alias("values")).persist()
     try:
-        model = LogisticRegression(regParam=l2, standardization=False, maxIter=1000, tol=1e-10).fit(train)
+        weights, intercept = ml.fit_logistic(train, size, l2)
     finally:
         train.unpersist()
+    model = labelled.sparkSession.createDataFrame(
+        pa.table({"term_id": pa.array(range(size), pa.int32()), "weight": weights}))
     tokens = unlabelled.select("line_id", F.explode(token_array(F.col("text"), "whitespace")).alias("token"))
-    known = tokens.join(vocabulary, "token").groupBy("line_id", "term_id").agg(F.count(F.lit(1)).cast("double").alias("value"))
-    scored = model.transform(_vectors(unlabelled, known, size))
-    return scored.select("line_id", "given", vector_to_array("probability")[1].alias("p_spam")).withColumn(
+    sums = tokens.join(vocabulary.join(model, "term_id"), "token").groupBy("line_id").agg(F.sum("weight").alias("z"))
+    p_spam = ml.sigmoid(F.coalesce("z", F.lit(0.0)) + F.lit(intercept))
+    return unlabelled.join(sums, "line_id", "left").select("line_id", "given", p_spam.alias("p_spam")).withColumn(
         "label", F.when(F.col("p_spam") >= 0.5, "spam").otherwise("ham"))
 
 

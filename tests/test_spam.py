@@ -71,6 +71,23 @@ def test_spam_filter_finds_the_minimum(spark):
     assert all((r.label == "spam") == (r.p_spam >= 0.5) and r.given == "?" for r in found.values())
 
 
+def test_training_sends_each_slope_to_the_driver_once(spark, monkeypatch):
+    """Twenty partitions, a vocabulary longer than one slice: one vector comes back, not one per task."""
+    monkeypatch.setattr(ml, "SLICE", 7)
+    rows = spark.range(0, 200, 1, 20).selectExpr("cast(id % 2 as double) label", "array(cast(id % 30 as int)) terms", "array(1D) values")
+    total = ml.summed(rows, lambda batch: np.bincount(batch.column("terms").flatten().to_numpy(), minlength=30).astype(float))
+    assert total.tolist() == [7.0] * 20 + [6.0] * 10
+    weights, intercept = ml.fit_logistic(rows, 30, 0.01)
+    assert all((w > 0) == (i % 2 == 1) for i, w in enumerate(weights)) and abs(intercept) < 0.1
+
+
+@pytest.mark.parametrize("y, label", [(0, "spam"), (1, "ham")])
+def test_one_label_decides_everything(spark, y, label):
+    labelled = spark.createDataFrame([(1, "ok", y), (2, "home", y)], "line_id long, text string, y int")
+    asked = spark.createDataFrame([(3, "?", "ok now")], "line_id long, given string, text string")
+    assert [(r.p_spam, r.label) for r in ml_jobs.filter_spam(labelled, asked).collect()] == [(1.0 - y, label)]
+
+
 def test_unusable_labels(spark, data_root):
     for folder in ("odd", "sf0.01"):
         found = ml_jobs.spam_filter(spark, f"{data_root}/{folder}").collect()
