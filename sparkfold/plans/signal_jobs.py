@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkfold.functions.vectors import with_scalar
 from sparkfold.operators import signals as sig
 from sparkfold.operators import spectral as spec
-from sparkfold.session import cut_lineage
+from sparkfold.session import cut_lineage, stored
 from sparkfold.sources.tables import read_table
 
 MOTION_AXES = ("acc_x", "acc_y", "acc_z")
@@ -152,7 +152,9 @@ def mfcc(spark: SparkSession, tables_dir: str, fs: float = 50.0, n_fft: int = 64
     """Pre-emphasis, 64/32 framing, mel energies, log, orthonormal DCT-II with the
     log frame energy as coefficient 0, then sliding mean and variance
     normalization of each coefficient over ``win`` frames."""
-    pre = sig.preemphasis(motion_series(spark, tables_dir), SERIES, 1, 0.98).select(*SERIES, "pos", "seq", "value")
+    # the numbered samples and the emphasized ones each feed two passes; store them instead of computing them again
+    series = stored(motion_series(spark, tables_dir).select(*SERIES, "pos", "seq", "value"), "mfcc-samples")
+    pre = stored(sig.preemphasis(series, SERIES, 1, 0.98).select(*SERIES, "pos", "seq", "value"), "mfcc-emphasized")
     fr = sig.frame_signal(pre, SERIES, 64, 32, 2, False)
     bank = spec.mel_filterbank(fs, n_fft, filters, 1.0, 0.0)
     s = fr.select(*FRAME_KEYS, spec.spectrum(F.col("values"), n_fft)["power"].alias("p"))
@@ -163,9 +165,9 @@ def mfcc(spark: SparkSession, tables_dir: str, fs: float = 50.0, n_fft: int = 64
     c = c.select(*FRAME_KEYS, F.concat(F.array("e"), F.slice("c", 2, coefficients - 1)).alias("c"))
     long = c.select(*FRAME_KEYS, F.posexplode("c").alias("coef", "value")).select(
         "device_id", F.concat_ws("/", "metric", F.col("coef").cast("string")).alias("metric"),
-        F.col("frame_no").cast("long").alias("seq"), F.col("frame_no").cast("long").alias("sample_id"), "value")
+        F.col("frame_no").cast("long").alias("seq"), F.col("frame_no").cast("long").alias("pos"), "value")
     # the coefficient table feeds several passes of the normalization; materialize it once
-    positioned = cut_lineage(sig.position_series(long, SERIES))
+    positioned = stored(long, "mfcc-coefficients")
     norm = sig.sliding_normalize(positioned, SERIES, win, variance=True)
     split = F.split("metric", "/")
     return norm.select("device_id", F.element_at(split, 1).alias("metric"), F.col("seq").cast("int").alias("frame_no"),

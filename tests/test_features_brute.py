@@ -81,3 +81,11 @@ def test_prepare_image_matches_loops(spark):
     crop = full[:, 2:8]  # centre crop of a 10x6 frame to a square: 6 columns from column 2
     want = (_bilinear(crop, 4, 4) / 255.0).ravel()
     assert np.allclose(got, want)
+
+
+def test_mfcc_numbers_the_samples_once(spark, sf001, monkeypatch):
+    """The raw table is read for the first stored table only."""
+    tables, stored = [], sj.stored
+    monkeypatch.setattr(sj, "stored", lambda df, name: tables.append(df.inputFiles()) or stored(df, name))
+    found = sj.mfcc(spark, sf001)
+    assert [any("sensor_samples" in f for f in files) for files in [*tables, found.inputFiles()]] == [True, False, False, False]
