@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -33,84 +31,43 @@ def run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpo
     q.awaitTermination()
 
 
-def ordered_release(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    tiebreak: str,
-    fields: Sequence[str],
-    step: Callable[[list, dict], tuple[list, list]],
-    out_schema: T.StructType,
-    init: Callable[[], list],
-) -> DataFrame:
-    """Per ``key``, buffer rows and release them in ``(time_col, tiebreak)`` order
-    once the event-time watermark has passed them; ``step(history, row)`` turns a
-    released row into output rows and the next history.
-
-    State is one JSON document per key: the pending rows stored column-wise
-    (bounded by the watermark delay) and the carried history; an event-time
-    timeout flushes quiet keys. A row not newer than the last released one (a
-    repeat, or a row later than the watermark) is dropped; late drops are counted
-    in the state document (``late``).
+def gather(rows: DataFrame, keys: Sequence[str], time: str, fields: Sequence[str], stretch: str,
+           reach: str | None = None) -> DataFrame:
+    """The rows of each key and stretch of event time as one row ``(keys, start, n, rows)``, passed on
+    once, after the watermark has passed the stretch. Its ``rows`` are sorted by ``fields``; copies of a
+    row count once.
+
+    ``start`` is in microseconds. With ``reach``, a stretch also holds what follows it, up to ``reach``
+    after its start. A key with many rows is spread over its stretches, so no task gets all of them.
     """
-    state_schema = T.StructType([T.StructField("doc", T.StringType())])
-    cols = [key, time_col, tiebreak, *fields]
-    pend_cols = [time_col, tiebreak, *fields]
-    # pandas sees timestamps as wall-clock values of the session time zone
-    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
-
-    def micros(series: pd.Series) -> list[int]:
-        ts = pd.to_datetime(series)
-        ts = ts.dt.tz_localize(zone) if ts.dt.tz is None else ts
-        return (ts.dt.tz_convert("UTC").astype("int64") // 1000).tolist()
-
-    def plain(v):
-        if hasattr(v, "tolist"):
-            return v.tolist()
-        if v is None or (isinstance(v, float) and pd.isna(v)):
-            return None
-        return v
-
-    def run(group_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            doc = json.loads(state.get[0])
-        else:
-            doc = {"pending": {c: [] for c in pend_cols}, "history": init(), "last": None, "late": 0}
-        pending = doc["pending"]
-        if not state.hasTimedOut:
-            for pdf in batches:
-                pending[time_col].extend(micros(pdf[time_col]))
-                for c in pend_cols[1:]:
-                    pending[c].extend(plain(v) for v in pdf[c])
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        order = sorted(range(len(pending[time_col])), key=lambda i: (pending[time_col][i], pending[tiebreak][i]))
-        ready = [i for i in order if pending[time_col][i] <= wm_us]
-        waiting = [i for i in order if pending[time_col][i] > wm_us]
-        out = []
-        for i in ready:
-            mark = [pending[time_col][i], pending[tiebreak][i]]
-            if doc["last"] is not None and mark <= doc["last"]:
-                if mark < doc["last"]:
-                    doc["late"] = doc.get("late", 0) + 1
-                continue
-            row = {c: pending[c][i] for c in pend_cols}
-            row[key] = group_key[0]
-            emitted, doc["history"] = step(doc["history"], row)
-            out.extend(emitted)
-            doc["last"] = mark
-        doc["pending"] = {c: [pending[c][i] for i in waiting] for c in pend_cols}
-        state.update((json.dumps(doc),))
-        if waiting:
-            first = pending[time_col][waiting[0]]
-            state.setTimeoutTimestamp(max(first // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            frame = pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
-            if time_col in frame.columns:
-                frame[time_col] = pd.to_datetime(frame[time_col], unit="us", utc=True)
-            yield frame
-
-    return df.select(*cols).groupBy(key).applyInPandasWithState(
-        run, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+    found = rows.groupBy(*keys, F.window(time, reach or stretch, stretch).alias("_w")).agg(
+        F.collect_set(F.struct(*fields)).alias("rows"))
+    return found.select(*keys, F.unix_micros("_w.start").alias("start"), F.size("rows").alias("n"),
+                        F.sort_array("rows").alias("rows"))
+
+
+def saved(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batch before ``batch_id`` has saved in ``folder``; nothing before the first one."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch={batch_id - 1}")
+
+
+def save(spark: SparkSession, df: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows and read them back. A batch that runs again replaces its own rows."""
+    path = f"{folder}/batch={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def all_saved(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of all batches in ``folder``."""
+    try:
+        return spark.read.parquet(folder).drop("batch")
+    except AnalysisException as error:  # no batch has arrived yet
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def keep_after_watermark(df: DataFrame, cond: F.Column, event_time: str) -> DataFrame:

@@ -14,20 +14,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkfold.functions.scores import MOTION_LABELS
 from sparkfold.operators import vectors as vec
-from sparkfold.operators.signals import moments
+from sparkfold.operators.sequence import with_position
+from sparkfold.operators.series import consensus
+from sparkfold.operators.signals import array_stats, moments
+from sparkfold.plans.model_jobs import score_windows
 from sparkfold.plans.score_jobs import READING_VALUES, reading
 from sparkfold.sources.tables import SCHEMAS
-from sparkfold.streaming import replay
-from sparkfold.streaming.core import keep_after_watermark, ordered_release, read_stream, run_batches, run_to_sink
+from sparkfold.streaming import frames, replay
+from sparkfold.streaming.core import (
+    all_saved,
+    gather,
+    keep_after_watermark,
+    read_stream,
+    run_batches,
+    run_to_sink,
+    save,
+    saved,
+)
 
 SENSOR_DELAY = "7 hours"
+#: Samples of a series wait for the watermark in stretches of about this much time.
+STRETCH_MICROS = 60_000_000
 #: Time that is evaluated again as a whole when a late window or frame falls in it.
 CHUNK_SECONDS, FRAME_CHUNK_SECONDS = 300, 3600
 #: A timer set so long ago that its time is up for any frame.
@@ -121,35 +132,37 @@ def consensus_stream(spark: SparkSession, source: str, sink: str, checkpoint: st
                           F.timestamp_micros("t").alias("window_end"), "reading", "label")
 
 
-_FRAMES = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("metric", T.StringType()),
-                        T.StructField("frame_no", T.IntegerType()), T.StructField("start_seq", T.LongType()),
-                        T.StructField("values", T.ArrayType(T.DoubleType())),
-                        T.StructField("ts", T.TimestampType())])
+FRAMES = "device_id string, metric string, frame_no int, start_seq bigint, values array<double>, ts timestamp"
+
+
+def _new_frames(spark: SparkSession, batch: DataFrame, batch_id: int, checkpoint: str, length: int,
+                stride: int) -> DataFrame:
+    """The frames that a batch of gathered samples completes; the samples left over are saved."""
+    stretches = save(spark, batch, f"{checkpoint}/samples", batch_id)
+    leftover = saved(spark, f"{checkpoint}/leftover", batch_id, frames.LEFTOVER)
+    found, left = frames.cut(stretches, leftover, length, stride)
+    save(spark, left, f"{checkpoint}/leftover", batch_id)
+    return found
+
+
+def _series_samples(spark: SparkSession, source: str, axes: Sequence[str], files_per_batch: int) -> DataFrame:
+    """Valid samples of the listed axes, gathered by series and stretch of time."""
+    s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
+    s = keep_after_watermark(s, F.col("metric").isin(list(axes)) & F.col("value").isNotNull() & ~F.isnan("value"), "ts")
+    return gather(s, frames.SERIES, "ts", frames.SAMPLE, f"{STRETCH_MICROS} microseconds")
 
 
 def signal_frames(spark: SparkSession, source: str, sink: str, checkpoint: str, length: int = 100,
                   stride: int = 50, axes: Sequence[str] = ("acc_x", "acc_y", "acc_z"),
                   files_per_batch: int = 1) -> DataFrame:
-    """Complete frames of each motion series (version 2, no padding). Samples are
-    released in order once the watermark passes them; the last ``length - 1``
-    samples and the next position are the carried state. ``ts`` is the time of a
-    frame's last sample."""
-    s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
-    s = keep_after_watermark(s, F.col("metric").isin(list(axes)) & F.col("value").isNotNull() & ~F.isnan("value"),
-                             "ts").withColumn("series", F.concat_ws("|", "device_id", "metric"))
-
-    def step(history, row):
-        pos, buf = history
-        buf = (buf + [[row["seq"], float(row["value"])]])[-length:]
-        out = []
-        first = pos - length + 1
-        if first >= 0 and first % stride == 0:
-            out.append((row["device_id"], row["metric"], first // stride, buf[0][0], [v for _, v in buf], row["ts"]))
-        return out, [pos + 1, buf[-(length - 1):] if length > 1 else []]
-
-    out = ordered_release(s, "series", "ts", "seq", ["device_id", "metric", "value"], step, _FRAMES, lambda: [0, []])
-    run_to_sink(out, sink, checkpoint)
-    return spark.read.parquet(sink)
+    """Complete frames of each motion series (version 2, no padding), each written once, after the
+    watermark has passed its samples. The samples that a series' next frames need are saved with each
+    batch. ``ts`` is the time of a frame's last sample."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        save(spark, _new_frames(spark, batch, batch_id, checkpoint, length, stride), sink, batch_id)
+
+    run_batches(_series_samples(spark, source, axes, files_per_batch), handle, checkpoint)
+    return all_saved(spark, sink, FRAMES)
 
 
 def match_stream(spark: SparkSession, source: str, gallery: DataFrame, sink: str, checkpoint: str,
@@ -171,18 +184,11 @@ def match_stream(spark: SparkSession, source: str, gallery: DataFrame, sink: str
         out.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     run_batches(probes, handle, checkpoint)
-    try:
-        return spark.read.parquet(sink).drop("batch")
-    except AnalysisException as error:  # no batch has arrived yet
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], "vec_id long, camera_id string, captured_at timestamp, identity string, score double")
+    return all_saved(spark, sink, "vec_id long, camera_id string, captured_at timestamp, identity string, score double")
 
 
-_CLASSIFIED = T.StructType([T.StructField("device_id", T.StringType()), T.StructField("frame_no", T.IntegerType()),
-                            T.StructField("start_seq", T.LongType()), T.StructField("ts", T.TimestampType()),
-                            T.StructField("best_label", T.StringType()), T.StructField("reading", T.StringType()),
-                            T.StructField("label", T.StringType())])
+AXIS_FRAMES = "device_id string, frame_no int, axes array<struct<metric: string, start_seq: bigint, ts: timestamp, stats: array<double>>>"
+READINGS = "device_id string, frame_no int, start_seq bigint, ts timestamp, best_label string, reading string, new boolean"
 
 
 def continuous_classification(spark: SparkSession, source: str, sink: str, checkpoint: str, layers,
@@ -192,50 +198,36 @@ def continuous_classification(spark: SparkSession, source: str, sink: str, check
     """Samples in, labels out: per device, frames of each axis (as in
     ``signal_frames``), the statistics block of each complete frame on all axes, the
     model's best label (a reading when it scores at least ``confidence``), and the
-    consensus of the last ``n`` readings. State per device: per-axis buffers and
-    positions, frames that still lack an axis, and the reading history."""
-    import numpy as np
-
-    from sparkfold.operators.models import dense_forward
-
+    consensus of the last ``n`` readings. Saved with each batch: the samples left over,
+    frames that still lack an axis, and each device's last readings."""
     axes = list(axes)
-    labels = list(MOTION_LABELS)
-    s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
-    s = keep_after_watermark(s, F.col("metric").isin(axes) & F.col("value").isNotNull() & ~F.isnan("value"), "ts")
-
-    def stats(v):
-        x = np.asarray(v, dtype=np.float64)
-        return [x.mean(), x.min(), x.max(), np.sqrt((x * x).mean()), x.std()]
-
-    def step(history, row):
-        pos, bufs, done, readings = history
-        a = row["metric"]
-        bufs[a] = (bufs.get(a, []) + [[row["seq"], float(row["value"])]])[-length:]
-        p = pos.get(a, 0)
-        pos[a] = p + 1
-        first = p - length + 1
-        out = []
-        if first >= 0 and first % stride == 0:
-            done.setdefault(str(first // stride), {})[a] = [bufs[a][0][0], [v for _, v in bufs[a]]]
-            f = str(first // stride)
-            if len(done[f]) == len(axes):
-                parts = done.pop(f)
-                if len({parts[x][0] for x in axes}) == 1:
-                    feats = sum((stats(parts[x][1]) for x in axes), [])
-                    probs = dense_forward(layers, np.array([feats]))[0]
-                    best = int(np.argmax(probs))
-                    rd = labels[best] if probs[best] >= confidence else "uncertain"
-                    readings = (readings + [rd])[-n:]
-                    out.append((row["device_id"], int(f), parts[axes[0]][0], row["ts"], labels[best], rd,
-                                vote(readings, n, min_same)))
-        for x in bufs:
-            bufs[x] = bufs[x][-(length - 1):]
-        return out, [pos, bufs, done, readings]
-
-    out = ordered_release(s, "device_id", "ts", "sample_id", ["metric", "seq", "value"], step,
-                          _CLASSIFIED, lambda: [{}, {}, {}, []])
-    run_to_sink(out, sink, checkpoint)
-    return spark.read.parquet(sink)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        found = _new_frames(spark, batch, batch_id, checkpoint, length, stride).select(
+            "device_id", "frame_no", "metric", "start_seq", "ts", F.array(*array_stats(F.col("values"))).alias("stats"))
+        waiting = saved(spark, f"{checkpoint}/frames", batch_id, AXIS_FRAMES).where(F.size("axes") < len(axes))
+        parts = found.unionByName(waiting.select("device_id", "frame_no", F.inline("axes")))
+        by_frame = save(spark, parts.groupBy("device_id", "frame_no").agg(
+            F.collect_list(F.struct("metric", "start_seq", "ts", "stats")).alias("axes")), f"{checkpoint}/frames", batch_id)
+
+        stats = F.map_from_entries(F.transform("axes", lambda x: F.struct(x["metric"], x["stats"])))
+        whole = by_frame.where((F.size("axes") == len(axes)) & (F.size(F.array_distinct("axes.start_seq")) == 1)).select(
+            "device_id", "frame_no", F.col("axes.start_seq")[0].alias("start_seq"), F.array_max("axes.ts").alias("ts"),
+            F.concat(*[stats[axis] for axis in axes]).alias("features"))
+        sure = F.when(F.col("best_score") >= confidence, F.col("best_label")).otherwise("uncertain")
+        read = score_windows(whole, layers).select(
+            "device_id", "frame_no", "start_seq", "ts", "best_label", sure.alias("reading"), F.lit(True).alias("new"))
+
+        latest = Window.partitionBy("device_id").orderBy(F.desc("frame_no"))
+        before = saved(spark, f"{checkpoint}/readings", batch_id, READINGS).withColumn("_age", F.row_number().over(latest))
+        before = before.where(F.col("_age") < n).drop("_age").withColumn("new", F.lit(False))
+        readings = save(spark, read.unionByName(before), f"{checkpoint}/readings", batch_id)
+        positioned = with_position(readings, ["device_id"], [F.col("frame_no")], F.floor(F.col("frame_no") / 4096))
+        labelled = consensus(positioned, ["device_id"], "reading", READING_VALUES, n, min_same)
+        save(spark, labelled.where("new").drop("new", "pos"), sink, batch_id)
+
+    run_batches(_series_samples(spark, source, axes, files_per_batch), handle, checkpoint)
+    return all_saved(spark, sink, READINGS.replace("new boolean", "label string"))
 
 
 def doorbell(spark: SparkSession, source: str, sink: str, checkpoint: str, threshold: int = 240,
