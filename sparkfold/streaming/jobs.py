@@ -72,19 +72,33 @@ def telemetry(spark: SparkSession, source: str, sink: str, checkpoint: str,
     return spark.read.parquet(sink)
 
 
+STATS = ("device_id string, metric string, window_start timestamp, window_end timestamp, n bigint, mean double, "
+         "min double, max double, rms double, std double, skewness double, kurtosis double")
+
+
 def window_stats(spark: SparkSession, source: str, sink: str, checkpoint: str, size: str = "2 seconds",
                  slide: str = "1 second", axes: Sequence[str] = ("acc_x", "acc_y", "acc_z"),
                  files_per_batch: int = 1) -> DataFrame:
-    """Sliding-window statistics per device and axis, each window emitted once
-    after the watermark passes its end."""
+    """Sliding-window statistics per device and axis, each window written once after the watermark
+    passes its end. Samples wait in stretches of time that hold every window starting in them whole."""
+    origin = F.timestamp_seconds(F.lit(0))
+    width, step = spark.range(1).select(*[F.unix_micros(origin + F.expr(f"interval '{d}'")) for d in (size, slide)]).first()
+    stretch = -(-STRETCH_MICROS // step) * step
     s = read_stream(spark, source, SCHEMAS["sensor_samples"], files_per_batch).withWatermark("ts", SENSOR_DELAY)
-    s = keep_after_watermark(s.dropDuplicatesWithinWatermark(["sample_id"]),
-                             F.col("metric").isin(list(axes)) & F.col("value").isNotNull() & ~F.isnan("value"), "ts")
-    agg = s.groupBy("device_id", "metric", F.window("ts", size, slide).alias("w")).agg(*moments())
-    out = agg.select("device_id", "metric", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     "n", "mean", "min", "max", "rms", "std", "skewness", "kurtosis")
-    run_to_sink(out, sink, checkpoint)
-    return spark.read.parquet(sink)
+    s = keep_after_watermark(s, F.col("metric").isin(list(axes)) & F.col("value").isNotNull() & ~F.isnan("value"), "ts")
+    s = gather(s, ["device_id", "metric"], "ts", ["sample_id", "ts", "value"], f"{stretch} microseconds",
+               f"{stretch + width - step} microseconds")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        samples = batch.select("device_id", "metric", "start", F.inline("rows"))
+        windows = samples.select("*", F.window("ts", size, slide).alias("w")).where(
+            F.unix_micros("w.start").between(F.col("start"), F.col("start") + stretch - 1))
+        stats = windows.groupBy("device_id", "metric", "w").agg(*moments())
+        save(spark, stats.select("device_id", "metric", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                                 "n", "mean", "min", "max", "rms", "std", "skewness", "kurtosis"), sink, batch_id)
+
+    run_batches(s, handle, checkpoint)
+    return all_saved(spark, sink, STATS)
 
 
 def score_smoothing(spark: SparkSession, source: str, sink: str, checkpoint: str, n: int = 2) -> DataFrame:
