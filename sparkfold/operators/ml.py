@@ -26,6 +26,9 @@ SWEEP_THRESHOLDS = tuple(round(0.02 + 0.01 * i, 2) for i in range(98))
 #: Numbers of a sum over all rows that one task adds up.
 SLICE = 8192
 
+#: Tokens and rows that one task of a cross-validation holds at a time, on average.
+BLOCK = 500_000
+
 
 def bag_of_words(docs: DataFrame, key: str = "line_id", col: str = "text",
                  binary: bool = False) -> DataFrame:
@@ -165,13 +168,13 @@ def cross_validate(cells: DataFrame, rows: DataFrame, folds: int, epochs: int =
     term and an array over the folds, so each epoch is one pass over the matrix, and the driver only
     holds one intercept per fold. An epoch moves every weight to the minimum of a parabola that lies
     above the loss, so the loss never rises.
+
+    Rows are dealt into blocks. A block gets the weights of its own terms and returns one slope for
+    each, so a term moves between tasks once for each block, not for each row that holds it.
     """
     def each(value) -> Column:
         return F.array(*[value(k) for k in range(folds)])
 
-    def sums(column: str) -> Column:
-        return each(lambda k: F.sum(F.col("value") * F.get(column, k))).alias(column)
-
     sizes = cells.groupBy("row").agg((F.sum("value") + 1).alias("size"))
     rows = stored(rows.join(sizes, "row", "left").fillna(1.0, ["size"]), "fold-rows")
     per_fold = {r.fold: (r.n, r.size) for r in rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).collect()}
@@ -185,28 +188,55 @@ def cross_validate(cells: DataFrame, rows: DataFrame, folds: int, epochs: int =
     weights = cells.join(rows.select("row", "fold", "size"), "row").groupBy("term").agg(bends.alias("bend"))
     weights = stored(weights.withColumn("weight", each(lambda k: F.lit(0.0))), "fold-weights")
 
-    def margins() -> DataFrame:
-        """Each row with its distance to every fold's decision boundary."""
-        found = cells.join(weights, "term").groupBy("row").agg(sums("weight"))
-        start = F.array(*map(F.lit, intercept))
-        z = F.coalesce(F.zip_with("weight", start, lambda w, b: w + b), start)
-        return rows.join(found, "row", "left").withColumn("z", z)
+    block = F.pmod(F.xxhash64("row"), F.lit(int((size_all or 0) // BLOCK) + 1)).alias("block")
+    dealt = rows.join(cells.groupBy("row").agg(F.collect_list("term").alias("terms"), F.collect_list("value").alias("values")),
+                      "row", "left").select(block, "y", "fold", "terms", "values")
+    dealt = stored(dealt, "fold-blocks")
+    needed = stored(dealt.select("block", F.explode("terms").alias("term")).distinct(), "fold-terms")
+
+    def pass_over(measure: Callable[..., pd.DataFrame], schema: str) -> DataFrame:
+        """``measure`` of each block: its distances to every fold's boundary, and what they belong to."""
+        start = np.array(intercept)
+
+        def run(part: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+            known = known.sort_values("term")
+            terms = known["term"].to_numpy()
+            held = part["terms"].map(lambda found: 0 if found is None else len(found)).to_numpy()
+            row = np.repeat(np.arange(len(part)), held)
+            full = part[held > 0]
+            term = np.searchsorted(terms, np.concatenate([*full["terms"], terms[:0]]))
+            value = np.concatenate([*full["values"], np.zeros(0)])
+            weight = np.stack([*known["weight"], np.zeros(folds)])
+            z = np.stack([np.bincount(row, value * weight[term, k], len(part)) for k in range(folds)], axis=1) + start
+            return measure(z, part["y"].to_numpy()[:, None], part["fold"].to_numpy()[:, None] == np.arange(folds), row, term, value, terms)
+
+        return dealt.groupBy("block").cogroup(needed.join(weights.select("term", "weight"), "term").groupBy("block")).applyInPandas(run, schema)
+
+    def slopes(z, y, held_out, row, term, value, terms) -> pd.DataFrame:
+        """The slope for each term, and under no term that for the intercepts."""
+        error = np.where(held_out, 0.0, np.exp(-np.logaddexp(0, -z)) - y)
+        found = np.stack([np.bincount(term, value * error[row, k], len(terms)) for k in range(folds)], axis=1)
+        return pd.DataFrame({"term": pd.array([*terms, None], "Int64"), "error": [*found, error.sum(axis=0)]})
+
+    def hits(z, y, held_out, *_) -> pd.DataFrame:
+        right = (z > 0) == (y == 1)
+        return pd.DataFrame({"own": [(right & ~held_out).sum(axis=0)], "held": [(right & held_out).sum(axis=0)]})
 
     for _ in range(epochs):
-        error = each(lambda k: F.when(F.col("fold") != k, sigmoid(F.get("z", k)) - F.col("y")).otherwise(0.0))
-        errors = stored(margins().select("row", error.alias("error")), "fold-errors")
-        totals = errors.agg(*[F.sum(F.get("error", k)) for k in range(folds)]).first()
-        gradient = cells.join(errors, "row").groupBy("term").agg(sums("error"))
+        found = stored(pass_over(slopes, "term bigint, error array<double>").groupBy("term").agg(
+            each(lambda k: F.sum(F.get("error", k))).alias("error")), "fold-slopes")
+        total = found.where("term is null").first()
+        totals = total.error if total else intercept
         moved = each(lambda k: F.get("weight", k) - (F.get("error", k) + l2 * trained[k] * F.get("weight", k))
                      / (F.get("bend", k) + l2 * trained[k]))
-        weights = stored(weights.join(gradient, "term").select("term", "bend", moved.alias("weight")), "fold-weights")
-        intercept = [b - (total or 0.0) / c if c else b for b, total, c in zip(intercept, totals, curve, strict=True)]
-
-    hits = margins().select("fold", each(lambda k: ((F.get("z", k) > 0) == (F.col("y") == 1)).cast("double")).alias("hit"))
-    held = [F.avg(F.when(F.col("fold") == k, F.get("hit", k))) for k in range(folds)]
-    own = [F.avg(F.when(F.col("fold") != k, F.get("hit", k))) for k in range(folds)]
-    accuracy = hits.agg(*held, *own).first()
-    return list(accuracy[:folds]), list(accuracy[folds:])
+        weights = stored(weights.join(found, "term").select("term", "bend", moved.alias("weight")), "fold-weights")
+        intercept = [b - total / c if c else b for b, total, c in zip(intercept, totals, curve, strict=True)]
+
+    right = pass_over(hits, "own array<bigint>, held array<bigint>").agg(
+        *[F.sum(F.get(part, k)) for part in ("held", "own") for k in range(folds)]).first()
+    sizes = [per_fold.get(k, (0, 0))[0] for k in range(folds)] + trained
+    accuracy = [count / size if size else None for count, size in zip(right, sizes, strict=True)]
+    return accuracy[:folds], accuracy[folds:]
 
 
 def confusion_metrics(df: DataFrame, label: str, prediction: str, positive=1,

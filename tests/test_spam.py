@@ -93,3 +93,12 @@ def test_unusable_labels(spark, data_root):
         found = ml_jobs.spam_filter(spark, f"{data_root}/{folder}").collect()
         assert found and {r.given for r in found}.isdisjoint({"spam", "ham"})
         assert all(r.p_spam is not None for r in found) and len({r.line_id for r in found}) == len(found)
+
+
+def test_folds_train_alike_in_many_blocks(spark, monkeypatch):
+    """A term's weight goes to a block of rows once, and the number of blocks doesn't change the model."""
+    cells = spark.range(0, 600).selectExpr("id % 120 row", "cast(id * id % 23 as int) term", "1D value").distinct()
+    rows = spark.range(0, 121).selectExpr("id row", "cast(id % 7 < 3 as int) y", "cast(id % 3 as int) fold")
+    whole = ml.cross_validate(cells, rows, 3, epochs=2)
+    monkeypatch.setattr(ml, "BLOCK", 100)
+    assert ml.cross_validate(cells, rows, 3, epochs=2) == whole
